@@ -57,3 +57,27 @@ def what_if(scored: DataFrame, current: RuleSet, candidate: RuleSet) -> DataFram
         candidate.outcome_column().alias("candidate_outcome"),
     )
     return pairs.groupBy("current_outcome", "candidate_outcome").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def check_rule_grid(grid: DataFrame, code_rules: RuleSet, stored_rules: RuleSet) -> DataFrame:
+    """Apply rules to a grid of (eventCategory, eventValue, confidence) cases.
+
+    ``matches`` counts the stored rules matching each case (one pass of
+    boolean columns, no join); ``nextEvent`` is the rules written as code and
+    ``table_outcome`` the stored rules applied as a decision table.  For a
+    valid set, ``matches`` is 0 or 1 and the two outcomes agree everywhere.
+    """
+    from nextaction.operators.decision_table import apply_decision_table
+
+    matches = F.lit(0)
+    for rule in stored_rules.rules:
+        matches = matches + F.coalesce(rule.condition(), F.lit(False)).cast("int")
+    cases = grid.select(
+        "eventCategory",
+        "eventValue",
+        "confidence",
+        matches.cast("int").alias("matches"),
+        code_rules.outcome_column().alias("nextEvent"),
+    )
+    decided = apply_decision_table(cases, stored_rules, out="table_outcome", rule_out="_rule")
+    return decided.select("eventCategory", "eventValue", "confidence", "matches", "nextEvent", "table_outcome")

@@ -1,0 +1,54 @@
+"""Jobs compared with their DuckDB reference SQL, on clean and on odd data."""
+
+from __future__ import annotations
+
+import pytest
+
+from nextaction.operators.decision_table import RuleSetError
+from nextaction.plans import decisions
+from nextaction.plans.reference_sql import card_decisions_with_outcome, load_sql
+from tests.helpers import duck, spark_rows
+
+CASES = [
+    (decisions.decide_shared_events, lambda: load_sql("shared_event_decisions")),
+    (decisions.decide_card_events, lambda: load_sql("card_event_decisions")),
+    (decisions.undecided_events, lambda: card_decisions_with_outcome("DEFAULT_NEXT_ACTION")),
+    (decisions.approved_transactions, lambda: card_decisions_with_outcome("CC_PAYMENT_APPROVED")),
+    (decisions.declined_transactions, lambda: card_decisions_with_outcome("CC_PAYMENT_DECLINED")),
+    (decisions.late_payment_waivers, lambda: card_decisions_with_outcome("LATE_PAYMENT_WAIVER")),
+    (decisions.late_payments_without_waiver, lambda: card_decisions_with_outcome("LATE_PAYMENT_NO_WAIVER")),
+    (decisions.minimum_due_payments, lambda: card_decisions_with_outcome("CC_PAYMENT_RECEIVED")),
+    (decisions.created_disputes, lambda: card_decisions_with_outcome("DISPUTE_CASE_CREATED")),
+    (decisions.closed_disputes, lambda: card_decisions_with_outcome("DISPUTE_CASE_CLOSED")),
+    (decisions.failed_online_payments, lambda: card_decisions_with_outcome("ONLINE_PAYMENT_FAILURE")),
+    (decisions.successful_online_payments, lambda: card_decisions_with_outcome("ONLINE_PAYMENT_SUCCESS")),
+    (decisions.score_card_events, lambda: load_sql("card_event_scores")),
+    (decisions.card_event_response_messages, lambda: load_sql("card_event_response_text")),
+    (decisions.roundtrip_card_events, lambda: load_sql("lossless_roundtrip")),
+    (decisions.decision_table_decisions, lambda: load_sql("extended_ruleset_decisions")),
+    (decisions.confidence_histogram, lambda: load_sql("confidence_histogram")),
+    (decisions.rule_hit_counts, lambda: load_sql("rule_hit_counts")),
+    (decisions.ruleset_what_if, lambda: load_sql("ruleset_what_if")),
+    (decisions.validate_decision_table, lambda: load_sql("rule_set_problems")),
+    (decisions.replay_consistency, lambda: load_sql("replay_conflicts")),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, folder_name, job, sql):
+    folder = f"{data_root}/{folder_name}"
+    if job is decisions.decision_table_decisions and folder_name == "odd":
+        pytest.skip("the odd copy's cards_extended is invalid; refusal is tested separately")
+    got = spark_rows(job(spark, folder))
+    want = duck(sql(), folder)
+    assert sum(got.values()) == sum(want.values())
+    assert got == want
+
+
+def test_invalid_chosen_set_is_refused(spark, odd):
+    # In the odd copy one rule of cards_extended lost its category.
+    with pytest.raises(RuleSetError, match="no_category"):
+        decisions.decision_table_decisions(spark, odd)
+    with pytest.raises(RuleSetError, match="overlap"):
+        decisions.decision_table_decisions(spark, odd, "cards_draft")
