@@ -12,6 +12,9 @@ takes effect at the next start and never half-way through a run.
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,6 +127,57 @@ def validate_rule_table(rules: DataFrame) -> DataFrame:
     return single.unionByName(pairs).distinct()
 
 
+def snapshot_problems(rules: Sequence[Rule]) -> list[tuple[str, str, str | None]]:
+    """The problems of one rule set's snapshot, as ``(rule, problem, other_rule)``.
+
+    Same checks as :func:`validate_rule_table`, run on the driver over a
+    snapshot whose size is bounded by ``MAX_SNAPSHOT_RULES``.  Overlaps are
+    found per category with a sweep over score ranges sorted by their lower
+    bound, so the work grows with the number of overlaps found, not with all
+    pairs of rules.
+    """
+    found: set[tuple[str, str, str | None]] = set()
+    for r in rules:
+        if r.category is None:
+            found.add((r.name, "no_category", None))
+        if r.outcome is None:
+            found.add((r.name, "no_outcome", None))
+        if r.min_confidence is not None and r.max_confidence is not None and r.min_confidence >= r.max_confidence:
+            found.add((r.name, "empty_range", None))
+        for text in (r.category, r.value):
+            if text is not None and text != text.strip().upper():
+                found.add((r.name, "not_canonical", None))
+
+    by_category: dict[str, dict[str | None, list[tuple[int, int, str]]]] = {}
+    for r in rules:
+        lo = LOWEST_SCORE if r.min_confidence is None else r.min_confidence
+        hi = HIGHEST_EXCLUSIVE if r.max_confidence is None else r.max_confidence
+        if r.category is None or lo >= hi:
+            continue
+        by_category.setdefault(r.category, {}).setdefault(r.value, []).append((lo, hi, r.name))
+
+    for groups in by_category.values():
+        any_value = groups.get(None, [])
+        values = [v for v in groups if v is not None] or [None]
+        for value in values:
+            ranges = any_value + (groups[value] if value is not None else [])
+            for a, b in _overlapping_pairs(ranges):
+                found.add((min(a, b), "overlap", max(a, b)))
+    return sorted(found, key=lambda p: (p[0], p[1], p[2] or ""))
+
+
+def _overlapping_pairs(ranges: list[tuple[int, int, str]]) -> list[tuple[str, str]]:
+    """All pairs of half-open integer ranges that share an integer (sweep line)."""
+    pairs = []
+    active: list[tuple[int, str]] = []
+    for lo, hi, name in sorted(ranges):
+        while active and active[0][0] <= lo:
+            heapq.heappop(active)
+        pairs.extend((other, name) for _, other in active)
+        heapq.heappush(active, (hi, name))
+    return pairs
+
+
 def valid_ruleset_names(rules: DataFrame) -> DataFrame:
     """Names of the rule sets that have no problem (one column ``ruleset``)."""
     names = rules.select("ruleset").distinct()
@@ -148,18 +202,34 @@ def load_ruleset(rules: DataFrame, name: str, default: str = DEFAULT_OUTCOME) ->
         raise RuleSetError(f"no rule set named {name!r}")
     if len(rows) > MAX_SNAPSHOT_RULES:
         raise RuleSetError(f"rule set {name!r} has more than {MAX_SNAPSHOT_RULES} rules")
-    problems = validate_rule_table(chosen).orderBy("rule", "problem").limit(20).collect()
+    snapshot = [Rule(r.rule, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome) for r in rows]
+    problems = snapshot_problems(snapshot)
     if problems:
-        listed = ", ".join(f"{p.rule}:{p.problem}" + (f"/{p.other_rule}" if p.other_rule else "") for p in problems)
+        listed = ", ".join(f"{rule}:{problem}" + (f"/{other}" if other else "") for rule, problem, other in problems[:20])
         raise RuleSetError(f"rule set {name!r} is not valid: {listed}")
-    return RuleSet.of(
-        name,
-        [
+    return RuleSet.of(name, snapshot, default)
+
+
+def load_valid_rulesets(rules: DataFrame, default: str = DEFAULT_OUTCOME) -> list[RuleSet]:
+    """Snapshots of every rule set without problems, in name order.
+
+    The whole rule table is taken in one read (its size checked against
+    ``MAX_SNAPSHOT_RULES``) and each set is validated like :func:`load_ruleset`.
+    """
+    rows = rules.select("ruleset", *RULE_COLUMNS).limit(MAX_SNAPSHOT_RULES + 1).collect()
+    if len(rows) > MAX_SNAPSHOT_RULES:
+        raise RuleSetError(f"rule table has more than {MAX_SNAPSHOT_RULES} rules")
+    by_set: dict[str, list[Rule]] = {}
+    for r in rows:
+        by_set.setdefault(r.ruleset, []).append(
             Rule(r.rule, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome)
-            for r in rows
-        ],
-        default,
-    )
+        )
+    valid = []
+    for name in sorted(n for n in by_set if n is not None):
+        snapshot = sorted(by_set[name], key=lambda rule: rule.name)
+        if not snapshot_problems(snapshot):
+            valid.append(RuleSet.of(name, snapshot, default))
+    return valid
 
 
 def ruleset_frame(spark: SparkSession, ruleset: RuleSet) -> DataFrame:

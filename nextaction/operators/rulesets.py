@@ -2,48 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextaction.operators.decision_table import valid_ruleset_names
-from nextaction.operators.rules import DEFAULT_OUTCOME, RuleSet
+from nextaction.operators.rules import RuleSet
 
 
-def rule_hit_counts(scored: DataFrame, rules: DataFrame, default: str = DEFAULT_OUTCOME) -> DataFrame:
-    """Hits of every rule of every valid set, plus unmatched rows per set.
+def rule_hit_counts(scored: DataFrame, rulesets: Sequence[RuleSet]) -> DataFrame:
+    """Hits of every rule of each given set, plus each set's unmatched rows.
 
-    ``scored`` holds events with ``eventCategory``, ``eventValue`` and
-    ``confidence``.  All valid sets are applied in one pass: the events are
-    joined once with the broadcast rules of every valid set (at most one match
-    per set, as sets are validated), hits are counted per (ruleset, rule), and
-    each set's unmatched count is the event count minus its hits.  Rules that
-    never fire are filled with 0 from the rule table itself.
+    Every set compiles to a ``CASE`` naming the matching rule, so all sets are
+    applied in one narrow pass over the events.  The per-row (set, rule) pairs
+    are counted with map-side partial aggregation: each task emits at most one
+    partial count per rule, whatever the number of events.  Rules that never
+    fire are filled with 0 from the snapshots themselves.
     """
-    valid = valid_ruleset_names(rules)
-    live = rules.join(F.broadcast(valid), "ruleset", "left_semi").select(
-        "ruleset", "rule", "category", "value", "min_confidence", "max_confidence", "outcome"
+    if not rulesets:
+        raise ValueError("no rule set to count")
+    spark = scored.sparkSession
+    pairs = scored.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(rs.name).alias("ruleset"), rs.rule_column().alias("rule"))
+                    for rs in rulesets
+                ]
+            )
+        ).alias("p")
     )
-    r = F.broadcast(live).alias("r")
-    e = scored.select("eventCategory", "eventValue", "confidence").alias("e")
-    cond = (
-        (F.col("e.eventCategory") == F.col("r.category"))
-        & (F.col("r.value").isNull() | (F.col("e.eventValue") == F.col("r.value")))
-        & (F.col("r.min_confidence").isNull() | (F.col("e.confidence") >= F.col("r.min_confidence")))
-        & (F.col("r.max_confidence").isNull() | (F.col("e.confidence") < F.col("r.max_confidence")))
+    counts = pairs.groupBy("p.ruleset", "p.rule").agg(F.count(F.lit(1)).alias("hits"))
+    catalog = spark.createDataFrame(
+        [(rs.name, r.name, r.outcome) for rs in rulesets for r in rs.rules]
+        + [(rs.name, None, rs.default) for rs in rulesets],
+        "ruleset string, rule string, outcome string",
     )
-    hits = e.join(r, cond, "inner").groupBy("r.ruleset", "r.rule").agg(F.count(F.lit(1)).alias("hits"))
-    per_rule = live.join(hits, ["ruleset", "rule"], "left").select(
-        "ruleset", "rule", "outcome", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")
+    joined = catalog.join(
+        counts,
+        (catalog.ruleset == counts.ruleset) & catalog.rule.eqNullSafe(counts.rule),
+        "left",
     )
-    total = scored.select(F.count(F.lit(1))).scalar()
-    matched = per_rule.groupBy("ruleset").agg(F.sum("hits").alias("matched"))
-    unmatched = valid.join(matched, "ruleset", "left").select(
-        "ruleset",
-        F.lit(None).cast("string").alias("rule"),
-        F.lit(default).alias("outcome"),
-        (total - F.coalesce("matched", F.lit(0))).cast("bigint").alias("hits"),
+    return joined.select(
+        catalog.ruleset,
+        catalog.rule,
+        catalog.outcome,
+        F.coalesce(counts.hits, F.lit(0)).cast("bigint").alias("hits"),
     )
-    return per_rule.unionByName(unmatched)
 
 
 def what_if(scored: DataFrame, current: RuleSet, candidate: RuleSet) -> DataFrame:

@@ -18,7 +18,7 @@ from nextaction.functions.scoring import with_confidence
 from nextaction.operators import cards
 from nextaction.operators.decide import decide_events
 from nextaction.operators.deliveries import conflicting_decisions
-from nextaction.operators.decision_table import load_ruleset, validate_rule_table
+from nextaction.operators.decision_table import load_ruleset, load_valid_rulesets, validate_rule_table
 from nextaction.functions.sql_function import register_decision_function
 from nextaction.operators.reports import confidence_histogram as histogram_of
 from nextaction.operators.rulesets import rule_hit_counts as hit_counts_of
@@ -176,8 +176,9 @@ def confidence_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hits of every rule of every valid stored set over the card events."""
-    events = tables.card_events(spark, folder).select(*EVENT_FIELDS)
-    return hit_counts_of(with_confidence(events), tables.rule_table(spark, folder))
+    snapshots = load_valid_rulesets(tables.rule_table(spark, folder))
+    events = tables.card_events(spark, folder).select("eventId", "eventCategory", "eventValue")
+    return hit_counts_of(with_confidence(events), snapshots)
 
 
 def ruleset_what_if(

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from nextaction.operators.cards import SHIPPED_RULES
 from nextaction.operators.decision_table import (
     RuleSetError,
+    load_valid_rulesets,
+    snapshot_problems,
     apply_decision_table,
     load_ruleset,
     valid_ruleset_names,
     validate_rule_table,
 )
-from nextaction.operators.rules import apply_rules
+from nextaction.operators.rules import Rule, apply_rules
 from nextaction.operators.rulesets import check_rule_grid
 from nextaction.sources import tables
 
@@ -43,6 +45,8 @@ def test_each_problem_is_found(spark):
         ("t", "Z", "C", "V", None, None, "o"),  # another set: never paired with s
     ]
     got = {tuple(r) for r in validate_rule_table(_rules(spark, rows)).collect()}
+    snapshot = {("s",) + p for p in snapshot_problems([Rule(r[1], *r[2:]) for r in rows if r[0] == "s"])}
+    assert snapshot == got
     assert got == {
         ("s", "A", "no_category", None),
         ("s", "B", "no_outcome", None),
@@ -97,3 +101,18 @@ def test_grid_check_shipped_rules(spark, sf_small):
         assert r.matches in (0, 1)
         assert r.nextEvent == r.table_outcome
         assert (r.matches == 0) == (r.nextEvent == "DEFAULT_NEXT_ACTION")
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_driver_and_spark_validation_agree(spark, data_root, folder_name):
+    rules = tables.rule_table(spark, f"{data_root}/{folder_name}")
+    spark_found = {tuple(r) for r in validate_rule_table(rules).collect()}
+    by_set = {}
+    for r in rules.collect():
+        by_set.setdefault(r.ruleset, []).append(
+            Rule(r.rule, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome)
+        )
+    driver_found = {(name,) + p for name, rs in by_set.items() for p in snapshot_problems(rs)}
+    assert driver_found == spark_found
+    valid = {rs.name for rs in load_valid_rulesets(rules)}
+    assert valid == set(by_set) - {p[0] for p in spark_found}
