@@ -47,8 +47,16 @@ def parsed_messages(
     keep: Sequence[str] = RECORD_COLUMNS,
     fields: Sequence[str] = EVENT_FIELDS,
 ) -> DataFrame:
-    """Record columns ``keep`` plus one column per parsed event field."""
-    parsed = messages.select(*keep, parse_payload(payload_text("value"), fields).alias("_event"))
+    """Record columns ``keep`` plus one column per parsed event field.
+
+    The parsed struct is produced by exploding a one-element array.  That
+    keeps it a generated column: a later filter on a parsed field (say, a
+    non-null account) then runs after the single parse, instead of being
+    pushed below the projection, where it would parse every payload twice.
+    """
+    parsed = messages.select(
+        *keep, F.explode(F.array(parse_payload(payload_text("value"), fields))).alias("_event")
+    )
     return parsed.select(*keep, *[F.col("_event").getField(f).alias(f) for f in fields])
 
 

@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-#: Number of hash buckets null keys are spread over before a join.
-NULL_KEY_SPREAD = 1024
-
 
 def duplicate_event_ids(decided: DataFrame) -> DataFrame:
     """Event ids seen in two or more rows: rows, distinct records, topics, outcomes."""
@@ -105,25 +102,19 @@ def invalid_scores(scores: DataFrame) -> DataFrame:
 def attach_supplied_scores(parsed: DataFrame, latest: DataFrame) -> DataFrame:
     """Left-join each row with its event's latest valid supplied score (``_supplied``).
 
-    Rows with a null eventId can never match, but would all hash to one
-    partition; they get a spread-out salt so the shuffle stays even.
+    Rows with a null eventId can never match, but as join keys they would all
+    hash to one partition.  They join on a per-record key instead
+    (NUL + topic:partition:offset), which spreads them evenly; the join
+    condition also requires a non-null eventId, so such a key never matches
+    even if a supplied id happened to look like one.
     """
-    salt = F.when(
-        F.col("eventId").isNull(),
-        F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(NULL_KEY_SPREAD)),
-    ).otherwise(F.lit(0))
-    left = parsed.withColumn("_salt", salt.cast("int"))
-    right = latest.select(
-        F.col("eventId").alias("_sid"),
-        F.lit(0).alias("_ssalt"),
-        F.col("confidence").alias("_supplied"),
-    )
-    joined = left.join(
-        right,
-        (F.col("eventId") == F.col("_sid")) & (F.col("_salt") == F.col("_ssalt")),
-        "left",
+    record_key = F.concat(
+        F.lit("\u0000"), F.col("topic"), F.lit(":"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string")
     )
-    return joined.drop("_salt", "_sid", "_ssalt")
+    left = parsed.withColumn("_key", F.coalesce(F.col("eventId"), record_key))
+    right = latest.select(F.col("eventId").alias("_sid"), F.col("confidence").alias("_supplied"))
+    joined = left.join(right, (F.col("_key") == F.col("_sid")) & F.col("eventId").isNotNull(), "left")
+    return joined.drop("_key", "_sid")
 
 
 def earliest_response_per_event(decided: DataFrame) -> DataFrame:
