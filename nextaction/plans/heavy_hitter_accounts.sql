@@ -1,0 +1,5 @@
+-- Accounts in at least one percent of all messages, with their exact counts.
+SELECT customerAccountNumber, count(*) AS rows_estimate
+FROM parsed WHERE customerAccountNumber IS NOT NULL
+GROUP BY customerAccountNumber
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM event_messages)

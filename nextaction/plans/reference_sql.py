@@ -23,3 +23,13 @@ def card_decisions_with_outcome(outcome: str) -> str:
     if "'" in outcome:
         raise ValueError("outcome must not contain quotes")
     return f"SELECT * FROM ({load_sql('card_event_decisions')}) d WHERE nextEvent = '{outcome}'"
+
+
+def message_sql(name: str) -> str:
+    """``<name>.sql`` over the shared message CTEs (``parsed``, ``scored``, ``decided``).
+
+    A body that starts with a comma continues the CTE list before its SELECT.
+    """
+    base = load_sql("message_decisions_base").rstrip()
+    body = "\n".join(line for line in load_sql(name).splitlines() if not line.startswith("--"))
+    return f"{base}\n{body.lstrip()}"
