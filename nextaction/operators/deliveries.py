@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 
 
 def duplicate_event_ids(decided: DataFrame) -> DataFrame:
-    """Event ids seen in two or more rows: rows, distinct records, topics, outcomes."""
+    """Event ids seen in two or more rows: rows, distinct records, topics, outcomes.
+
+    Only the record count needs a true distinct aggregate.  Topics and
+    outcomes come from small fixed domains (a few topics, one outcome per
+    rule), so their sets stay tiny per id; keeping a single distinct aggregate
+    avoids the row-multiplying ``Expand`` Spark uses for several of them.
+    """
     return (
         decided.filter(F.col("eventId").isNotNull())
         .groupBy("eventId")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("topic", "partition", "offset").alias("records"),
-            F.count_distinct("topic").alias("topics"),
-            F.count_distinct("nextEvent").alias("outcomes"),
+            F.size(F.collect_set("topic")).cast("bigint").alias("topics"),
+            F.size(F.collect_set("nextEvent")).cast("bigint").alias("outcomes"),
         )
         .filter(F.col("rows") >= 2)
     )
