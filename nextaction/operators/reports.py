@@ -100,3 +100,43 @@ def confidence_histogram(scored: DataFrame) -> DataFrame:
     return scores.join(F.broadcast(counts), "confidence", "left").select(
         "confidence", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
+
+
+def daily_outcome_trend(decided: DataFrame) -> DataFrame:
+    """Rows per (UTC day of broker time, nextEvent) and the change from the day before.
+
+    ``previous_rows`` is the same outcome's count on the calendar day before
+    (0 when it had none).  The self-join runs on the aggregated counts, which
+    hold one row per (day, outcome).
+    """
+    counts = decided.groupBy(utc_day("timestamp").alias("day"), "nextEvent").agg(F.count(F.lit(1)).alias("rows"))
+    before = counts.select(
+        F.date_add("day", 1).alias("day"), "nextEvent", F.col("rows").alias("previous_rows")
+    )
+    joined = counts.join(before, ["day", "nextEvent"], "left")
+    previous = F.coalesce("previous_rows", F.lit(0)).cast("bigint")
+    return joined.select(
+        "day", "nextEvent", "rows", previous.alias("previous_rows"), (F.col("rows") - previous).alias("change")
+    )
+
+
+def landing_delay_by_file(events: DataFrame, late_seconds: int = 86400) -> DataFrame:
+    """Per landed file: rows, when it landed, rows landed late, and the largest delay.
+
+    The delay of a row is its file's landing time minus its event time (the
+    event date read as UTC wall-clock time); rows without an accepted event date
+    count in ``rows`` only.
+    """
+    from nextaction.functions.dates import event_instant_utc
+
+    timed = events.select(
+        "landed_file",
+        "landed_at",
+        (F.unix_micros("landed_at") - F.unix_micros(event_instant_utc("eventDate"))).alias("_delay_us"),
+    )
+    return timed.groupBy("landed_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.when(F.col("_delay_us") > F.lit(late_seconds * 1_000_000), F.lit(1))).alias("late_rows"),
+        F.floor(F.max("_delay_us") / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
+    )

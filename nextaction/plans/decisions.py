@@ -21,6 +21,7 @@ from nextaction.operators.deliveries import conflicting_decisions
 from nextaction.operators.decision_table import load_ruleset, load_valid_rulesets, validate_rule_table
 from nextaction.functions.sql_function import register_decision_function
 from nextaction.operators.reports import confidence_histogram as histogram_of
+from nextaction.operators.reports import landing_delay_by_file as landing_delay_of
 from nextaction.operators.rulesets import rule_hit_counts as hit_counts_of
 from nextaction.operators.rulesets import what_if
 from nextaction.sources import tables
@@ -198,3 +199,9 @@ def validate_decision_table(spark: SparkSession, folder: str) -> DataFrame:
 def replay_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Card event ids whose rows got different next actions (a replay could flip them)."""
     return conflicting_decisions(decide_card_events(spark, folder))
+
+
+def landing_delay_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed card-event file: rows, landing time, rows over a day late, largest delay."""
+    events = tables.card_events(spark, folder).select("eventDate", "landed_file", "landed_at")
+    return landing_delay_of(events, 86400)

@@ -20,7 +20,7 @@ from nextaction.functions.messages import (
     parse_events,
 )
 from nextaction.functions.scoring import hash_confidence
-from nextaction.operators import deliveries, quality, reports, sketches
+from nextaction.operators import deliveries, quality, reports, rulesets, sketches
 from nextaction.operators.cards import SHIPPED_RULESET_NAME
 from nextaction.operators.decide import decide_messages, parsed_messages
 from nextaction.operators.decision_table import load_ruleset
@@ -214,3 +214,24 @@ def heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.messages(spark, folder).select("value")
     accounts = parsed_messages(raw, (), ("customerAccountNumber",))
     return sketches.heavy_hitters(accounts, "customerAccountNumber", 0.01)
+
+
+def score_source_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    """How message decisions move when scorers' supplied scores replace the built-in score."""
+    ruleset = _shipped(spark, folder)
+    raw = tables.messages(spark, folder).select(*RECORD_COLUMNS, "value")
+    parsed = parsed_messages(raw, RECORD_COLUMNS, ("eventId", "eventCategory", "eventValue"))
+    latest = deliveries.latest_scores(tables.event_scores(spark, folder))
+    joined = deliveries.attach_supplied_scores(parsed, latest)
+    scored = joined.select(
+        "eventCategory",
+        "eventValue",
+        hash_confidence("eventId").alias("confidence"),
+        F.col("_supplied").alias("supplied"),
+    )
+    return rulesets.score_source_what_if(scored, ruleset)
+
+
+def daily_outcome_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses per next action per UTC day, with the change from the day before."""
+    return reports.daily_outcome_trend(decided_messages(spark, folder, keep=("timestamp",)))
