@@ -113,3 +113,15 @@ def test_unexpected_keys_count_rows_not_occurrences(spark):
     )
     got = {r.key_name: r.rows for r in unexpected_payload_keys(df).collect()}
     assert got == {"x": 1, "customeraccountnumber": 1, "y": 1}
+
+
+def test_quarantined_rows_still_get_the_default_response(spark, odd):
+    from nextaction.sources import tables
+
+    messages = tables.messages(spark, odd)
+    bad = quarantine_messages(messages).select("topic", "partition", "offset").distinct()
+    decided = decide_messages(messages, SHIPPED_RULES)
+    answers = decided.join(bad, ["topic", "partition", "offset"], "left_semi")
+    values = {r.value for r in answers.collect()}
+    assert bad.count() > 0
+    assert values == {'{"eventId":null,"nextEvent":"DEFAULT_NEXT_ACTION"}'}

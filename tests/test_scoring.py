@@ -49,3 +49,12 @@ def test_random_mode_draws_once_per_row(spark):
 def test_hash_column_helper_accepts_columns(spark):
     df = spark.createDataFrame([("x",)], "eventId string")
     assert df.select(hash_confidence(F.col("eventId"), 7).alias("c")).first().c == expected_score("x", 7)
+
+
+def test_random_scores_are_uniform(spark):
+    n = 101_000
+    df = spark.range(n).select(F.lit(None).cast("string").alias("eventId"))
+    counts = {r.confidence: r["count"] for r in with_confidence(df, mode="random").groupBy("confidence").count().collect()}
+    assert set(counts) == set(range(101))
+    bound = 5 * (n * 100 / 10201) ** 0.5
+    assert all(abs(c - n / 101) <= bound for c in counts.values())

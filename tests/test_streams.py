@@ -50,7 +50,7 @@ def test_service_refuses_missing_locations(spark, sf_small):
 
 def test_restart_loses_and_repeats_nothing(spark, sf_small, scratch):
     inbox, sink, ck = f"{scratch}/inbox", f"{scratch}/sink", f"{scratch}/ck"
-    cutoff = F.col("timestamp") < F.lit("2026-03-16 00:00:00").cast("timestamp")
+    cutoff = F.col("timestamp") < F.lit("2026-03-16T00:00:00Z").cast("timestamp")
 
     def run():
         run_to_end(service.start_decision_service(spark, inbox, sink, ck, SHIPPED_RULES, trigger="available_now"))
@@ -69,7 +69,7 @@ def test_restart_loses_and_repeats_nothing(spark, sf_small, scratch):
 def test_rule_change_applies_from_the_next_run(spark, sf_small, scratch):
     inbox, sink, ck = f"{scratch}/inbox", f"{scratch}/sink", f"{scratch}/ck"
     rules = tables.rule_table(spark, sf_small)
-    cutoff = F.col("timestamp") < F.lit("2026-03-16 00:00:00").cast("timestamp")
+    cutoff = F.col("timestamp") < F.lit("2026-03-16T00:00:00Z").cast("timestamp")
     _inbox(spark, sf_small, inbox, cutoff)
     run_to_end(service.start_ruleset_service(spark, inbox, sink, ck, load_ruleset(rules, "cards_default"), trigger="available_now"))
     _inbox(spark, sf_small, inbox, ~cutoff)
@@ -120,3 +120,23 @@ def test_stream_source_and_sink_keep_rows(spark, sf_small, scratch):
         bytes(r.value) if r.value is not None else None for r in tables.messages(spark, sf_small).select("value").collect()
     )
     assert got == want
+
+
+def test_sql_function_on_a_stream_equals_the_response_map(spark, sf_small, scratch):
+    from nextaction.functions.messages import EVENT_FIELDS, response_map
+    from nextaction.functions.sql_function import register_decision_function
+    from nextaction.operators.decide import decide_events
+    from nextaction.sources.tables import CARD_EVENT_SCHEMA
+
+    register_decision_function(spark, SHIPPED_RULES, "decide_card_event")
+    events = read_stream(spark, sf_small, "parquet", CARD_EVENT_SCHEMA, {"pathGlobFilter": "card_events.parquet"})
+    called = events.select("eventId", F.call_function("decide_card_event", *[F.col(f) for f in EVENT_FIELDS]).alias("response"))
+    run_to_end(write_stream(called, f"{scratch}/sink", f"{scratch}/ck", trigger="available_now"))
+    streamed = collections.Counter(
+        (r.eventId, tuple(sorted(r.response.items()))) for r in spark.read.parquet(f"{scratch}/sink").collect()
+    )
+    batch = decide_events(tables.card_events(spark, sf_small), SHIPPED_RULES).select(
+        "eventId", response_map().alias("response")
+    )
+    want = collections.Counter((r.eventId, tuple(sorted(r.response.items()))) for r in batch.collect())
+    assert streamed == want
