@@ -148,21 +148,29 @@ def start_hourly_monitor(
     ruleset: RuleSet,
     source_options: Mapping[str, str] | None = None,
     trigger: str = "continuous",
+    watermark_delay: str | None = None,
 ) -> StreamingQuery:
     """Responses per next action per broker hour, kept across restarts.
 
-    Each micro-batch appends the counts it changed (update mode) to the sink,
-    tagged with its batch id; :func:`read_hourly_counts` keeps the newest
-    count of each (hour, outcome).  Counts live in the checkpointed state
-    store, so a restart continues them.
+    Without ``watermark_delay`` no row is ever dropped: each micro-batch
+    appends the counts it changed (update mode) to the sink, tagged with its
+    batch id, and :func:`read_hourly_counts` keeps the newest count of each
+    (hour, outcome).  With a delay such as ``"2 hours"``, each hour is written
+    once, final, when the broker-time watermark passes its end (append mode),
+    and its state is then dropped; rows arriving later than the delay are
+    dropped too, so choose it above the largest lag between partitions.
+    Counts live in the checkpointed state store either way, so a restart
+    continues them.
     """
     _require(source=source, sink=sink, checkpoint=checkpoint)
     records = read_stream(spark, source, "parquet", MESSAGE_SCHEMA, source_options)
+    if watermark_delay:
+        records = records.withWatermark("timestamp", watermark_delay)
     parsed = parsed_messages(records, ("timestamp",), ("eventId", "eventCategory", "eventValue"))
     decided = decide_events(parsed, ruleset)
     counts = hourly_outcome_counts(decided)
     writer = (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode("append" if watermark_delay else "update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_write_batch(sink))
     )

@@ -140,3 +140,27 @@ def test_sql_function_on_a_stream_equals_the_response_map(spark, sf_small, scrat
     )
     want = collections.Counter((r.eventId, tuple(sorted(r.response.items()))) for r in batch.collect())
     assert streamed == want
+
+
+def test_hourly_monitor_with_watermark_emits_final_hours_once(spark, sf_small, scratch):
+    import datetime
+
+    inbox = f"{scratch}/inbox"
+    cutoff = F.col("timestamp") < F.lit("2026-03-16T00:00:00Z").cast("timestamp")
+    _inbox(spark, sf_small, inbox, cutoff)
+    _inbox(spark, sf_small, inbox, ~cutoff)
+    q = service.start_hourly_monitor(
+        spark, inbox, f"{scratch}/sink", f"{scratch}/ck", SHIPPED_RULES,
+        source_options={"maxFilesPerTrigger": "1"}, trigger="available_now", watermark_delay="1 hour",
+    )
+    run_to_end(q)
+    written = spark.read.parquet(f"{scratch}/sink")
+    keys = written.groupBy("window_start", "nextEvent").count()
+    assert keys.filter(F.col("count") > 1).count() == 0  # each hour written once
+    got = {(r.window_start, r.nextEvent): r.rows for r in written.collect()}
+    decided = decide_messages(tables.messages(spark, sf_small), SHIPPED_RULES, keep=("timestamp",))
+    hours = decided.select(F.date_trunc("hour", "timestamp").alias("h"), "nextEvent", "timestamp")
+    want = collections.Counter((r.h, r.nextEvent) for r in hours.collect())
+    latest = max(r.timestamp for r in hours.select("timestamp").collect())
+    final = {k: v for k, v in want.items() if k[0] + datetime.timedelta(hours=1) <= latest - datetime.timedelta(hours=1)}
+    assert got == final
