@@ -30,6 +30,11 @@ from nextaction.session import new_work_dir
 from nextaction.sources import tables
 
 
+def _messages(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """The message table's ``columns``, spread over the cluster before parsing."""
+    return tables.spread(tables.messages(spark, folder).select(*columns))
+
+
 def _shipped(spark: SparkSession, folder: str):
     return load_ruleset(tables.rule_table(spark, folder), SHIPPED_RULESET_NAME)
 
@@ -42,7 +47,7 @@ def decided_messages(
 ) -> DataFrame:
     """Every message decided by the stored shipped rules, with the given parsed fields."""
     ruleset = _shipped(spark, folder)
-    raw = tables.messages(spark, folder).select(*dict.fromkeys([*keep, "value"]))
+    raw = _messages(spark, folder, list(dict.fromkeys([*keep, "value"])))
     return decide_messages(raw, ruleset, keep=keep, fields=fields)
 
 
@@ -53,12 +58,12 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's payload parsed against the seven-field event schema."""
-    return parse_events(tables.messages(spark, folder))
+    return parse_events(_messages(spark, folder, [*RECORD_COLUMNS, "value"]))
 
 
 def extract_message_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Each message flattened into the seven event columns."""
-    return extract_fields(tables.messages(spark, folder))
+    return extract_fields(_messages(spark, folder, [*RECORD_COLUMNS, "value"]))
 
 
 def decide_message_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -134,13 +139,13 @@ def upsert_responses_by_event(spark: SparkSession, folder: str, table: str | Non
 
 def typed_event_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's event date text and its zone-less timestamp."""
-    parsed = parsed_messages(tables.messages(spark, folder), RECORD_COLUMNS, ("eventDate",))
+    parsed = parsed_messages(_messages(spark, folder, [*RECORD_COLUMNS, "value"]), RECORD_COLUMNS, ("eventDate",))
     return quality.typed_event_dates(parsed)
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that reached the topic more than an hour after their event."""
-    raw = tables.messages(spark, folder).select(*RECORD_COLUMNS, "timestamp", "value")
+    raw = _messages(spark, folder, [*RECORD_COLUMNS, "timestamp", "value"])
     parsed = parsed_messages(raw, (*RECORD_COLUMNS, "timestamp"), ("eventId", "eventDate"))
     return quality.late_events(parsed, 3600)
 
@@ -153,7 +158,7 @@ def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write messages that carry no usable event, with the reason, to a quarantine folder."""
-    bad = quality.quarantine_messages(tables.messages(spark, folder).select(*RECORD_COLUMNS, "value"))
+    bad = quality.quarantine_messages(_messages(spark, folder, [*RECORD_COLUMNS, "value"]))
     target = output or new_work_dir(spark, "quarantine")
     bad.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -161,7 +166,7 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, output: str | None
 
 def unexpected_payload_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Payload keys beyond the seven the event schema reads, with row counts."""
-    return quality.unexpected_payload_keys(tables.messages(spark, folder).select("value"))
+    return quality.unexpected_payload_keys(_messages(spark, folder, ["value"]))
 
 
 def latest_event_scores(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
@@ -179,7 +184,7 @@ def latest_event_scores(spark: SparkSession, folder: str, quarantine: str | None
 def decide_with_supplied_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Decide messages with a scorer's latest valid score where one exists, else the hash score."""
     ruleset = _shipped(spark, folder)
-    raw = tables.messages(spark, folder).select(*RECORD_COLUMNS, "value")
+    raw = _messages(spark, folder, [*RECORD_COLUMNS, "value"])
     parsed = parsed_messages(raw, RECORD_COLUMNS, ("eventId", "eventCategory", "eventValue"))
     latest = deliveries.latest_scores(tables.event_scores(spark, folder))
     joined = deliveries.attach_supplied_scores(parsed, latest)
@@ -203,7 +208,7 @@ def approx_distinct_accounts_by_outcome(spark: SparkSession, folder: str) -> Dat
 
 def approx_confidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and 90th-percentile confidence per event category."""
-    raw = tables.messages(spark, folder).select("value")
+    raw = _messages(spark, folder, ["value"])
     parsed = parsed_messages(raw, (), ("eventId", "eventCategory"))
     scored = parsed.select("eventCategory", hash_confidence("eventId").alias("confidence"))
     return sketches.approx_quantiles_by(scored, "eventCategory", "confidence")
@@ -211,7 +216,7 @@ def approx_confidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts sending at least one percent of all messages, with their counts."""
-    raw = tables.messages(spark, folder).select("value")
+    raw = _messages(spark, folder, ["value"])
     accounts = parsed_messages(raw, (), ("customerAccountNumber",))
     return sketches.heavy_hitters(accounts, "customerAccountNumber", 0.01)
 
@@ -219,7 +224,7 @@ def heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def score_source_what_if(spark: SparkSession, folder: str) -> DataFrame:
     """How message decisions move when scorers' supplied scores replace the built-in score."""
     ruleset = _shipped(spark, folder)
-    raw = tables.messages(spark, folder).select(*RECORD_COLUMNS, "value")
+    raw = _messages(spark, folder, [*RECORD_COLUMNS, "value"])
     parsed = parsed_messages(raw, RECORD_COLUMNS, ("eventId", "eventCategory", "eventValue"))
     latest = deliveries.latest_scores(tables.event_scores(spark, folder))
     joined = deliveries.attach_supplied_scores(parsed, latest)

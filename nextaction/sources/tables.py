@@ -92,3 +92,18 @@ def rule_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "events")
+
+
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Spread a batch input over the cluster when its scan has too few splits.
+
+    Parsing every payload is the costly step of message jobs.  A source that
+    yields fewer splits than ``per_core`` times the default parallelism (a
+    single large row group, a compressed file) would parse on a few cores
+    only, so it is round-robin repartitioned first.  Well-split inputs - any
+    large table - are returned unchanged, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
