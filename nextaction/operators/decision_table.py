@@ -233,12 +233,28 @@ def load_valid_rulesets(rules: DataFrame, default: str = DEFAULT_OUTCOME) -> lis
 
 
 def ruleset_frame(spark: SparkSession, ruleset: RuleSet) -> DataFrame:
-    """The snapshot as a small in-plan table (a local relation)."""
-    data = [
-        (r.name, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome)
-        for r in ruleset.rules
-    ]
-    return spark.createDataFrame(data, RULE_SCHEMA)
+    """The snapshot as a small table written into the plan as literals.
+
+    Built from literal structs, it needs no Python-side data source, so the
+    plan stays in the JVM and the broadcast is of a few rows.
+    """
+    if not ruleset.rules:
+        return spark.createDataFrame([], RULE_SCHEMA)
+    rows = F.array(
+        *[
+            F.struct(
+                *[
+                    F.lit(v).cast(field.dataType).alias(field.name)
+                    for v, field in zip(
+                        (r.name, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome),
+                        RULE_SCHEMA.fields,
+                    )
+                ]
+            )
+            for r in ruleset.rules
+        ]
+    )
+    return spark.range(1).select(F.inline(rows))
 
 
 def apply_decision_table(

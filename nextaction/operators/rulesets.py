@@ -33,10 +33,22 @@ def rule_hit_counts(scored: DataFrame, rulesets: Sequence[RuleSet]) -> DataFrame
         ).alias("p")
     )
     counts = pairs.groupBy("p.ruleset", "p.rule").agg(F.count(F.lit(1)).alias("hits"))
-    catalog = spark.createDataFrame(
-        [(rs.name, r.name, r.outcome) for rs in rulesets for r in rs.rules]
-        + [(rs.name, None, rs.default) for rs in rulesets],
-        "ruleset string, rule string, outcome string",
+    entries = [(rs.name, r.name, r.outcome) for rs in rulesets for r in rs.rules] + [
+        (rs.name, None, rs.default) for rs in rulesets
+    ]
+    catalog = spark.range(1).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).cast("string").alias("ruleset"),
+                        F.lit(rule).cast("string").alias("rule"),
+                        F.lit(outcome).cast("string").alias("outcome"),
+                    )
+                    for name, rule, outcome in entries
+                ]
+            )
+        )
     )
     joined = catalog.join(
         counts,
