@@ -38,44 +38,52 @@ def approx_quantiles_by(df: DataFrame, group: str, column: str) -> DataFrame:
     )
 
 
-def _local_heavy_hitters(column: str, min_share: float):
-    """Per Arrow batch: the values holding at least ``min_share`` of the batch's rows."""
+def _frequent_in_partition(column: str, error: float):
+    """Per partition: every value holding at least ``error`` of the partition's rows.
+
+    Counts are accumulated over the partition's Arrow batches, so memory is
+    bounded by the partition's distinct values; output is at most
+    ``1 / error`` rows per partition, each with the value's exact local count.
+    """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        n = 0
         for batch in batches:
-            n = len(batch)
-            if n == 0:
-                continue
-            counts = batch[column].value_counts(dropna=True)
-            local = counts[counts >= min_share * n]
-            if len(local):
-                yield pd.DataFrame({column: local.index.astype(str)})
+            n += len(batch)
+            local = batch[column].value_counts(dropna=True)
+            counts = counts.add(local, fill_value=0) if len(counts) else local
+        if n == 0 or len(counts) == 0:
+            return
+        kept = counts[counts >= error * n]
+        if len(kept):
+            yield pd.DataFrame({column: kept.index.astype(str), "rows": kept.to_numpy().astype("int64")})
 
     return find
 
 
-def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01) -> DataFrame:
-    """Values of ``column`` in at least ``min_share`` of all rows, with exact counts.
+def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Estimated heavy values of ``column``: those in at least ``min_share`` of all rows.
 
-    Candidates first, then exact counts for candidates only:
+    One pass, no shuffle of the full data.  Each partition reports only the
+    values holding at least ``error`` of its own rows, with their local
+    counts, and the reports are summed per value.  A value's estimate misses
+    less than ``error`` of each partition it was not reported in, so
 
-    1. Each Arrow batch reports its local heavy values (share >= ``min_share``
-       of the batch).  A value holding that share of all rows must hold it in
-       at least one batch, so no heavy value is missed.  Nothing is shuffled.
-    2. Candidates are de-duplicated and joined back to count them exactly.
-       Adaptive execution broadcasts the candidate list when it is small, as
-       it is whenever few values are heavy, so the full data is never
-       shuffled by value; a hot value therefore never lands in one task.
+    * every estimate is at most the true count and less than ``error * n``
+      below it (``n`` = all rows, nulls included);
+    * reporting estimates of at least ``(min_share - error) * n`` returns every
+      value with a true count of at least ``min_share * n``, and none whose
+      true count is below ``(min_share - error) * n``.
 
-    Rows with a null value count towards the total but are never reported.
+    The shuffle carries at most ``1 / error`` rows per partition, so a hot
+    value never gathers its rows in one task.  Null values count towards
+    ``n`` but are never reported.
     """
-    values = df.select(column)
-    schema = f"{column} string"
-    candidates = values.mapInPandas(_local_heavy_hitters(column, min_share), schema).distinct()
+    if not 0 < error < min_share:
+        raise ValueError("need 0 < error < min_share")
+    values = df.select(F.col(column).cast("string").alias(column))
+    reports = values.mapInPandas(_frequent_in_partition(column, error), f"{column} string, rows long")
+    estimates = reports.groupBy(column).agg(F.sum("rows").alias("rows_estimate"))
     total = df.select(F.count(F.lit(1))).scalar()
-    counted = (
-        values.join(candidates, column, "left_semi")
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("rows_estimate"))
-    )
-    return counted.filter(F.col("rows_estimate") >= total * F.lit(min_share))
+    return estimates.filter(F.col("rows_estimate") >= total * F.lit(min_share - error))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import random
 
+import pytest
+
 from nextaction.operators import sketches
 
 
@@ -27,22 +29,45 @@ def _accounts(spark, n=40000, seed=3):
                                          "customerAccountNumber string, confidence int, g string")
 
 
-def test_heavy_hitters_are_exact_above_the_bound(spark):
-    values, df = _accounts(spark)
+def _check_heavy(values, got, min_share=0.01, error=0.001):
     n = len(values)
     counts = collections.Counter(v for v in values if v is not None)
-    got = {r.customerAccountNumber: r.rows_estimate for r in sketches.heavy_hitters(df.repartition(5), "customerAccountNumber", 0.01).collect()}
-    want = {a: c for a, c in counts.items() if c >= 0.01 * n}
-    assert got == want
+    for account, c in counts.items():
+        if c >= min_share * n:
+            assert account in got
+        if c < 0.005 * n:
+            assert account not in got
+    for account, est in got.items():
+        assert 0 <= counts[account] - est < error * n
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 64])
+def test_heavy_hitters_within_the_stated_error(spark, partitions):
+    values, df = _accounts(spark)
+    got = {r.customerAccountNumber: r.rows_estimate for r in sketches.heavy_hitters(df.repartition(partitions), "customerAccountNumber").collect()}
+    _check_heavy(values, got)
     assert "hot" in got and "warm" in got and "cool" not in got
 
 
-def test_heavy_hitters_when_every_batch_is_uniform(spark):
-    # Each value appears exactly at the threshold share: all must be reported.
+def test_heavy_hitters_when_values_sit_at_the_threshold(spark):
+    # Each value holds exactly one percent of the rows: all must be reported.
     rows = [(f"v{i % 100}", 0, "A") for i in range(10000)]
     df = spark.createDataFrame(rows, "customerAccountNumber string, confidence int, g string")
-    got = sketches.heavy_hitters(df, "customerAccountNumber", 0.01).collect()
-    assert len(got) == 100 and all(r.rows_estimate == 100 for r in got)
+    got = {r.customerAccountNumber: r.rows_estimate for r in sketches.heavy_hitters(df.repartition(7), "customerAccountNumber").collect()}
+    _check_heavy([r[0] for r in rows], got)
+    assert len(got) == 100
+
+
+def test_heavy_hitters_on_message_tables(spark, data_root):
+    from nextaction.plans import messages as jobs
+
+    for name in ("sf0.01", "odd"):
+        folder = f"{data_root}/{name}"
+        parsed = jobs.extract_message_fields(spark, folder).select("customerAccountNumber").collect()
+        values = [r.customerAccountNumber for r in parsed]
+        got = {r.customerAccountNumber: r.rows_estimate for r in jobs.heavy_hitter_accounts(spark, folder).collect()}
+        _check_heavy(values, got)
+        assert "8937046152208" in got
 
 
 def test_approx_distinct_within_tolerance(spark):
