@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -62,7 +62,13 @@ def _frequent_in_partition(column: str, error: float):
     return find
 
 
-def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, error: float = 0.001) -> DataFrame:
+def heavy_hitters(
+    df: DataFrame,
+    column: str,
+    min_share: float = 0.01,
+    error: float = 0.001,
+    total: Column | None = None,
+) -> DataFrame:
     """Estimated heavy values of ``column``: those in at least ``min_share`` of all rows.
 
     One pass, no shuffle of the full data.  Each partition reports only the
@@ -78,12 +84,15 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, error: fl
 
     The shuffle carries at most ``1 / error`` rows per partition, so a hot
     value never gathers its rows in one task.  Null values count towards
-    ``n`` but are never reported.
+    ``n`` but are never reported.  ``total`` gives ``n`` as a column, for
+    example a scalar count of the unparsed input, which needs no parsing; by
+    default ``df`` itself is counted.
     """
     if not 0 < error < min_share:
         raise ValueError("need 0 < error < min_share")
     values = df.select(F.col(column).cast("string").alias(column))
     reports = values.mapInPandas(_frequent_in_partition(column, error), f"{column} string, rows long")
     estimates = reports.groupBy(column).agg(F.sum("rows").alias("rows_estimate"))
-    total = df.select(F.count(F.lit(1))).scalar()
+    if total is None:
+        total = df.select(F.count(F.lit(1))).scalar()
     return estimates.filter(F.col("rows_estimate") >= total * F.lit(min_share - error))

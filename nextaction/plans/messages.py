@@ -218,7 +218,8 @@ def heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts sending at least one percent of all messages, with their counts."""
     raw = _messages(spark, folder, ["value"])
     accounts = parsed_messages(raw, (), ("customerAccountNumber",))
-    return sketches.heavy_hitters(accounts, "customerAccountNumber", 0.01)
+    total = tables.messages(spark, folder).select(F.count(F.lit(1))).scalar()
+    return sketches.heavy_hitters(accounts, "customerAccountNumber", 0.01, 0.001, total)
 
 
 def score_source_what_if(spark: SparkSession, folder: str) -> DataFrame:
