@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-#: HyperLogLog++ relative standard deviation for distinct counts.
-DISTINCT_RSD = 0.01
+#: HyperLogLog++ relative standard deviation asked for distinct counts.  Spark
+#: turns 0.015 into 2^13 registers, an actual error of about 1.15 %: a 5 %
+#: allowance is then more than four standard deviations away, while the
+#: sketches stay half the size of the next precision up.
+DISTINCT_RSD = 0.015
 #: Accuracy of percentile sketches (relative rank error about 1/accuracy).
 QUANTILE_ACCURACY = 10_000
 
