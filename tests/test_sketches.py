@@ -94,3 +94,36 @@ def test_quantiles_within_rank_band(spark):
             hi = sum(s <= est for s in scores)
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_message_sketches_on_real_tables(spark, data_root, folder_name):
+    from pyspark.sql import functions as F
+
+    from nextaction.plans import messages as jobs
+
+    folder = f"{data_root}/{folder_name}"
+    decided = jobs.decided_messages(spark, folder, fields=("customerAccountNumber", "eventCategory"), keep=())
+    exact = {
+        r.nextEvent: r.n
+        for r in decided.groupBy("nextEvent").agg(F.count_distinct("customerAccountNumber").alias("n")).collect()
+    }
+    got = {r.nextEvent: r.accounts for r in jobs.approx_distinct_accounts_by_outcome(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for outcome, n in exact.items():
+        assert abs(got[outcome] - n) <= 0.05 * n
+
+    scores = collections.defaultdict(list)
+    for r in decided.select("eventCategory", "confidence").collect():
+        scores[r.eventCategory].append(r.confidence)
+    quantiles = {r.eventCategory: r for r in jobs.approx_confidence_quantiles(spark, folder).collect()}
+    assert set(quantiles) == set(scores)
+    for category, values in scores.items():
+        values.sort()
+        n = len(values)
+        row = quantiles[category]
+        assert row.rows == n
+        for q, est in ((0.5, row.p50), (0.9, row.p90)):
+            lo = sum(v < est for v in values)
+            hi = sum(v <= est for v in values)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
