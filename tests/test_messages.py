@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from nextaction.functions.messages import EVENT_FIELDS, decode_messages, event_json, parse_payload, payload_text
 from nextaction.operators.cards import SHIPPED_RULES
