@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextaction.operators.rules import DEFAULT_OUTCOME, Rule, RuleSet
+from nextaction.session import shared_root
 
 RULE_COLUMNS = ("rule", "category", "value", "min_confidence", "max_confidence", "outcome")
 
@@ -289,3 +291,96 @@ def apply_decision_table(
         F.col("r.rule").alias(rule_out),
         F.coalesce(F.col("r.outcome"), F.lit(ruleset.default)).alias(out),
     )
+
+
+@dataclass(frozen=True)
+class StoredRuleSet:
+    """A validated rule set kept as a table snapshot instead of on the driver.
+
+    Used for sets larger than ``MAX_SNAPSHOT_RULES``: the rows are
+    checkpointed into the session's shared checkpoint folder when the job
+    starts, so later changes to the rule table do not reach a running job.
+    """
+
+    name: str
+    rules: DataFrame
+    default: str = DEFAULT_OUTCOME
+
+
+def snapshot_rule_table(rules: DataFrame, name: str, default: str = DEFAULT_OUTCOME) -> StoredRuleSet:
+    """Checkpoint and validate one rule set without taking it to the driver."""
+    shared_root(rules.sparkSession)
+    chosen = rules.filter(F.col("ruleset") == F.lit(name)).select(*RULE_COLUMNS)
+    snapshot = chosen.checkpoint(eager=True)
+    if snapshot.isEmpty():
+        raise RuleSetError(f"no rule set named {name!r}")
+    problems = (
+        validate_rule_table(snapshot.withColumn("ruleset", F.lit(name)))
+        .orderBy("rule", "problem")
+        .limit(20)
+        .collect()
+    )
+    if problems:
+        listed = ", ".join(f"{p.rule}:{p.problem}" + (f"/{p.other_rule}" if p.other_rule else "") for p in problems)
+        raise RuleSetError(f"rule set {name!r} is not valid: {listed}")
+    return StoredRuleSet(name, snapshot, default)
+
+
+def choose_ruleset(
+    rules: DataFrame,
+    name: str,
+    default: str = DEFAULT_OUTCOME,
+    max_snapshot_rules: int = MAX_SNAPSHOT_RULES,
+) -> RuleSet | StoredRuleSet:
+    """A validated snapshot of the named set, on the driver when it is small enough.
+
+    Sets of at most ``max_snapshot_rules`` rules become a :class:`RuleSet`
+    (compiled to ``CASE`` columns or broadcast); larger sets stay a table
+    (:class:`StoredRuleSet`) and are applied with ordinary joins.
+    """
+    size = rules.filter(F.col("ruleset") == F.lit(name)).limit(max_snapshot_rules + 1).count()
+    if size == 0:
+        raise RuleSetError(f"no rule set named {name!r}")
+    if size <= max_snapshot_rules:
+        return load_ruleset(rules, name, default)
+    return snapshot_rule_table(rules, name, default)
+
+
+def apply_stored_rules(
+    df: DataFrame,
+    stored: StoredRuleSet,
+    category: str = "eventCategory",
+    value: str = "eventValue",
+    confidence: str = "confidence",
+    out: str = "nextEvent",
+    rule_out: str = "rule",
+) -> DataFrame:
+    """Decide each row with a table snapshot of rules; never adds rows.
+
+    Rules naming a value join on (category, value); rules for any value join
+    on category.  No broadcast is forced: adaptive execution broadcasts a side
+    only when its measured size allows, and otherwise plans a sort-merge join
+    whose skewed partitions it splits.  A validated set gives each row at most
+    one match across both joins.
+    """
+
+    def in_range(alias: str):
+        conf = F.col(f"e.{confidence}")
+        return (F.col(f"{alias}.min_confidence").isNull() | (conf >= F.col(f"{alias}.min_confidence"))) & (
+            F.col(f"{alias}.max_confidence").isNull() | (conf < F.col(f"{alias}.max_confidence"))
+        )
+
+    exact = stored.rules.filter(F.col("value").isNotNull()).alias("x")
+    anyvalue = stored.rules.filter(F.col("value").isNull()).alias("w")
+    events = df.alias("e")
+    first = events.join(
+        exact,
+        (F.col(f"e.{category}") == F.col("x.category")) & (F.col(f"e.{value}") == F.col("x.value")) & in_range("x"),
+        "left",
+    )
+    both = first.join(anyvalue, (F.col(f"e.{category}") == F.col("w.category")) & in_range("w"), "left")
+    return both.select(
+        "e.*",
+        F.coalesce(F.col("x.rule"), F.col("w.rule")).alias(rule_out),
+        F.coalesce(F.col("x.outcome"), F.col("w.outcome"), F.lit(stored.default)).alias(out),
+    )

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextaction.operators.rules import RuleSet
+from nextaction.operators.decision_table import StoredRuleSet, apply_stored_rules
+from nextaction.operators.rules import RuleSet, apply_rules
 
 
 def rule_hit_counts(scored: DataFrame, rulesets: Sequence[RuleSet]) -> DataFrame:
@@ -63,17 +64,53 @@ def rule_hit_counts(scored: DataFrame, rulesets: Sequence[RuleSet]) -> DataFrame
     )
 
 
-def what_if(scored: DataFrame, current: RuleSet, candidate: RuleSet) -> DataFrame:
+def what_if(
+    scored: DataFrame, current: RuleSet | StoredRuleSet, candidate: RuleSet | StoredRuleSet
+) -> DataFrame:
     """Rows per (current_outcome, candidate_outcome) pair, unchanged pairs included.
 
-    Both sets compile to ``CASE`` columns over the same score, so the events
-    are read once and the only shuffle is the small final aggregation.
+    Sets held on the driver compile to ``CASE`` columns over the same score, so
+    the events are read once and the only shuffle is the small final
+    aggregation; a set kept as a table snapshot is joined instead.
     """
-    pairs = scored.select(
-        current.outcome_column().alias("current_outcome"),
-        candidate.outcome_column().alias("candidate_outcome"),
-    )
-    return pairs.groupBy("current_outcome", "candidate_outcome").agg(F.count(F.lit(1)).alias("rows"))
+    decided = decide_with(scored, current, "current_outcome", "_current_rule")
+    decided = decide_with(decided, candidate, "candidate_outcome", "_candidate_rule")
+    return decided.groupBy("current_outcome", "candidate_outcome").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def decide_with(scored: DataFrame, ruleset: RuleSet | StoredRuleSet, out: str, rule_out: str) -> DataFrame:
+    """Add the outcome and matching rule of ``ruleset``, whichever form it has."""
+    if isinstance(ruleset, StoredRuleSet):
+        return apply_stored_rules(scored, ruleset, out=out, rule_out=rule_out)
+    return apply_rules(scored, ruleset, out=out, rule_out=rule_out)
+
+
+def rule_hit_counts_stored(scored: DataFrame, stored: Sequence[StoredRuleSet]) -> DataFrame:
+    """Rule hits for sets kept as table snapshots: one join pass per set."""
+    parts = []
+    for rs in stored:
+        decided = apply_stored_rules(scored, rs, out="_outcome", rule_out="rule")
+        counts = decided.groupBy("rule").agg(F.count(F.lit(1)).alias("hits"))
+        catalog = rs.rules.select("rule", "outcome").unionByName(
+            rs.rules.sparkSession.range(1).select(
+                F.lit(None).cast("string").alias("rule"), F.lit(rs.default).alias("outcome")
+            )
+        )
+        joined = catalog.join(counts, catalog.rule.eqNullSafe(counts.rule), "left")
+        parts.append(
+            joined.select(
+                F.lit(rs.name).alias("ruleset"),
+                catalog.rule,
+                catalog.outcome,
+                F.coalesce(counts.hits, F.lit(0)).cast("bigint").alias("hits"),
+            )
+        )
+    if not parts:
+        raise ValueError("no rule set to count")
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def check_rule_grid(grid: DataFrame, code_rules: RuleSet, stored_rules: RuleSet) -> DataFrame:

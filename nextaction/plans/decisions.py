@@ -18,12 +18,22 @@ from nextaction.functions.scoring import with_confidence
 from nextaction.operators import cards
 from nextaction.operators.decide import decide_events
 from nextaction.operators.deliveries import conflicting_decisions
-from nextaction.operators.decision_table import load_ruleset, load_valid_rulesets, validate_rule_table
+from nextaction.operators.decision_table import (
+    MAX_SNAPSHOT_RULES,
+    StoredRuleSet,
+    apply_stored_rules,
+    choose_ruleset,
+    load_ruleset,
+    load_valid_rulesets,
+    snapshot_rule_table,
+    valid_ruleset_names,
+    validate_rule_table,
+)
 from nextaction.functions.sql_function import register_decision_function
 from nextaction.operators.reports import confidence_histogram as histogram_of
 from nextaction.operators.reports import landing_delay_by_file as landing_delay_of
 from nextaction.operators.rulesets import rule_hit_counts as hit_counts_of
-from nextaction.operators.rulesets import what_if
+from nextaction.operators.rulesets import rule_hit_counts_stored, what_if
 from nextaction.sources import tables
 
 DECIDED_COLUMNS = (*EVENT_FIELDS, "confidence", "nextEvent")
@@ -143,11 +153,23 @@ def roundtrip_card_events(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("eventId", same.alias("same"))
 
 
-def decision_table_decisions(spark: SparkSession, folder: str, ruleset_name: str = "cards_extended") -> DataFrame:
-    """Card events decided by a stored rule set chosen by name (a broadcast join)."""
-    ruleset = load_ruleset(tables.rule_table(spark, folder), ruleset_name)
+def decision_table_decisions(
+    spark: SparkSession,
+    folder: str,
+    ruleset_name: str = "cards_extended",
+    max_snapshot_rules: int = MAX_SNAPSHOT_RULES,
+) -> DataFrame:
+    """Card events decided by a stored rule set chosen by name.
+
+    A set of bounded size is broadcast as a decision table; a larger one is
+    checkpointed and joined without a forced broadcast.
+    """
+    chosen = choose_ruleset(tables.rule_table(spark, folder), ruleset_name, max_snapshot_rules=max_snapshot_rules)
     events = tables.card_events(spark, folder).select(*EVENT_FIELDS)
-    decided = decide_events(events, ruleset, use_table=True)
+    if isinstance(chosen, StoredRuleSet):
+        decided = apply_stored_rules(with_confidence(events), chosen)
+    else:
+        decided = decide_events(events, chosen, use_table=True)
     return decided.select(*EVENT_FIELDS, "confidence", "rule", "nextEvent")
 
 
@@ -175,20 +197,36 @@ def confidence_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return histogram_of(scored)
 
 
-def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Hits of every rule of every valid stored set over the card events."""
-    snapshots = load_valid_rulesets(tables.rule_table(spark, folder))
-    events = tables.card_events(spark, folder).select("eventId", "eventCategory", "eventValue")
-    return hit_counts_of(with_confidence(events), snapshots)
+def rule_hit_counts(spark: SparkSession, folder: str, max_snapshot_rules: int = MAX_SNAPSHOT_RULES) -> DataFrame:
+    """Hits of every rule of every valid stored set over the card events.
+
+    A rule table of bounded size is validated and compiled on the driver and
+    all sets are counted in one pass; a larger one is validated with Spark and
+    each valid set is applied from a checkpointed snapshot.
+    """
+    rules = tables.rule_table(spark, folder)
+    events = with_confidence(tables.card_events(spark, folder).select("eventId", "eventCategory", "eventValue"))
+    if rules.limit(max_snapshot_rules + 1).count() <= max_snapshot_rules:
+        return hit_counts_of(events, load_valid_rulesets(rules))
+    names = sorted(r.ruleset for r in valid_ruleset_names(rules).collect())
+    return rule_hit_counts_stored(events, [snapshot_rule_table(rules, n) for n in names])
 
 
 def ruleset_what_if(
-    spark: SparkSession, folder: str, current: str = "cards_default", candidate: str = "cards_strict"
+    spark: SparkSession,
+    folder: str,
+    current: str = "cards_default",
+    candidate: str = "cards_strict",
+    max_snapshot_rules: int = MAX_SNAPSHOT_RULES,
 ) -> DataFrame:
     """How card-event decisions would move from one stored set to another."""
     rules = tables.rule_table(spark, folder)
     events = with_confidence(tables.card_events(spark, folder).select(*EVENT_FIELDS))
-    return what_if(events, load_ruleset(rules, current), load_ruleset(rules, candidate))
+    return what_if(
+        events,
+        choose_ruleset(rules, current, max_snapshot_rules=max_snapshot_rules),
+        choose_ruleset(rules, candidate, max_snapshot_rules=max_snapshot_rules),
+    )
 
 
 def validate_decision_table(spark: SparkSession, folder: str) -> DataFrame:

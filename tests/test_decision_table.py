@@ -116,3 +116,37 @@ def test_driver_and_spark_validation_agree(spark, data_root, folder_name):
     assert driver_found == spark_found
     valid = {rs.name for rs in load_valid_rulesets(rules)}
     assert valid == set(by_set) - {p[0] for p in spark_found}
+
+
+@pytest.mark.parametrize("name", ["cards_default", "cards_strict", "cards_extended"])
+def test_large_set_path_equals_snapshot_path(spark, sf_mid, name):
+    from nextaction.plans import decisions
+    from tests.helpers import spark_rows
+
+    small = spark_rows(decisions.decision_table_decisions(spark, sf_mid, name))
+    # A limit of two rules sends every set down the checkpointed-table path.
+    large = spark_rows(decisions.decision_table_decisions(spark, sf_mid, name, max_snapshot_rules=2))
+    assert large == small
+
+
+def test_large_set_path_refuses_invalid_sets(spark, sf_small):
+    from nextaction.operators.decision_table import choose_ruleset
+
+    rules = tables.rule_table(spark, sf_small)
+    with pytest.raises(RuleSetError, match="overlap"):
+        choose_ruleset(rules, "cards_draft", max_snapshot_rules=2)
+    with pytest.raises(RuleSetError):
+        choose_ruleset(rules, "missing", max_snapshot_rules=2)
+
+
+def test_large_table_paths_for_counts_and_what_if(spark, sf_mid):
+    from nextaction.plans import decisions
+    from tests.helpers import spark_rows
+
+    # A limit of two rules sends every set down the checkpointed-table path.
+    assert spark_rows(decisions.rule_hit_counts(spark, sf_mid, max_snapshot_rules=2)) == spark_rows(
+        decisions.rule_hit_counts(spark, sf_mid)
+    )
+    assert spark_rows(decisions.ruleset_what_if(spark, sf_mid, max_snapshot_rules=2)) == spark_rows(
+        decisions.ruleset_what_if(spark, sf_mid)
+    )
