@@ -190,20 +190,17 @@ def valid_ruleset_names(rules: DataFrame) -> DataFrame:
 def load_ruleset(rules: DataFrame, name: str, default: str = DEFAULT_OUTCOME) -> RuleSet:
     """Validate the named set and take a snapshot of it as a :class:`RuleSet`.
 
-    Raises :class:`RuleSetError` when the set is unknown, too large to
-    snapshot, or has any problem; no decision job runs on such a set.
+    Raises :class:`RuleSetError` when the set is unknown, larger than
+    ``MAX_SNAPSHOT_RULES`` (use :func:`choose_ruleset` for sets of any size),
+    or has any problem; no decision job runs on such a set.
     """
-    chosen = rules.filter(F.col("ruleset") == F.lit(name))
-    rows = (
-        chosen.select(*RULE_COLUMNS)
-        .orderBy("rule")
-        .limit(MAX_SNAPSHOT_RULES + 1)
-        .collect()
-    )
-    if not rows:
-        raise RuleSetError(f"no rule set named {name!r}")
-    if len(rows) > MAX_SNAPSHOT_RULES:
+    chosen = choose_ruleset(rules, name, default)
+    if isinstance(chosen, StoredRuleSet):
         raise RuleSetError(f"rule set {name!r} has more than {MAX_SNAPSHOT_RULES} rules")
+    return chosen
+
+
+def _ruleset_from_rows(rows, name: str, default: str) -> RuleSet:
     snapshot = [Rule(r.rule, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome) for r in rows]
     problems = snapshot_problems(snapshot)
     if problems:
@@ -334,15 +331,22 @@ def choose_ruleset(
 ) -> RuleSet | StoredRuleSet:
     """A validated snapshot of the named set, on the driver when it is small enough.
 
-    Sets of at most ``max_snapshot_rules`` rules become a :class:`RuleSet`
-    (compiled to ``CASE`` columns or broadcast); larger sets stay a table
-    (:class:`StoredRuleSet`) and are applied with ordinary joins.
+    One bounded read takes at most ``max_snapshot_rules + 1`` rows.  Sets that
+    fit become a :class:`RuleSet` (compiled to ``CASE`` columns or broadcast);
+    larger sets stay a table (:class:`StoredRuleSet`), checkpointed and applied
+    with ordinary joins.
     """
-    size = rules.filter(F.col("ruleset") == F.lit(name)).limit(max_snapshot_rules + 1).count()
-    if size == 0:
+    rows = (
+        rules.filter(F.col("ruleset") == F.lit(name))
+        .select(*RULE_COLUMNS)
+        .orderBy("rule")
+        .limit(max_snapshot_rules + 1)
+        .collect()
+    )
+    if not rows:
         raise RuleSetError(f"no rule set named {name!r}")
-    if size <= max_snapshot_rules:
-        return load_ruleset(rules, name, default)
+    if len(rows) <= max_snapshot_rules:
+        return _ruleset_from_rows(rows, name, default)
     return snapshot_rule_table(rules, name, default)
 
 

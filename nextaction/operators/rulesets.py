@@ -137,16 +137,22 @@ def check_rule_grid(grid: DataFrame, code_rules: RuleSet, stored_rules: RuleSet)
     return decided.select("eventCategory", "eventValue", "confidence", "matches", "nextEvent", "table_outcome")
 
 
-def score_source_what_if(scored: DataFrame, ruleset: RuleSet) -> DataFrame:
+def score_source_what_if(scored: DataFrame, ruleset: RuleSet | StoredRuleSet) -> DataFrame:
     """Rows per (outcome with the built-in score, outcome with the supplied score).
 
     ``scored`` carries ``confidence`` (built-in) and ``supplied`` (a scorer's
     score or null, in which case the built-in score stands).  Unchanged pairs
     are included, so rows sum to the input row count.
     """
-    with_supplied = F.coalesce(F.col("supplied"), F.col("confidence"))
-    pairs = scored.select(
-        ruleset.outcome_column(confidence="confidence").alias("hash_outcome"),
-        ruleset.outcome_column(confidence=with_supplied).alias("supplied_outcome"),
-    )
+    both = scored.withColumn("_supplied_or_hash", F.coalesce(F.col("supplied"), F.col("confidence")))
+    if isinstance(ruleset, StoredRuleSet):
+        first = apply_stored_rules(both, ruleset, out="hash_outcome", rule_out="_hash_rule")
+        pairs = apply_stored_rules(
+            first, ruleset, confidence="_supplied_or_hash", out="supplied_outcome", rule_out="_supplied_rule"
+        )
+    else:
+        pairs = both.select(
+            ruleset.outcome_column(confidence="confidence").alias("hash_outcome"),
+            ruleset.outcome_column(confidence="_supplied_or_hash").alias("supplied_outcome"),
+        )
     return pairs.groupBy("hash_outcome", "supplied_outcome").agg(F.count(F.lit(1)).alias("rows"))

@@ -41,7 +41,7 @@ DECIDED_COLUMNS = (*EVENT_FIELDS, "confidence", "nextEvent")
 
 def shipped_ruleset(spark: SparkSession, folder: str):
     """Snapshot of the stored shipped rule set (validated)."""
-    return load_ruleset(tables.rule_table(spark, folder), cards.SHIPPED_RULESET_NAME)
+    return choose_ruleset(tables.rule_table(spark, folder), cards.SHIPPED_RULESET_NAME)
 
 
 def decide_shared_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +175,8 @@ def decision_table_decisions(
 
 def decision_function_calls(spark: SparkSession, folder: str, name: str = "decide_event") -> DataFrame:
     """The whole decision as one named SQL function, called on every card event."""
-    ruleset = shipped_ruleset(spark, folder)
+    # The function body carries the rules inline, so the set must fit on the driver.
+    ruleset = load_ruleset(tables.rule_table(spark, folder), cards.SHIPPED_RULESET_NAME)
     register_decision_function(spark, ruleset, name)
     events = tables.card_events(spark, folder).select(*EVENT_FIELDS)
     return events.select(

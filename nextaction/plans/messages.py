@@ -23,8 +23,7 @@ from nextaction.functions.scoring import hash_confidence
 from nextaction.operators import deliveries, quality, reports, rulesets, sketches
 from nextaction.operators.cards import SHIPPED_RULESET_NAME
 from nextaction.operators.decide import decide_messages, parsed_messages
-from nextaction.operators.decision_table import load_ruleset
-from nextaction.operators.rules import apply_rules
+from nextaction.operators.decision_table import choose_ruleset
 from nextaction.operators.upsert import merge_responses, read_responses
 from nextaction.session import new_work_dir
 from nextaction.sources import tables
@@ -36,7 +35,7 @@ def _messages(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataF
 
 
 def _shipped(spark: SparkSession, folder: str):
-    return load_ruleset(tables.rule_table(spark, folder), SHIPPED_RULESET_NAME)
+    return choose_ruleset(tables.rule_table(spark, folder), SHIPPED_RULESET_NAME)
 
 
 def decided_messages(
@@ -196,7 +195,7 @@ def decide_with_supplied_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("_supplied"), hash_confidence("eventId")).alias("confidence"),
         F.when(F.col("_supplied").isNotNull(), F.lit("supplied")).otherwise(F.lit("hash")).alias("score_source"),
     )
-    decided = apply_rules(scored, ruleset)
+    decided = rulesets.decide_with(scored, ruleset, "nextEvent", "_rule")
     return decided.select(*RECORD_COLUMNS, "eventId", "confidence", "score_source", "nextEvent")
 
 

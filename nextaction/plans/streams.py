@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextaction.functions.messages import MESSAGE_SCHEMA
 from nextaction.operators.cards import SHIPPED_RULESET_NAME
-from nextaction.operators.decision_table import load_ruleset
+from nextaction.operators.decision_table import choose_ruleset
 from nextaction.session import new_work_dir
 from nextaction.sources import tables
 from nextaction.sources.streams import read_stream, run_to_end, write_stream
@@ -25,7 +25,7 @@ def table_stream_options(name: str) -> dict:
 
 
 def _shipped(spark: SparkSession, folder: str):
-    return load_ruleset(tables.rule_table(spark, folder), SHIPPED_RULESET_NAME)
+    return choose_ruleset(tables.rule_table(spark, folder), SHIPPED_RULESET_NAME)
 
 
 def stream_source_records(spark: SparkSession, folder: str) -> DataFrame:

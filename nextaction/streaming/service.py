@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nextaction.functions.messages import MESSAGE_SCHEMA, RECORD_COLUMNS, response_json
 from nextaction.functions.scoring import DEFAULT_SEED
 from nextaction.operators.decide import decide_events, decide_messages, parsed_messages
+from nextaction.operators.decision_table import StoredRuleSet
 from nextaction.operators.rules import RuleSet
 from nextaction.sources.streams import read_stream, trigger_options, write_stream
 from nextaction.sources.tables import CARD_EVENT_SCHEMA
@@ -35,7 +36,7 @@ def _require(**named: object) -> None:
         raise ValueError(f"the decision service needs {', '.join(missing)}")
 
 
-def responses(records: DataFrame, ruleset: RuleSet, seed: int = DEFAULT_SEED) -> DataFrame:
+def responses(records: DataFrame, ruleset: RuleSet | StoredRuleSet, seed: int = DEFAULT_SEED) -> DataFrame:
     """One response message (``value`` string) per record; keys and times dropped."""
     return decide_messages(records, ruleset, keep=(), seed=seed).select("value")
 
@@ -45,7 +46,7 @@ def start_decision_service(
     source: str,
     sink: str,
     checkpoint: str,
-    ruleset: RuleSet,
+    ruleset: RuleSet | StoredRuleSet,
     source_format: str = "parquet",
     sink_format: str = "parquet",
     source_options: Mapping[str, str] | None = None,
@@ -68,7 +69,10 @@ def start_decision_service(
 
 
 def decided_records(
-    records: DataFrame, ruleset: RuleSet, keep: Sequence[str] = RECORD_COLUMNS, use_table: bool = True
+    records: DataFrame,
+    ruleset: RuleSet | StoredRuleSet,
+    keep: Sequence[str] = RECORD_COLUMNS,
+    use_table: bool = True,
 ) -> DataFrame:
     """Records decided with their record columns kept (``keep``), e.g. for audit sinks."""
     parsed = parsed_messages(records, keep, ("eventId", "eventCategory", "eventValue"))
@@ -80,7 +84,7 @@ def start_ruleset_service(
     source: str,
     sink: str,
     checkpoint: str,
-    ruleset: RuleSet,
+    ruleset: RuleSet | StoredRuleSet,
     source_options: Mapping[str, str] | None = None,
     trigger: str = "continuous",
 ) -> StreamingQuery:
@@ -102,7 +106,7 @@ def start_landed_files_service(
     source: str,
     sink: str,
     checkpoint: str,
-    ruleset: RuleSet,
+    ruleset: RuleSet | StoredRuleSet,
     source_options: Mapping[str, str] | None = None,
     trigger: str = "continuous",
     seed: int = DEFAULT_SEED,
@@ -145,7 +149,7 @@ def start_hourly_monitor(
     source: str,
     sink: str,
     checkpoint: str,
-    ruleset: RuleSet,
+    ruleset: RuleSet | StoredRuleSet,
     source_options: Mapping[str, str] | None = None,
     trigger: str = "continuous",
     watermark_delay: str | None = None,

@@ -164,3 +164,17 @@ def test_hourly_monitor_with_watermark_emits_final_hours_once(spark, sf_small, s
     latest = max(r.timestamp for r in hours.select("timestamp").collect())
     final = {k: v for k, v in want.items() if k[0] + datetime.timedelta(hours=1) <= latest - datetime.timedelta(hours=1)}
     assert got == final
+
+
+def test_service_with_a_rule_set_kept_as_a_table(spark, sf_small, scratch):
+    from nextaction.operators.decision_table import choose_ruleset
+
+    # A limit of two rules keeps the shipped set as a checkpointed table.
+    stored = choose_ruleset(tables.rule_table(spark, sf_small), "cards_default", max_snapshot_rules=2)
+    q = service.start_decision_service(
+        spark, sf_small, f"{scratch}/sink", f"{scratch}/ck", stored,
+        source_options={"pathGlobFilter": "event_messages.parquet"}, trigger="available_now",
+    )
+    run_to_end(q)
+    streamed = _values(spark.read.parquet(f"{scratch}/sink"))
+    assert streamed == _values(decide_messages(tables.messages(spark, sf_small), SHIPPED_RULES))
