@@ -2,8 +2,8 @@
 
 Every report is an aggregation with map-side partial aggregation, so a hot
 key (one account sends about a tenth of all messages) collapses to one partial
-row per task before the shuffle.  Shares divide by totals taken from the
-already-aggregated groups, which are bounded by the number of outcomes.
+row per task before the shuffle.  Shares divide by a scalar total, or by a
+per-source total windowed over the already-aggregated (source, outcome) rows.
 Top-k reports keep a limit because the limit is the feature; Spark plans them
 as a per-task top-k before the exchange (``TakeOrderedAndProject`` or a
 partial ``WindowGroupLimit``), so no task ever sees a whole group.
@@ -11,7 +11,7 @@ partial ``WindowGroupLimit``), so no task ever sees a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,11 +20,15 @@ from nextaction.functions.scoring import SCORE_BUCKETS
 
 
 
-def outcome_counts(decided: DataFrame) -> DataFrame:
-    """Rows per next action and each action's share of all rows."""
+def outcome_counts(decided: DataFrame, total: Column | None = None) -> DataFrame:
+    """Rows per next action and each action's share of all rows.
+
+    ``total`` is the input row count as a column, best a scalar count of the
+    unparsed input (which reads no column); by default ``decided`` is counted.
+    """
     counts = decided.groupBy("nextEvent").agg(F.count(F.lit(1)).alias("rows"))
-    # The aggregated frame has one row per outcome, so this window is tiny.
-    total = F.sum("rows").over(Window.partitionBy())
+    if total is None:
+        total = decided.select(F.count(F.lit(1))).scalar()
     return counts.select("nextEvent", "rows", (F.col("rows") / total).alias("share"))
 
 

@@ -89,7 +89,8 @@ def decided_events_audit(spark: SparkSession, folder: str, output: str | None =
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Responses per next action over all messages, with shares."""
-    return reports.outcome_counts(decided_messages(spark, folder, keep=()))
+    total = tables.messages(spark, folder).select(F.count(F.lit(1))).scalar()
+    return reports.outcome_counts(decided_messages(spark, folder, keep=()), total)
 
 
 def outcome_share_by_source(spark: SparkSession, folder: str) -> DataFrame:

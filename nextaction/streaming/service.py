@@ -23,6 +23,7 @@ from nextaction.functions.scoring import DEFAULT_SEED
 from nextaction.operators.decide import decide_events, decide_messages, parsed_messages
 from nextaction.operators.decision_table import StoredRuleSet
 from nextaction.operators.rules import RuleSet
+from nextaction.operators.upsert import merge_responses
 from nextaction.sources.streams import read_stream, trigger_options, write_stream
 from nextaction.sources.tables import CARD_EVENT_SCHEMA
 
@@ -191,3 +192,38 @@ def read_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
         F.max_by("rows", "batch_id").alias("rows")
     )
     return latest.select(*HOURLY_COLUMNS)
+
+
+def _merge_batch(table: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Insert-only by event id: a replayed micro-batch merges to nothing new.
+        merge_responses(batch, table)
+
+    return merge
+
+
+def start_responses_upsert(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    ruleset: RuleSet | StoredRuleSet,
+    source_options: Mapping[str, str] | None = None,
+    trigger: str = "continuous",
+) -> StreamingQuery:
+    """Keep one response per event id in ``table`` as messages stream in.
+
+    Each micro-batch is decided and merged insert-only: an id already in the
+    table is never rewritten, so producer retries, replayed records and a
+    micro-batch replayed after a failure add nothing.  With messages arriving
+    in broker-time order, each id keeps its earliest response.
+    """
+    _require(source=source, sink=table, checkpoint=checkpoint)
+    records = read_stream(spark, source, "parquet", MESSAGE_SCHEMA, source_options)
+    parsed = parsed_messages(records, (*RECORD_COLUMNS, "timestamp"), ("eventId", "eventCategory", "eventValue"))
+    decided = decide_events(parsed, ruleset).withColumn("value", response_json("eventId", "nextEvent"))
+    writer = decided.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_merge_batch(table))
+    kwargs = trigger_options(trigger)
+    if kwargs:
+        writer = writer.trigger(**kwargs)
+    return writer.start()

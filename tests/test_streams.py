@@ -178,3 +178,20 @@ def test_service_with_a_rule_set_kept_as_a_table(spark, sf_small, scratch):
     run_to_end(q)
     streamed = _values(spark.read.parquet(f"{scratch}/sink"))
     assert streamed == _values(decide_messages(tables.messages(spark, sf_small), SHIPPED_RULES))
+
+
+def test_streaming_upsert_equals_one_merge(spark, sf_small, scratch):
+    from nextaction.operators.upsert import merge_responses, read_responses
+
+    inbox, table, ck = f"{scratch}/inbox", f"{scratch}/table", f"{scratch}/ck"
+    cutoff = F.col("timestamp") < F.lit("2026-03-16T00:00:00Z").cast("timestamp")
+    _inbox(spark, sf_small, inbox, cutoff)
+    run_to_end(service.start_responses_upsert(spark, inbox, table, ck, SHIPPED_RULES, trigger="available_now"))
+    _inbox(spark, sf_small, inbox, ~cutoff)
+    for _ in range(2):  # the second run finds nothing new
+        run_to_end(service.start_responses_upsert(spark, inbox, table, ck, SHIPPED_RULES, trigger="available_now"))
+    once = f"{scratch}/once"
+    merge_responses(decide_messages(tables.messages(spark, sf_small), SHIPPED_RULES, keep=("topic", "partition", "offset", "timestamp")), once)
+    got = sorted(tuple(r) for r in read_responses(spark, table).collect())
+    want = sorted(tuple(r) for r in read_responses(spark, once).collect())
+    assert got == want and len(got) > 0
