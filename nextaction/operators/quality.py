@@ -26,11 +26,14 @@ def no_event_reason(raw: Column, text: Column, event: Column) -> Column:
     has_field = F.lit(False)
     for f in EVENT_FIELDS:
         has_field = has_field | event.getField(f).isNotNull()
+    # A payload with any event field is a JSON object, so the keys check (a
+    # second parse) only runs for the few rows that carry no event field.
     return (
         F.when(raw.isNull(), F.lit("null_payload"))
         .when(F.length(raw) == 0, F.lit("empty_payload"))
+        .when(has_field, F.lit(None).cast("string"))
         .when(F.json_object_keys(text).isNull(), F.lit("not_json_object"))
-        .when(~has_field, F.lit("no_event_fields"))
+        .otherwise(F.lit("no_event_fields"))
     )
 
 
