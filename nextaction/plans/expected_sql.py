@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, stating what some jobs return.
+"""Expected-result SQL for DuckDB, stating what some jobs return.
 
 Each ``.sql`` file beside this module runs over the tables registered as views
 under their own names (``card_events``, ``rule_sets``, ``events``, ...).  They

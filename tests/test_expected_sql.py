@@ -1,4 +1,4 @@
-"""Jobs compared with their DuckDB reference SQL, on clean and on odd data."""
+"""Jobs compared with their DuckDB SQL of expected results, on clean and on odd data."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from nextaction.operators.decision_table import RuleSetError
 from nextaction.plans import decisions
-from nextaction.plans.reference_sql import card_decisions_with_outcome, load_sql
+from nextaction.plans.expected_sql import card_decisions_with_outcome, load_sql
 from tests.helpers import duck, spark_rows
 
 CASES = [
@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder_name, job, sql):
+def test_job_matches_expected_sql(spark, data_root, folder_name, job, sql):
     folder = f"{data_root}/{folder_name}"
     if job is decisions.decision_table_decisions and folder_name == "odd":
         pytest.skip("the odd copy's cards_extended is invalid; refusal is tested separately")
