@@ -2,35 +2,25 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
+from nextaction.__main__ import jobs, main
 from nextaction.operators.decision_table import RuleSetError
-from nextaction.plans import decisions, messages, streams
-
-
-def _jobs():
-    found = []
-    for module in (decisions, messages, streams):
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ != module.__name__ or name.startswith("_"):
-                continue
-            sig = inspect.signature(fn)
-            if list(sig.parameters)[:2] == ["spark", "folder"] and sig.return_annotation == "DataFrame":
-                found.append((f"{module.__name__.rsplit('.', 1)[1]}.{name}", fn))
-    return found
 
-
-JOBS = _jobs()
+JOBS = sorted(jobs().items())
 
 
 @pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
 def test_job_runs_on_odd_data(spark, odd, name, job):
-    if name == "decisions.decision_table_decisions":
+    if name == "decision_table_decisions":
         # The odd copy's cards_extended lost a category; the job must refuse it.
         with pytest.raises(RuleSetError):
             job(spark, odd)
         return
     rows = job(spark, odd).collect()
     assert isinstance(rows, list)
+
+
+def test_command_line_writes_a_job_result(spark, sf_small, scratch):
+    assert main(["outcome_counts", sf_small, "--output", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
