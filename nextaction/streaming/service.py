@@ -2,12 +2,16 @@
 
 ``start_decision_service`` is the whole service: read messages as a stream,
 score and decide each, append one JSON response per message to the sink.
-Rules are a snapshot taken when the service starts; to change them, stop the
-service and start it again on the same checkpoint - decisions made before the
-stop keep the old rules, later ones use the new.
-
-Rows are independent, so each micro-batch is one narrow stage with no shuffle
-and no state; only source offsets and sink commits are checkpointed.
+Rules are a snapshot taken when the service starts (a :class:`RuleSet` on the
+driver, or a checkpointed :class:`StoredRuleSet` for very large sets); to
+change them, stop the service and start it again on the same checkpoint -
+decisions made before the stop keep the old rules, later ones use the new.
+
+In the decision service rows are independent, so each micro-batch is one
+narrow stage with no shuffle and no state; only source offsets and sink
+commits are checkpointed.  The hourly monitor keeps one counter per (hour,
+outcome) in the state store, and the responses upsert merges each
+micro-batch insert-only, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
