@@ -68,3 +68,78 @@ def test_spark_validator_equals_brute_force(spark, rules):
     )
     got = {(r.rule, r.problem, r.other_rule) for r in validate_rule_table(df).collect()}
     assert got == brute_force(rules)
+
+
+def python_decide(rules, category, value, confidence, default="DEFAULT_NEXT_ACTION"):
+    for r in rules:
+        if category is None or r.category != category:
+            continue
+        if r.value is not None and value != r.value:
+            continue
+        if confidence is None:
+            if r.min_confidence is not None or r.max_confidence is not None:
+                continue
+        else:
+            if r.min_confidence is not None and confidence < r.min_confidence:
+                continue
+            if r.max_confidence is not None and confidence >= r.max_confidence:
+                continue
+        return r.outcome
+    return default
+
+
+@st.composite
+def valid_rule_sets(draw):
+    """Rule sets without problems, built the way real ones are: score bands per kind."""
+    rules = []
+
+    def bands(category, value):
+        cuts = sorted(draw(st.sets(st.integers(min_value=1, max_value=100), max_size=3)))
+        edges = [None, *cuts, None]
+        for lo, hi in zip(edges, edges[1:]):
+            rules.append(Rule(f"R{len(rules)}", category, value, lo, hi, f"out-{len(rules)}"))
+
+    for category in ("A", "B", "C"):
+        mode = draw(st.sampled_from(["none", "any value", "by value"]))
+        if mode == "any value":
+            bands(category, None)
+        elif mode == "by value":
+            for value in sorted(draw(st.sets(st.sampled_from(["X", "Y", "Z"]), min_size=1))):
+                bands(category, value)
+    return draw(st.permutations(rules))
+
+
+EVENTS = st.lists(
+    st.tuples(
+        st.sampled_from(["A", "B", "C", "a", " B", None]),
+        st.sampled_from(["X", "Y", "Z", "x", None]),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=100)),
+    ),
+    min_size=1,
+    max_size=60,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(valid_rule_sets(), EVENTS)
+def test_all_decision_paths_agree_with_python(spark, rules, events):
+    from nextaction.operators.decision_table import StoredRuleSet, apply_decision_table, apply_stored_rules
+    from nextaction.operators.rules import RuleSet, apply_rules
+
+    assert not snapshot_problems(rules)
+    ruleset = RuleSet.of("random", rules)
+    df = spark.createDataFrame(
+        [(i, c, v, s) for i, (c, v, s) in enumerate(events)],
+        "id int, eventCategory string, eventValue string, confidence int",
+    )
+    table = spark.createDataFrame(
+        [(r.name, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome) for r in rules],
+        "rule string, category string, value string, min_confidence int, max_confidence int, outcome string",
+    )
+    want = {i: python_decide(rules, c, v, s) for i, (c, v, s) in enumerate(events)}
+    cased = {r.id: r.nextEvent for r in apply_rules(df, ruleset).collect()}
+    joined = apply_decision_table(df, ruleset).collect()
+    stored = apply_stored_rules(df, StoredRuleSet("random", table)).collect()
+    assert cased == want
+    assert len(joined) == len(events) and {r.id: r.nextEvent for r in joined} == want
+    assert len(stored) == len(events) and {r.id: r.nextEvent for r in stored} == want
