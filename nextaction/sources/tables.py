@@ -95,15 +95,16 @@ def shared_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Spread a batch input over the cluster when its scan has too few splits.
+    """Spread a batch input over the cluster when its scan would leave cores idle.
 
     Parsing every payload is the costly step of message jobs.  A source that
-    yields fewer splits than ``per_core`` times the default parallelism (a
-    single large row group, a compressed file) would parse on a few cores
-    only, so it is round-robin repartitioned first.  Well-split inputs - any
-    large table - are returned unchanged, with no extra shuffle.
+    yields fewer splits than the default parallelism (a single large row
+    group, a compressed file) would parse on a few cores only, so it is
+    round-robin repartitioned to ``per_core`` tasks per core first.  Inputs
+    with at least one split per core - any large table - are returned
+    unchanged: re-shuffling raw payloads costs more than it gains there.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism * per_core
-    if df.rdd.getNumPartitions() >= target:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(target)
+    return df.repartition(cores * per_core)
