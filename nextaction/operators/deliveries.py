@@ -10,22 +10,44 @@ a hot key never gathers its rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 
-def duplicate_event_ids(decided: DataFrame) -> DataFrame:
+def duplicate_event_ids(decided: DataFrame, outcomes: Sequence[str] | None = None) -> DataFrame:
     """Event ids seen in two or more rows: rows, distinct records, topics, outcomes.
 
-    Only the record count needs a true distinct aggregate.  Topics and
-    outcomes come from small fixed domains (a few topics, one outcome per
-    rule), so their sets stay tiny per id; keeping a single distinct aggregate
-    avoids the row-multiplying ``Expand`` Spark uses for several of them.
+    With the rule set's possible ``outcomes`` known (at most 63), the counts
+    are built in three hash aggregations with primitive buffers: per record
+    (id, topic, partition, offset), then per (id, topic), then per id, each
+    level partially aggregated before its shuffle, with the outcomes seen
+    carried as a bit set (``bit_or``, counted with ``bit_count``).  A hot id
+    therefore collapses map-side at every level.  Otherwise one distinct
+    aggregate (records) is combined with small per-id sets of topics and
+    outcomes.
     """
+    rows = decided.filter(F.col("eventId").isNotNull())
+    if outcomes is not None and 0 < len(outcomes) <= 63:
+        index = F.create_map(*[c for i, o in enumerate(outcomes) for c in (F.lit(o), F.lit(i))])
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.element_at(index, F.col("nextEvent")))
+        per_record = rows.groupBy("eventId", "topic", "partition", "offset").agg(
+            F.count(F.lit(1)).alias("n"), F.bit_or(bit).alias("seen")
+        )
+        per_topic = per_record.groupBy("eventId", "topic").agg(
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("records"), F.bit_or("seen").alias("seen")
+        )
+        per_id = per_topic.groupBy("eventId").agg(
+            F.sum("n").alias("rows"),
+            F.sum("records").alias("records"),
+            F.count(F.lit(1)).alias("topics"),
+            F.bit_count(F.bit_or("seen")).cast("bigint").alias("outcomes"),
+        )
+        return per_id.filter(F.col("rows") >= 2)
     return (
-        decided.filter(F.col("eventId").isNotNull())
-        .groupBy("eventId")
+        rows.groupBy("eventId")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("topic", "partition", "offset").alias("records"),

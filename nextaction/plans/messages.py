@@ -24,6 +24,7 @@ from nextaction.operators import deliveries, quality, reports, rulesets, sketche
 from nextaction.operators.cards import SHIPPED_RULESET_NAME
 from nextaction.operators.decide import decide_messages, parsed_messages
 from nextaction.operators.decision_table import choose_ruleset
+from nextaction.operators.rules import RuleSet
 from nextaction.operators.upsert import merge_responses, read_responses
 from nextaction.session import new_work_dir
 from nextaction.sources import tables
@@ -123,7 +124,9 @@ def unknown_event_kinds(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids delivered more than once, and whether their decisions agree."""
-    return deliveries.duplicate_event_ids(decided_messages(spark, folder))
+    ruleset = _shipped(spark, folder)
+    outcomes = ruleset.outcomes() if isinstance(ruleset, RuleSet) else None
+    return deliveries.duplicate_event_ids(decided_messages(spark, folder), outcomes)
 
 
 def upsert_responses_by_event(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

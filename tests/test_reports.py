@@ -132,6 +132,8 @@ def test_duplicate_event_ids(decided, rows):
     }
     got = {r.eventId: (r.rows, r.records, r.topics, r.outcomes) for r in deliveries.duplicate_event_ids(decided).collect()}
     assert got == want
+    leveled = deliveries.duplicate_event_ids(decided, OUTCOMES).collect()
+    assert {r.eventId: (r.rows, r.records, r.topics, r.outcomes) for r in leveled} == want
 
 
 def test_conflicting_decisions(decided, rows):
