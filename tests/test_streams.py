@@ -195,3 +195,19 @@ def test_streaming_upsert_equals_one_merge(spark, sf_small, scratch):
     got = sorted(tuple(r) for r in read_responses(spark, table).collect())
     want = sorted(tuple(r) for r in read_responses(spark, once).collect())
     assert got == want and len(got) > 0
+
+
+def test_hourly_monitor_keeps_counts_across_a_restart(spark, sf_small, scratch):
+    inbox, sink, ck = f"{scratch}/inbox", f"{scratch}/sink", f"{scratch}/ck"
+    # Rows split at mid-day so that some hours receive rows in both runs.
+    cutoff = F.col("timestamp") < F.lit("2026-03-16T12:30:00Z").cast("timestamp")
+    _inbox(spark, sf_small, inbox, cutoff)
+    run_to_end(service.start_hourly_monitor(spark, inbox, sink, ck, SHIPPED_RULES, trigger="available_now"))
+    _inbox(spark, sf_small, inbox, ~cutoff)
+    run_to_end(service.start_hourly_monitor(spark, inbox, sink, ck, SHIPPED_RULES, trigger="available_now"))
+    got = {(r.window_start, r.nextEvent): r.rows for r in service.read_hourly_counts(spark, sink).collect()}
+    decided = decide_messages(tables.messages(spark, sf_small), SHIPPED_RULES, keep=("timestamp",))
+    want = collections.Counter(
+        (r.h, r.nextEvent) for r in decided.select(F.date_trunc("hour", "timestamp").alias("h"), "nextEvent").collect()
+    )
+    assert got == dict(want)
