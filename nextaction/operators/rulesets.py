@@ -156,3 +156,18 @@ def score_source_what_if(scored: DataFrame, ruleset: RuleSet | StoredRuleSet) ->
             ruleset.outcome_column(confidence="_supplied_or_hash").alias("supplied_outcome"),
         )
     return pairs.groupBy("hash_outcome", "supplied_outcome").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def changed_decisions(
+    scored: DataFrame, current: RuleSet | StoredRuleSet, candidate: RuleSet | StoredRuleSet
+) -> DataFrame:
+    """Every row whose next action differs between two rule sets, with both outcomes.
+
+    The row-level companion of :func:`what_if`: the same single pass, then
+    only the rows that would move.
+    """
+    decided = decide_with(scored, current, "current_outcome", "_current_rule")
+    decided = decide_with(decided, candidate, "candidate_outcome", "_candidate_rule")
+    return decided.filter(F.col("current_outcome") != F.col("candidate_outcome")).drop(
+        "_current_rule", "_candidate_rule"
+    )

@@ -33,7 +33,7 @@ from nextaction.operators.decision_table import (
 from nextaction.operators.reports import confidence_histogram as histogram_of
 from nextaction.operators.reports import landing_delay_by_file as landing_delay_of
 from nextaction.operators.rulesets import rule_hit_counts as hit_counts_of
-from nextaction.operators.rulesets import rule_hit_counts_stored, what_if
+from nextaction.operators.rulesets import changed_decisions, rule_hit_counts_stored, what_if
 from nextaction.sources import tables
 
 DECIDED_COLUMNS = (*EVENT_FIELDS, "confidence", "nextEvent")
@@ -244,3 +244,26 @@ def landing_delay_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed card-event file: rows, landing time, rows over a day late, largest delay."""
     events = tables.card_events(spark, folder).select("eventDate", "landed_file", "landed_at")
     return landing_delay_of(events, 86400)
+
+
+def ruleset_change_audit(
+    spark: SparkSession,
+    folder: str,
+    current: str = "cards_default",
+    candidate: str = "cards_strict",
+    max_snapshot_rules: int = MAX_SNAPSHOT_RULES,
+) -> DataFrame:
+    """Every card event whose decision a candidate rule set would change, with both outcomes."""
+    rules = tables.rule_table(spark, folder)
+    events = with_confidence(
+        tables.card_events(spark, folder).select("eventId", "customerAccountNumber", "eventCategory", "eventValue")
+    )
+    moved = changed_decisions(
+        events,
+        choose_ruleset(rules, current, max_snapshot_rules=max_snapshot_rules),
+        choose_ruleset(rules, candidate, max_snapshot_rules=max_snapshot_rules),
+    )
+    return moved.select(
+        "eventId", "customerAccountNumber", "eventCategory", "eventValue", "confidence",
+        "current_outcome", "candidate_outcome",
+    )

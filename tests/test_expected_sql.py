@@ -29,6 +29,7 @@ CASES = [
     (decisions.confidence_histogram, lambda: load_sql("confidence_histogram")),
     (decisions.rule_hit_counts, lambda: load_sql("rule_hit_counts")),
     (decisions.ruleset_what_if, lambda: load_sql("ruleset_what_if")),
+    (decisions.ruleset_change_audit, lambda: load_sql("ruleset_change_audit")),
     (decisions.validate_decision_table, lambda: load_sql("rule_set_problems")),
     (decisions.replay_consistency, lambda: load_sql("replay_conflicts")),
 ]

@@ -102,3 +102,15 @@ def test_accepted_event_dates_round_trip(spark, data_root, folder_name):
     shown = F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     assert typed.count() > 0
     assert typed.filter(six_digits("eventDate") != shown).count() == 0
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_change_audit_rows_add_up_to_the_what_if_moves(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    moves = sum(
+        r.rows for r in decisions.ruleset_what_if(spark, folder).collect() if r.current_outcome != r.candidate_outcome
+    )
+    audit = decisions.ruleset_change_audit(spark, folder)
+    assert audit.count() == moves
+    large = decisions.ruleset_change_audit(spark, folder, max_snapshot_rules=2)
+    assert _rows(large) == _rows(audit)
