@@ -31,6 +31,7 @@ from nextaction.operators.decision_table import (
     validate_rule_table,
 )
 from nextaction.operators.reports import confidence_histogram as histogram_of
+from nextaction.operators.rules import RuleSet
 from nextaction.operators.reports import landing_delay_by_file as landing_delay_of
 from nextaction.operators.rulesets import rule_hit_counts as hit_counts_of
 from nextaction.operators.rulesets import changed_decisions, rule_hit_counts_stored, what_if
@@ -39,7 +40,7 @@ from nextaction.sources import tables
 DECIDED_COLUMNS = (*EVENT_FIELDS, "confidence", "nextEvent")
 
 
-def shipped_ruleset(spark: SparkSession, folder: str):
+def shipped_ruleset(spark: SparkSession, folder: str) -> RuleSet | StoredRuleSet:
     """Snapshot of the stored shipped rule set (validated)."""
     return choose_ruleset(tables.rule_table(spark, folder), cards.SHIPPED_RULESET_NAME)
 

@@ -23,7 +23,7 @@ from nextaction.functions.scoring import hash_confidence
 from nextaction.operators import deliveries, quality, reports, rulesets, sketches
 from nextaction.operators.cards import SHIPPED_RULESET_NAME
 from nextaction.operators.decide import decide_messages, parsed_messages
-from nextaction.operators.decision_table import choose_ruleset
+from nextaction.operators.decision_table import StoredRuleSet, choose_ruleset
 from nextaction.operators.rules import RuleSet
 from nextaction.operators.upsert import merge_responses, read_responses
 from nextaction.session import new_work_dir
@@ -35,7 +35,7 @@ def _messages(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataF
     return tables.spread(tables.messages(spark, folder).select(*columns))
 
 
-def _shipped(spark: SparkSession, folder: str):
+def _shipped(spark: SparkSession, folder: str) -> RuleSet | StoredRuleSet:
     return choose_ruleset(tables.rule_table(spark, folder), SHIPPED_RULESET_NAME)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextaction.functions.messages import MESSAGE_SCHEMA
 from nextaction.operators.cards import SHIPPED_RULESET_NAME
-from nextaction.operators.decision_table import choose_ruleset
+from nextaction.operators.decision_table import StoredRuleSet, choose_ruleset
+from nextaction.operators.rules import RuleSet
 from nextaction.session import new_work_dir
 from nextaction.sources import tables
 from nextaction.sources.streams import read_stream, run_to_end, write_stream
@@ -24,7 +25,7 @@ def table_stream_options(name: str) -> dict:
     return {"pathGlobFilter": f"{name}.parquet"}
 
 
-def _shipped(spark: SparkSession, folder: str):
+def _shipped(spark: SparkSession, folder: str) -> RuleSet | StoredRuleSet:
     return choose_ruleset(tables.rule_table(spark, folder), SHIPPED_RULESET_NAME)
 
 
