@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 #: Settings every job in this library is written for.  Callers that build their
@@ -27,16 +28,21 @@ def shared_root(spark: SparkSession) -> str:
     its executor, so an unset setting is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except PySparkNotImplementedError:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder") from None
+    root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
+        master = context.master
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster"
             )
         root = tempfile.mkdtemp(prefix="nextaction-")
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

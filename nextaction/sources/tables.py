@@ -7,6 +7,7 @@ down, so jobs only name the columns they need.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -104,7 +105,11 @@ def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
     with at least one split per core - any large table - are returned
     unchanged: re-shuffling raw payloads costs more than it gains there.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        return df  # Spark Connect: split counts are not visible to the client.
+    if splits >= cores:
         return df
     return df.repartition(cores * per_core)
