@@ -36,9 +36,9 @@ def with_rank(df: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
     row's rank is its place in its slice plus the sizes of the group's earlier
     slices.  ``order`` should therefore end in a column with many values.
     """
-    slices = staged(
-        df.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()), "rank-slices"
-    )
+    # Finding the ranges reads the rows once more, so read them from a table, not from their source.
+    ranges = staged(df, "rank-rows").repartitionByRange(*groups, *order)
+    slices = staged(ranges.withColumn("_slice", F.spark_partition_id()), "rank-slices")
     group = Window.partitionBy(*groups)
     sizes = slices.groupBy("_slice", *groups).agg(F.count("*").alias("_rows"))
     offsets = sizes.select(
@@ -56,3 +56,35 @@ def with_rank(df: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
         .withColumn("rank", F.col("_before") + place)
         .drop("_slice", "_of_slice", "_before", *[f"_of_{g}" for g in groups])
     )
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Mark a table of a few plain columns for broadcasting if it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """The connected components of ``links``: one row per ``member`` with the smallest one it reaches.
+
+    Every round each vertex points to the smallest vertex known near it, and its
+    neighbours are pointed there too, so paths shrink by half or better.  Members
+    without links are not listed.
+    """
+    pairs = links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).where("a != b")
+    edges, seen = staged(pairs.distinct(), "component-links"), None
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        # Larger neighbours, and the vertex itself, hang on to the smallest one around.
+        hung = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = hung.union(nearest.where("least < a")).distinct()
+        # Then all smaller neighbours of a vertex, and the vertex, hang on to the smallest of them.
+        smallest = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = large.join(smallest, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        edges = staged(small.union(smallest).distinct(), "component-links")
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == seen:
+            break
+        seen = now
+    roots = edges.select(F.col("b").alias("a"), "b").distinct()
+    return edges.union(roots).select(F.col("a").alias("member"), F.col("b").alias("component"))

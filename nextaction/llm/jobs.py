@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextaction.llm import exact_copies, mixing, packing, quality, sharding, web_archive
+from nextaction.llm import exact_copies, mixing, packing, quality, sharding, similar_texts, similar_vectors, web_archive
 from nextaction.sources.tables import table_path
 
 SHARDS = 40
@@ -81,3 +81,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_texts(documents: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(documents)
     return packing.packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 80% of their five-word shingles."""
+    groups = similar_texts.similar_groups(table(spark, folder, "documents"))
+    return groups.withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of cosine 0.9 or more; the smallest vec_id of each group is kept."""
+    return similar_vectors.similar_vectors(table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")

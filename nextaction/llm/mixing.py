@@ -125,7 +125,7 @@ def with_copies(
         F.xxhash64(F.lit(seed), df[key]).alias("draw"),
         tie_breaker(df).alias("tie"),
     )
-    ranked = staged(with_rank(staged(sized, "mixing-rows"), ["source", "size"], ["draw", "tie"]), "mixing-ranks")
+    ranked = staged(with_rank(sized, ["source", "size"], ["draw", "tie"]), "mixing-ranks")
     sizes = ranked.groupBy("source", "size").agg(F.count("*").alias("documents"))
     targets = source_targets(sizes, weights, total, most)
     known = sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
