@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextaction.llm import exact_copies, mixing, packing, quality, sharding, similar_texts, similar_vectors, web_archive
+from nextaction.llm import exact_copies, mixing, packing, personal_data, quality, sharding, similar_texts, similar_vectors, web_archive
 from nextaction.sources.tables import table_path
 
 SHARDS = 40
@@ -92,3 +92,21 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings of cosine 0.9 or more; the smallest vec_id of each group is kept."""
     return similar_vectors.similar_vectors(table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Find e-mail and IP addresses, payment cards and phone numbers in every document."""
+
+    def listed(spans: str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"].cast("string"), m["end"].cast("string"))))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("exact_spans", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = personal_data.with_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        *[number(kind) for kind in personal_data.PATTERNS],
+        F.sha2(listed("exact_spans").cast("binary"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
