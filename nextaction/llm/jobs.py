@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextaction.llm import exact_copies, mixing, packing, personal_data, quality, sharding, similar_texts, similar_vectors, web_archive
+from nextaction.llm import exact_copies, mixing, packing, personal_data, quality, repeated_passages, sharding, similar_texts, similar_vectors, web_archive
 from nextaction.sources.tables import table_path
 
 SHARDS = 40
@@ -110,3 +110,9 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed("exact_spans").cast("binary"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every byte of a document that lies in a 100-byte string seen earlier in the corpus."""
+    left = repeated_passages.without_repeats(table(spark, folder, "documents"))
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
