@@ -13,7 +13,6 @@ enough, the string is a repeat of the earliest one in its stretch of the transfo
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +30,7 @@ INDEX_BYTES, HOT = 2 << 20, 8192
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _LETTERS = np.random.default_rng(31).integers(1, 1 << 63, 256, np.uint64)
+_SHUFFLED = np.random.default_rng(32).permutation(256).astype(np.uint8)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -79,8 +79,12 @@ def anchors(text: bytes, length: int = LENGTH, anchor: int = ANCHOR) -> tuple[np
     each = hashes.of(slice(0, len(raw) - anchor + 1), slice(anchor, len(raw) + 1))
     least = _sliding(np.minimum, each, width)
     edges = np.zeros(width - 1, np.uint64)
-    place = np.flatnonzero(_sliding(np.maximum, np.concatenate((edges, least, edges)), width) == each)
-    start, end = np.maximum(place - width + 1, 0), np.minimum(place + length, len(raw))
+    around = np.concatenate((edges, least, edges))
+    place = np.flatnonzero(_sliding(np.maximum, around, width) == each)
+    # The strings that have their anchor here start at ``start`` to ``end - length``.
+    chosen = np.lib.stride_tricks.sliding_window_view(around, width)[place] == each[place][:, None]
+    start = place - width + 1 + chosen.argmax(1)
+    end = place - chosen[:, ::-1].argmax(1) + length
     return each[place], hashes.of(start, end) ^ _mixed((place - start).astype(np.uint64)), start, end
 
 
@@ -110,20 +114,27 @@ def _anchor_rows(length: int):
     return listed
 
 
-def suffix_order(text: np.ndarray, longest: int) -> np.ndarray:
-    """The sorted suffixes of ``text``, which differ within ``longest`` letters."""
-    rank, width = text.astype(np.int64), 1
+def suffix_order(text: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray:
+    """The sorted suffixes of texts that end, with a 0, at ``ends``; equal ones by place.
+
+    Sorted by seven letters first, then by twice as many each time.
+    """
+    left = np.repeat(ends, np.diff(np.concatenate(([-1], ends)))) - np.arange(len(text))
+    key, width = np.zeros(len(text), np.int64), 7
+    for i in range(width):
+        key <<= 9
+        inside = np.flatnonzero(left >= i)
+        key[inside] |= text[inside + i]
     while True:
-        ahead = np.zeros(len(rank), np.int64)
-        ahead[:-width] = rank[width:] + 1
-        key = rank * (int(rank.max()) + 2) + ahead
         order = np.argsort(key)
         ordered = key[order]
-        rank = np.empty(len(rank), np.int64)
+        rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
-        width *= 2
-        if width >= longest or rank[order[-1]] == len(rank) - 1:
-            return order
+        if width >= longest:
+            return np.argsort(rank, kind="stable")
+        ahead = np.zeros(len(text), np.int64)
+        ahead[:-width] = np.where(left[:-width] >= width, rank[width:] + 1, 0)
+        key, width = rank * (len(text) + 1) + ahead, 2 * width
 
 
 def repeats_in(texts: list[bytes], length: int = LENGTH, starts: np.ndarray | None = None) -> list[np.ndarray]:
@@ -137,13 +148,12 @@ def repeats_in(texts: list[bytes], length: int = LENGTH, starts: np.ndarray | No
     where = np.arange(int(ends[-1]) + 1)
     if starts is not None:
         where += np.repeat(starts - (ends - sizes), sizes + 1)
-    # Every text ends in a letter of its own, below all others, so no two suffixes are equal.
     text = np.zeros(int(ends[-1]) + 1, np.int64)
     held = np.ones(len(text), bool)
     held[ends] = False
-    text[held] = np.frombuffer(b"".join(texts), np.uint8) + np.int64(len(texts))
-    text[ends] = np.arange(len(texts))
-    order = suffix_order(text, int(sizes.max()) + 1)
+    text[held] = np.frombuffer(b"".join(texts), np.uint8) + np.int64(1)
+    order = suffix_order(text, ends, int(sizes.max()) + 1)
+    text[ends] = -np.arange(len(texts))  # no match runs over the end of a text
     letters = text[order - 1]
     heads = np.concatenate(([True], letters[1:] != letters[:-1]))
     heads[order == 0] = True
@@ -216,15 +226,22 @@ def _by_digest(surroundings: DataFrame, length: int) -> DataFrame:
     """
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i, start, text in zip(batch["id"], batch["start"], batch["bytes"]):
-                digests = [hashlib.blake2b(text[p : p + length], digest_size=16).digest() for p in range(len(text) - length + 1)]
-                yield pd.DataFrame({"digest": digests, "id": i, "start": np.arange(start, start + len(digests))})
-
-    each = surroundings.select("id", "start", "bytes").mapInPandas(strings, "digest binary, id long, start long")
-    first = each.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last"))
-    shared = first.where("first != last").select("digest", "first")
-    return each.join(shared, "digest").where(F.struct("id", "start") != F.col("first")).select("id", "start", (F.col("start") + length).alias("end"))
+        for whole in batches:
+            for at in range(0, len(whole), 2000):
+                batch = whole.iloc[at : at + 2000]
+                sizes = batch["bytes"].str.len().to_numpy()
+                raw = np.frombuffer(b"".join(batch["bytes"]), np.uint8)
+                row = np.repeat(np.arange(len(batch)), sizes - length + 1)
+                inside = np.arange(len(row)) - np.repeat(np.cumsum(sizes - length + 1) - (sizes - length + 1), sizes - length + 1)
+                first = (np.cumsum(sizes) - sizes)[row] + inside
+                one, other = (Hashes(r).of(first, first + length) for r in (raw, _SHUFFLED[raw]))
+                digest = {"one": one.view(np.int64), "other": other.view(np.int64)}
+                yield pd.DataFrame({**digest, "id": batch["id"].to_numpy()[row], "start": batch["start"].to_numpy()[row] + inside})
+
+    each = staged(surroundings.select("id", "start", "bytes").mapInPandas(strings, "one long, other long, id long, start long").distinct(), "string-digests")
+    first = each.groupBy("one", "other").agg(F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last"))
+    shared = first.where("first != last").select("one", "other", "first")
+    return each.join(shared, ["one", "other"]).where(F.struct("id", "start") != F.col("first")).select("id", "start", (F.col("start") + length).alias("end"))
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
