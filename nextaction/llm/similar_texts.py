@@ -1,9 +1,10 @@
 """Near-duplicate texts: a Jaccard join of word-shingle sets over count vectors.
 
-Shingles are hashed into 64 groups, and a text is the point of its group counts.
+Shingles are hashed into groups, and a text is the point of its group counts.
 For two sets, the sum over all groups of the smaller count bounds their overlap, so an
 R-tree of such points skips whole boxes of texts that cannot be similar enough; the
-pairs that remain are verified on their full sets.  Nothing is approximate.
+pairs that remain are verified on their full sets.  Long texts count more and finer
+groups, which add up to the 64 that every tree uses.  Nothing is approximate.
 
 Which texts meet in one tree follows from prefixes: with all shingles in one fixed
 order, frequent ones last, two sets of the wanted similarity share one of their first
@@ -71,7 +72,7 @@ def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 place = np.searchsorted(common, held)
                 late = common[np.minimum(place, len(common) - 1)] == held if len(common) else np.zeros(size, bool)
                 prefix = np.concatenate((held[~late][:first], held[late]))[:first]
-                counts = np.bincount((held >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
+                counts = group_counts(held)
                 digest = np.array([held.sum(dtype=np.uint64), (held * (held >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64)])
                 rows.append((size, digest.tobytes(), counts.astype("<u4").tobytes(), prefix.view(np.int64)))
             size, digest, counts, prefix = zip(*rows) if rows else ([], [], [], [])
@@ -81,9 +82,25 @@ def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(profiled, "id long, size long, digest binary, counts binary, prefix array<long>")
 
 
-def _enough(overlap: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles start with each bit pattern; patterns have six bits or more, for about eight shingles each."""
+    bits = max(6, len(shingles).bit_length() - 3)
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+
+
+def _folded(counts: np.ndarray, groups: int) -> np.ndarray:
+    return counts.reshape(groups, -1).sum(1)
+
+
+def overlap_bound(one: np.ndarray, other: np.ndarray) -> int:
+    """At most this many shingles are in both sets: the summed minima of their counts."""
+    groups = min(len(one), len(other))
+    return int(np.minimum(_folded(one, groups), _folded(other, groups)).sum())
+
+
+def _enough(overlap: np.ndarray | int, sizes: np.ndarray | int, percent: int) -> np.ndarray | bool:
     """Whether an overlap reaches ``percent`` of the union of sets whose sizes sum to ``sizes``."""
-    return (100 + percent) * overlap.astype(np.int64) >= percent * sizes
+    return (100 + percent) * overlap >= percent * sizes
 
 
 class CountTree:
@@ -114,20 +131,35 @@ def _pairs_across(percent: int):
             found = []
             for row in batch["texts"]:
                 ids, parts, sizes, blocks = (np.array([t[n] for t in row]) for n in ("id", "component", "size", "block"))
-                counts = np.stack([np.frombuffer(t["counts"], "<u4") for t in row]).astype(np.int32)
+                fine = [np.frombuffer(t["counts"], "<u4") for t in row]
+                counts = np.stack([_folded(c, GROUPS) for c in fine]).astype(np.int32)
                 tree = CountTree(counts, sizes)
                 one_block = blocks.min() == blocks.max()
                 for i in range(len(ids)):
                     near = tree.near(counts[i], sizes[i], percent)
                     near = near[(parts[near] > parts[i]) & (one_block | (blocks[near] != blocks[i]))]
-                    found += [(ids[i], ids[j]) for j in near]
+                    found += [(ids[i], ids[j]) for j in near if _enough(overlap_bound(fine[i], fine[j]), sizes[i] + sizes[j], percent)]
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return paired
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full sets are similar enough."""
+def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose count vectors allow enough overlap."""
+
+    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bounds = [overlap_bound(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(batch["one"], batch["other"])]
+            yield batch.loc[_enough(np.array(bounds, np.int64), batch["sizes"].to_numpy(), percent), ["a", "b"]]
+
+    one = points.select(F.col("id").alias("a"), F.col("counts").alias("one"), F.col("size").alias("_a"))
+    other = points.select(F.col("id").alias("b"), F.col("counts").alias("other"), F.col("size").alias("_b"))
+    both = pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other", (F.col("_a") + F.col("_b")).alias("sizes"))
+    return both.mapInPandas(possible, "a long, b long")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -138,6 +170,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 good.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.loc[np.array(good, bool), ["a", "b"]]
 
+    paired = staged(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id"), "paired-texts")
+    sets = staged(
+        texts.join(broadcast_if_small(paired), "id", "left_semi").mapInArrow(_set_bytes(words), "id long, shingles binary"), "shingle-sets"
+    ).dropDuplicates(["id"])
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInPandas(similar, "a long, b long")
@@ -172,37 +208,44 @@ def similar_groups(
     )
     meeting = staged(meetings.select("id").distinct(), "meeting-texts")
     points = staged(distinct.join(broadcast_if_small(meeting), "id", "left_semi").select("id", "size", "counts"), "count-vectors")
-    sets = staged(
-        texts.join(broadcast_if_small(meeting), "id", "left_semi").mapInArrow(_set_bytes(words), "id long, shingles binary"), "shingle-sets"
-    ).dropDuplicates(["id"])
 
     # First each text with the one it shares most of its prefix with.
     hubs = meetings.where("id != first").groupBy("id", "first").count()
     closest = hubs.groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("b")).withColumnRenamed("id", "a")
-    links = staged(_verified(closest, sets, percent), "first-links")
+    likely = staged(_bounded(closest.select("a", "b"), points, percent), "closest-pairs")
+    links = staged(_verified(likely, texts, words, percent), "first-links")
     joined = components(links, "a", "b")
 
     # Then everything that met and is not joined yet.
     placed = points.join(joined, points["id"] == joined["member"], "left").select(
         "id", "size", "counts", F.coalesce("component", "id").alias("component")
     )
-    listed = meetings.select("id", "shingle").join(placed, "id")
+    listed = meetings.select("id", "shingle").join(placed.select("id", "component"), "id")
     torn = (
         listed.groupBy("shingle")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        .agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.count("*").alias("n"),
+            F.bit_xor(F.xxhash64("id")).alias("one"),
+            F.bit_xor(F.xxhash64("id", F.lit(1))).alias("other"),
+        )
         .where("low != high")
+        # Shingles of one passage have the same texts, which need comparing once only.
+        .groupBy("n", "one", "other")
+        .agg(F.min("shingle").alias("shingle"))
         .select("shingle", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (
-        listed.join(torn, "shingle")
+        meetings.select("id", "shingle").join(broadcast_if_small(staged(torn, "torn-shingles")), "shingle").join(placed, "id")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("shingle", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
         .agg(F.collect_list(F.struct("id", "component", "size", "block", "counts")).alias("texts"))
     )
     more = dealt.select("texts").mapInPandas(_pairs_across(percent), "a long, b long").distinct()
-    later = _verified(staged(more, "count-vector-pairs"), sets, percent)
+    later = _verified(staged(more, "count-vector-pairs"), texts, words, percent)
     whole = components(links.union(later).union(equal.select("id", "first")), "a", "b")
     return profiles.join(whole, profiles["id"] == whole["member"], "left").select(
         "id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
