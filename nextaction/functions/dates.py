@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 #: The feed's own event-date form: local wall-clock time, ISO-8601, no zone,
 #: with an optional fraction of 1 to 6 digits.
-EVENT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 _MICROS_PER_SECOND = 1_000_000
 

@@ -64,8 +64,23 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def parse_payload(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
-    """Parse payload text against the (possibly narrowed) event schema."""
-    return F.from_json(text, event_schema(fields), JSON_OPTIONS)
+    """Parse payload text against the (possibly narrowed) event schema.
+
+    Read as the only element of an array, a payload with anything after its object
+    has two elements or is broken, and gives null like any other bad payload.
+    """
+    events = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(event_schema(fields)), JSON_OPTIONS)
+    return F.when((F.size(events) == 1) & _ends_in_object(text), events[0])
+
+
+def _ends_in_object(text: Column) -> Column:
+    return text.rlike(r"\}\s*\z")
+
+
+def payload_keys(text: Column) -> Column:
+    """The top-level keys of a payload that is exactly one JSON object, or null."""
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(event_schema(("eventId",))), JSON_OPTIONS)
+    return F.when((F.size(objects) == 1) & _ends_in_object(text), F.json_object_keys(text))
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = RECORD_COLUMNS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextaction.functions.dates import event_instant_utc, event_time, seconds_between
-from nextaction.functions.messages import EVENT_FIELDS, RECORD_COLUMNS, parse_payload, payload_text
+from nextaction.functions.messages import EVENT_FIELDS, RECORD_COLUMNS, parse_payload, payload_keys, payload_text
 from nextaction.operators.cards import known_pair
 
 #: Why a message carries no usable event.
@@ -18,7 +18,7 @@ def no_event_reason(raw: Column, text: Column, event: Column) -> Column:
     """The quarantine reason of a payload, or null when it carries an event.
 
     ``raw`` is the payload bytes, ``text`` the decoded payload and ``event`` the
-    parsed struct.  ``json_object_keys`` is null unless the text (white space
+    parsed struct.  ``payload_keys`` is null unless the text (white space
     around it allowed) is one JSON object, which separates broken text, arrays
     and bare scalars from objects; an object carries no event when none of the
     seven event keys (matched case-sensitively) holds a non-null value.
@@ -32,7 +32,7 @@ def no_event_reason(raw: Column, text: Column, event: Column) -> Column:
         F.when(raw.isNull(), F.lit("null_payload"))
         .when(F.length(raw) == 0, F.lit("empty_payload"))
         .when(has_field, F.lit(None).cast("string"))
-        .when(F.json_object_keys(text).isNull(), F.lit("not_json_object"))
+        .when(payload_keys(text).isNull(), F.lit("not_json_object"))
         .otherwise(F.lit("no_event_fields"))
     )
 
@@ -75,7 +75,7 @@ def unexpected_payload_keys(messages: DataFrame) -> DataFrame:
 
     A key repeated inside one object counts once for that row.
     """
-    keys = messages.select(F.array_distinct(F.json_object_keys(payload_text("value"))).alias("keys"))
+    keys = messages.select(F.array_distinct(payload_keys(payload_text("value"))).alias("keys"))
     extra = keys.select(F.explode(F.array_except("keys", F.array(*[F.lit(f) for f in EVENT_FIELDS]))).alias("key_name"))
     return extra.groupBy("key_name").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -110,17 +110,21 @@ def daily_outcome_trend(decided: DataFrame) -> DataFrame:
     """Rows per (UTC day of broker time, nextEvent) and the change from the day before.
 
     ``previous_rows`` is the same outcome's count on the calendar day before
-    (0 when it had none).  The self-join runs on the aggregated counts, which
-    hold one row per (day, outcome).
+    (0 when it had none).  An outcome that stops is listed with 0 rows on the day
+    after, up to the last day of the input.  Each count is dealt to its own day and
+    the next one, so the messages are read once.
     """
     counts = decided.groupBy(utc_day("timestamp").alias("day"), "nextEvent").agg(F.count(F.lit(1)).alias("rows"))
-    before = counts.select(
-        F.date_add("day", 1).alias("day"), "nextEvent", F.col("rows").alias("previous_rows")
-    )
-    joined = counts.join(before, ["day", "nextEvent"], "left")
-    previous = F.coalesce("previous_rows", F.lit(0)).cast("bigint")
-    return joined.select(
-        "day", "nextEvent", "rows", previous.alias("previous_rows"), (F.col("rows") - previous).alias("change")
+    zero = F.lit(0).cast("bigint")
+    today = F.struct("day", F.col("rows").alias("rows"), zero.alias("previous_rows"))
+    tomorrow = F.struct(F.date_add("day", 1).alias("day"), zero.alias("rows"), F.col("rows").alias("previous_rows"))
+    last = F.max("day").over(Window.partitionBy())
+    dealt = counts.withColumn("_last", last).select("nextEvent", "_last", F.inline(F.array(today, tomorrow)))
+    return (
+        dealt.where(F.col("day") <= F.col("_last"))
+        .groupBy("day", "nextEvent")
+        .agg(F.sum("rows").alias("rows"), F.sum("previous_rows").alias("previous_rows"))
+        .withColumn("change", F.col("rows") - F.col("previous_rows"))
     )
 
 

@@ -34,7 +34,9 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """The responses table, or an empty one when nothing was merged yet."""
     try:
         return spark.read.schema(RESPONSE_TABLE_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], RESPONSE_TABLE_SCHEMA)
 
 

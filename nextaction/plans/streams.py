@@ -1,8 +1,7 @@
 """Streaming jobs over the table folder, run as bounded (available-now) streams.
 
-The folder of Parquet tables stands in for the topics: a file stream over
-``<folder>`` restricted to one table's file yields that table's rows as a
-stream.  Each job runs until the available input is drained, writes to a fresh
+The folder of Parquet tables stands in for the topics: a file stream over one
+table, whether a single file or a folder of any number of them, yields its rows.  Each job runs until the available input is drained, writes to a fresh
 sink and checkpoint under the shared root, and returns a batch read of the sink.
 """
 
@@ -20,9 +19,13 @@ from nextaction.sources.streams import read_stream, run_to_end, write_stream
 from nextaction.streaming import service
 
 
-def table_stream_options(name: str) -> dict:
-    """File-source options that stream one table file of a folder."""
-    return {"pathGlobFilter": f"{name}.parquet"}
+def table_stream_path(folder: str, name: str) -> str:
+    """The path that streams one table of a folder.
+
+    A stream must be given a folder or a pattern.  This pattern matches the table
+    alone, and a folder of that name with every file in it.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
 def _shipped(spark: SparkSession, folder: str) -> RuleSet | StoredRuleSet:
@@ -32,7 +35,7 @@ def _shipped(spark: SparkSession, folder: str) -> RuleSet | StoredRuleSet:
 def stream_source_records(spark: SparkSession, folder: str) -> DataFrame:
     """The message table read as a stream, every record and column unchanged."""
     work = new_work_dir(spark, "stream-source")
-    records = read_stream(spark, folder, "parquet", MESSAGE_SCHEMA, table_stream_options("event_messages"))
+    records = read_stream(spark, table_stream_path(folder, "event_messages"), "parquet", MESSAGE_SCHEMA)
     run_to_end(write_stream(records, f"{work}/sink", f"{work}/checkpoint", trigger="available_now"))
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/sink")
 
@@ -40,9 +43,9 @@ def stream_source_records(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sink_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's ``value`` appended to a sink, byte for byte."""
     work = new_work_dir(spark, "stream-sink")
-    records = read_stream(spark, folder, "parquet", MESSAGE_SCHEMA, table_stream_options("event_messages"))
+    records = read_stream(spark, table_stream_path(folder, "event_messages"), "parquet", MESSAGE_SCHEMA)
     run_to_end(write_stream(records.select("value"), f"{work}/sink", f"{work}/checkpoint", trigger="available_now"))
-    return spark.read.parquet(f"{work}/sink")
+    return spark.read.schema("value binary").parquet(f"{work}/sink")
 
 
 def decide_message_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,11 +53,10 @@ def decide_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "decision-service")
     query = service.start_decision_service(
         spark,
-        source=folder,
+        source=table_stream_path(folder, "event_messages"),
         sink=f"{work}/sink",
         checkpoint=f"{work}/checkpoint",
         ruleset=_shipped(spark, folder),
-        source_options=table_stream_options("event_messages"),
         trigger="available_now",
     )
     run_to_end(query)
@@ -66,11 +68,10 @@ def decide_landed_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "landed-files")
     query = service.start_landed_files_service(
         spark,
-        source=folder,
+        source=table_stream_path(folder, "card_events"),
         sink=f"{work}/sink",
         checkpoint=f"{work}/checkpoint",
         ruleset=_shipped(spark, folder),
-        source_options=table_stream_options("card_events"),
         trigger="available_now",
     )
     run_to_end(query)
@@ -82,11 +83,10 @@ def outcome_counts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "hourly-monitor")
     query = service.start_hourly_monitor(
         spark,
-        source=folder,
+        source=table_stream_path(folder, "event_messages"),
         sink=f"{work}/sink",
         checkpoint=f"{work}/checkpoint",
         ruleset=_shipped(spark, folder),
-        source_options=table_stream_options("event_messages"),
         trigger="available_now",
     )
     run_to_end(query)

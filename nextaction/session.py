@@ -37,7 +37,7 @@ def shared_root(spark: SparkSession) -> str:
     root = context.getCheckpointDir()
     if not root:
         master = context.master
-        if not master.startswith("local"):
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster"
             )
