@@ -108,6 +108,7 @@ def with_copies(
     total: float = 1.5,
     most: int = 2,
     seed: int = 23,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add how often the mix takes each row: ``copies``, 0 to ``most``.
 
@@ -115,11 +116,12 @@ def with_copies(
     its source, now and wanted).  Null sources form one source, null texts have no
     words and, like all texts without words, are taken once.  Rows of one source and
     size share their copies evenly; a seeded hash decides who gets one more.
-    Columns of ``df`` with one of these names are replaced.
+    Columns of ``df`` with one of these names are replaced; ``carry`` names the
+    columns to keep, by default all.
     """
     added = ("size", "source_size", "target", "copies")
     sized = df.select(
-        F.struct(*[df[c] for c in df.columns if c.lower() not in added]).alias("row"),
+        F.struct(*[df[c] for c in (carry or df.columns) if c.lower() not in added]).alias("row"),
         df[source].alias("source"),
         word_count(df[text]).alias("size"),
         F.xxhash64(F.lit(seed), df[key]).alias("draw"),
@@ -142,7 +144,17 @@ def with_copies(
     )
 
 
-def mixed(df: DataFrame, **settings) -> DataFrame:
-    """The mix itself: each row of ``df`` as often as it is taken, with the columns of ``df``."""
-    taken = with_copies(df, **settings)
-    return taken.select(*df.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+def mixed(df: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
+    """The mix itself: each row of ``df`` as often as it is taken, with the columns of ``df``.
+
+    Copies are settled on keys and sizes alone, so whole rows move only once.
+    """
+    marked = df.withColumn("_tie", tie_breaker(df))
+    taken = with_copies(marked, key=key, carry=[key, "_tie"], **settings)
+    shares = taken.groupBy(F.col(key).alias("_of"), F.col("_tie").alias("_row")).agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
+    joined = marked.join(shares, (F.col("_tie") == F.col("_row")) & F.col(key).eqNullSafe(F.col("_of")))
+    # Equal rows share the copies of all of them.
+    place = F.row_number().over(Window.partitionBy("_row", "_of").orderBy(F.lit(1)))
+    each = F.expr("_copies div _rows") + F.when(F.col("_place") <= F.col("_copies") % F.col("_rows"), 1).otherwise(0)
+    numbered = joined.where("_copies > 0").withColumn("_place", F.when(F.col("_rows") > 1, place).otherwise(1)).withColumn("_each", each)
+    return numbered.where("_each > 0").select(*df.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_each")).alias("_copy")).drop("_copy")
