@@ -61,6 +61,12 @@ def _hi(prefix: str = "") -> F.Column:
     return F.coalesce(F.col(f"{prefix}max_confidence"), F.lit(HIGHEST_EXCLUSIVE))
 
 
+def distinct_rules(rules: DataFrame) -> DataFrame:
+    """Every stored rule once, however often its row is repeated; rows with other ids are other rules."""
+    number = F.col("rule_id") if "rule_id" in rules.columns else F.lit(None).cast("long")
+    return rules.select("ruleset", *RULE_COLUMNS, number.alias("rule_id")).distinct()
+
+
 def validate_rule_table(rules: DataFrame) -> DataFrame:
     """One row per problem: ``ruleset, rule, problem, other_rule``.
 
@@ -69,9 +75,10 @@ def validate_rule_table(rules: DataFrame) -> DataFrame:
     ranges share an integer.  Pairs are found with equi-joins on
     (ruleset, category, value) and, for value-less rules, on
     (ruleset, category); rule tables are small policy tables, so these joins
-    stay tiny and plan as broadcast joins.
+    stay tiny and plan as broadcast joins.  Rules that share a name are still
+    two rules; a row that is merely repeated is one.
     """
-    base = rules.select("ruleset", *RULE_COLUMNS)
+    base = distinct_rules(rules)
     single = base.select(
         "ruleset",
         "rule",
@@ -100,7 +107,13 @@ def validate_rule_table(rules: DataFrame) -> DataFrame:
     )
 
     live = base.filter(F.col("category").isNotNull() & (_lo() < _hi())).select(
-        "ruleset", "rule", "category", "value", _lo().alias("lo"), _hi().alias("hi")
+        "ruleset",
+        "rule",
+        "category",
+        "value",
+        _lo().alias("lo"),
+        _hi().alias("hi"),
+        F.struct("rule", "rule_id", "value", "min_confidence", "max_confidence", "outcome").alias("identity"),
     )
     a = live.alias("a")
     b = live.alias("b")
@@ -109,13 +122,13 @@ def validate_rule_table(rules: DataFrame) -> DataFrame:
         (F.col("a.ruleset") == F.col("b.ruleset"))
         & (F.col("a.category") == F.col("b.category"))
         & (F.col("a.value") == F.col("b.value"))
-        & (F.col("a.rule") < F.col("b.rule")),
+        & (F.col("a.identity") < F.col("b.identity")),
     )
     any_value = a.filter(F.col("value").isNull()).join(
         b,
         (F.col("a.ruleset") == F.col("b.ruleset"))
         & (F.col("a.category") == F.col("b.category"))
-        & (F.col("a.rule") != F.col("b.rule")),
+        & (F.col("a.identity") != F.col("b.identity")),
     )
     def overlapping(candidates: DataFrame) -> DataFrame:
         return candidates.filter(F.greatest("a.lo", "b.lo") < F.least("a.hi", "b.hi")).select(
@@ -147,7 +160,7 @@ def snapshot_problems(rules: Sequence[Rule]) -> list[tuple[str, str, str | None]
         if r.min_confidence is not None and r.max_confidence is not None and r.min_confidence >= r.max_confidence:
             found.add((r.name, "empty_range", None))
         for text in (r.category, r.value):
-            if text is not None and text != text.strip().upper():
+            if text is not None and text != text.strip(" ").upper():
                 found.add((r.name, "not_canonical", None))
 
     by_category: dict[str, dict[str | None, list[tuple[int, int, str]]]] = {}
@@ -200,12 +213,25 @@ def load_ruleset(rules: DataFrame, name: str, default: str = DEFAULT_OUTCOME) ->
     return chosen
 
 
+#: Problems named in a refusal; it says so when there are more.
+NAMED_PROBLEMS = 20
+
+
+def _refusal(name: str, problems: Sequence[tuple[str, str, str | None]]) -> str:
+    listed = ", ".join(
+        f"{rule}:{problem}" + (f"/{other}" if other else "") for rule, problem, other in problems[:NAMED_PROBLEMS]
+    )
+    more = "; and more, see validate_rule_table" if len(problems) > NAMED_PROBLEMS else ""
+    return f"rule set {name!r} is not valid: {listed}{more}"
+
+
 def _ruleset_from_rows(rows, name: str, default: str) -> RuleSet:
-    snapshot = [Rule(r.rule, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome) for r in rows]
+    snapshot = [
+        Rule(r.rule, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome) for r in dict.fromkeys(rows)
+    ]
     problems = snapshot_problems(snapshot)
     if problems:
-        listed = ", ".join(f"{rule}:{problem}" + (f"/{other}" if other else "") for rule, problem, other in problems[:20])
-        raise RuleSetError(f"rule set {name!r} is not valid: {listed}")
+        raise RuleSetError(_refusal(name, problems))
     return RuleSet.of(name, snapshot, default)
 
 
@@ -215,11 +241,12 @@ def load_valid_rulesets(rules: DataFrame, default: str = DEFAULT_OUTCOME) -> lis
     The whole rule table is taken in one read (its size checked against
     ``MAX_SNAPSHOT_RULES``) and each set is validated like :func:`load_ruleset`.
     """
-    rows = rules.select("ruleset", *RULE_COLUMNS).limit(MAX_SNAPSHOT_RULES + 1).collect()
+    stored = [c for c in ("ruleset", *RULE_COLUMNS, "rule_id") if c in rules.columns]
+    rows = rules.select(*stored).limit(MAX_SNAPSHOT_RULES + 1).collect()
     if len(rows) > MAX_SNAPSHOT_RULES:
         raise RuleSetError(f"rule table has more than {MAX_SNAPSHOT_RULES} rules")
     by_set: dict[str, list[Rule]] = {}
-    for r in rows:
+    for r in dict.fromkeys(rows):
         by_set.setdefault(r.ruleset, []).append(
             Rule(r.rule, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome)
         )
@@ -307,19 +334,21 @@ class StoredRuleSet:
 def snapshot_rule_table(rules: DataFrame, name: str, default: str = DEFAULT_OUTCOME) -> StoredRuleSet:
     """Checkpoint and validate one rule set without taking it to the driver."""
     shared_root(rules.sparkSession)
-    chosen = rules.filter(F.col("ruleset") == F.lit(name)).select(*RULE_COLUMNS)
+    chosen = distinct_rules(rules.filter(F.col("ruleset") == F.lit(name))).drop("ruleset")
     snapshot = chosen.checkpoint(eager=True)
     if snapshot.isEmpty():
         raise RuleSetError(f"no rule set named {name!r}")
     problems = (
         validate_rule_table(snapshot.withColumn("ruleset", F.lit(name)))
+        .select("rule", "problem", "other_rule")
         .orderBy("rule", "problem")
-        .limit(20)
+        .limit(NAMED_PROBLEMS + 1)
         .collect()
     )
     if problems:
-        listed = ", ".join(f"{p.rule}:{p.problem}" + (f"/{p.other_rule}" if p.other_rule else "") for p in problems)
-        raise RuleSetError(f"rule set {name!r} is not valid: {listed}")
+        raise RuleSetError(_refusal(name, problems))
+    if not snapshot.groupBy("rule").count().filter("count > 1").isEmpty():
+        raise RuleSetError(f"rule set {name!r} repeats a rule name")
     return StoredRuleSet(name, snapshot, default)
 
 
@@ -338,7 +367,7 @@ def choose_ruleset(
     """
     rows = (
         rules.filter(F.col("ruleset") == F.lit(name))
-        .select(*RULE_COLUMNS)
+        .select(*[c for c in (*RULE_COLUMNS, "rule_id") if c in rules.columns])
         .orderBy("rule")
         .limit(max_snapshot_rules + 1)
         .collect()

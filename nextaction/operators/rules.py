@@ -15,7 +15,7 @@ they never overlap (see :mod:`nextaction.operators.decision_table`).
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,12 +82,10 @@ class RuleSet:
     name: str
     rules: tuple[Rule, ...]
     default: str = DEFAULT_OUTCOME
-    _names: frozenset = field(init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "rules", tuple(self.rules))
-        object.__setattr__(self, "_names", frozenset(r.name for r in self.rules))
-        if len(self._names) != len(self.rules):
+        if len({r.name for r in self.rules}) != len(self.rules):
             raise ValueError(f"rule set {self.name!r} repeats a rule name")
 
     def outcome_column(
@@ -124,6 +122,22 @@ class RuleSet:
         default = _sql_string(self.default)
         return f"CASE {branches} ELSE {default} END" if branches else default
 
+    def may_give(
+        self, outcome: str, category: Column | str = "eventCategory", value: Column | str = "eventValue"
+    ) -> Column:
+        """True for every event that could get ``outcome``, judged by category and value alone.
+
+        Needs no score, so a scan can apply it before anything is computed.  Events
+        without a matching rule get the default, so for that every event qualifies.
+        """
+        if outcome == self.default:
+            return F.lit(True)
+        possible = F.lit(False)
+        for rule in self.rules:
+            if rule.outcome == outcome:
+                possible = possible | Rule(rule.name, rule.category, rule.value, None, None, outcome).condition(category, value)
+        return possible
+
     def outcomes(self) -> list[str]:
         """Every outcome the set can give, default included, without repeats."""
         seen: list[str] = []

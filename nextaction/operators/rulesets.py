@@ -15,25 +15,24 @@ def rule_hit_counts(scored: DataFrame, rulesets: Sequence[RuleSet]) -> DataFrame
     """Hits of every rule of each given set, plus each set's unmatched rows.
 
     Every set compiles to a ``CASE`` naming the matching rule, so all sets are
-    applied in one narrow pass over the events.  The per-row (set, rule) pairs
-    are counted with map-side partial aggregation: each task emits at most one
-    partial count per rule, whatever the number of events.  Rules that never
-    fire are filled with 0 from the snapshots themselves.
+    applied in one narrow pass over the events.  Events are counted by the
+    rules that match them in all sets together, and only those few counts are
+    then split by set.  Rules that never fire are filled with 0 from the
+    snapshots themselves.
     """
     if not rulesets:
         raise ValueError("no rule set to count")
     spark = scored.sparkSession
-    pairs = scored.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(rs.name).alias("ruleset"), rs.rule_column().alias("rule"))
-                    for rs in rulesets
-                ]
-            )
-        ).alias("p")
+    matched = [f"_rule_{i}" for i in range(len(rulesets))]
+    together = (
+        scored.select(*[rs.rule_column().alias(name) for rs, name in zip(rulesets, matched)])
+        .groupBy(*matched)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    by_set = F.array(
+        *[F.struct(F.lit(rs.name).alias("ruleset"), F.col(name).alias("rule")) for rs, name in zip(rulesets, matched)]
     )
-    counts = pairs.groupBy("p.ruleset", "p.rule").agg(F.count(F.lit(1)).alias("hits"))
+    counts = together.select("n", F.explode(by_set).alias("p")).groupBy("p.ruleset", "p.rule").agg(F.sum("n").alias("hits"))
     entries = [(rs.name, r.name, r.outcome) for rs in rulesets for r in rs.rules] + [
         (rs.name, None, rs.default) for rs in rulesets
     ]

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,61 +38,17 @@ def approx_quantiles_by(df: DataFrame, group: str, column: str) -> DataFrame:
     )
 
 
-def _frequent_in_partition(column: str, error: float):
-    """Per partition: every value holding at least ``error`` of the partition's rows.
-
-    Counts are accumulated over the partition's Arrow batches, so memory is
-    bounded by the partition's distinct values; output is at most
-    ``1 / error`` rows per partition, each with the value's exact local count.
-    """
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        n = 0
-        for batch in batches:
-            n += len(batch)
-            local = batch[column].value_counts(dropna=True)
-            counts = counts.add(local, fill_value=0) if len(counts) else local
-        if n == 0 or len(counts) == 0:
-            return
-        kept = counts[counts >= error * n]
-        if len(kept):
-            yield pd.DataFrame({column: kept.index.astype(str), "rows": kept.to_numpy().astype("int64")})
-
-    return find
-
-
-def heavy_hitters(
-    df: DataFrame,
-    column: str,
-    min_share: float = 0.01,
-    error: float = 0.001,
-    total: Column | None = None,
-) -> DataFrame:
-    """Estimated heavy values of ``column``: those in at least ``min_share`` of all rows.
-
-    One pass, no shuffle of the full data.  Each partition reports only the
-    values holding at least ``error`` of its own rows, with their local
-    counts, and the reports are summed per value.  A value's estimate misses
-    less than ``error`` of each partition it was not reported in, so
-
-    * every estimate is at most the true count and less than ``error * n``
-      below it (``n`` = all rows, nulls included);
-    * reporting estimates of at least ``(min_share - error) * n`` returns every
-      value with a true count of at least ``min_share * n``, and none whose
-      true count is below ``(min_share - error) * n``.
+def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, total: Column | None = None) -> DataFrame:
+    """Values of ``column`` in at least ``min_share`` of all rows, with their counts.
 
-    The shuffle carries at most ``1 / error`` rows per partition, so a hot
-    value never gathers its rows in one task.  Null values count towards
-    ``n`` but are never reported.  ``total`` gives ``n`` as a column, for
-    example a scalar count of the unparsed input, which needs no parsing; by
-    default ``df`` itself is counted.
+    Each task counts its own rows first, so a hot value costs one row per task in
+    the shuffle.  Null values count towards all rows but are never reported.
+    ``total`` gives the number of all rows as a column, for example a scalar count
+    of the unparsed input, which needs no parsing; by default ``df`` is counted.
     """
-    if not 0 < error < min_share:
-        raise ValueError("need 0 < error < min_share")
-    values = df.select(F.col(column).cast("string").alias(column))
-    reports = values.mapInPandas(_frequent_in_partition(column, error), f"{column} string, rows long")
-    estimates = reports.groupBy(column).agg(F.sum("rows").alias("rows_estimate"))
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be above 0 and at most 1")
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows_estimate"))
     if total is None:
         total = df.select(F.count(F.lit(1))).scalar()
-    return estimates.filter(F.col("rows_estimate") >= total * F.lit(min_share - error))
+    return counts.filter(F.col("rows_estimate") / total >= F.lit(min_share))

@@ -60,8 +60,12 @@ def decide_card_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_outcome(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
-    decided = decide_card_events(spark, folder)
-    return decided.filter(F.col("nextEvent") == F.lit(outcome))
+    """Card events decided as ``outcome``; the scan skips categories and values that cannot be."""
+    ruleset = shipped_ruleset(spark, folder)
+    events = tables.card_events(spark, folder).select(*EVENT_FIELDS)
+    if isinstance(ruleset, RuleSet):
+        events = events.filter(ruleset.may_give(outcome))
+    return decide_events(events, ruleset).select(*DECIDED_COLUMNS).filter(F.col("nextEvent") == F.lit(outcome))
 
 
 def approved_transactions(spark: SparkSession, folder: str) -> DataFrame:

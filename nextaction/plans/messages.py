@@ -31,8 +31,8 @@ from nextaction.sources import tables
 
 
 def _messages(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """The message table's ``columns``, spread over the cluster before parsing."""
-    return tables.spread(tables.messages(spark, folder).select(*columns))
+    """The message table's ``columns``; nothing else is read."""
+    return tables.messages(spark, folder).select(*columns)
 
 
 def _shipped(spark: SparkSession, folder: str) -> RuleSet | StoredRuleSet:
@@ -222,7 +222,7 @@ def heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
     raw = _messages(spark, folder, ["value"])
     accounts = parsed_messages(raw, (), ("customerAccountNumber",))
     total = tables.messages(spark, folder).select(F.count(F.lit(1))).scalar()
-    return sketches.heavy_hitters(accounts, "customerAccountNumber", 0.01, 0.001, total)
+    return sketches.heavy_hitters(accounts, "customerAccountNumber", 0.01, total)
 
 
 def score_source_what_if(spark: SparkSession, folder: str) -> DataFrame:

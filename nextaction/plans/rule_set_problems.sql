@@ -11,15 +11,14 @@ WITH single AS (
   WHERE category IS DISTINCT FROM upper(trim(category)) OR value IS DISTINCT FROM upper(trim(value))
 ),
 live AS (
-  SELECT ruleset, rule, category, value,
-         coalesce(min_confidence, 0) AS lo, coalesce(max_confidence, 101) AS hi
-  FROM rule_sets
+  SELECT *, row_number() OVER () AS n, coalesce(min_confidence, 0) AS lo, coalesce(max_confidence, 101) AS hi
+  FROM (SELECT DISTINCT ruleset, rule_id, rule, category, value, min_confidence, max_confidence, outcome FROM rule_sets)
   WHERE category IS NOT NULL AND coalesce(min_confidence, 0) < coalesce(max_confidence, 101)
 ),
 overlapping AS (
   SELECT DISTINCT a.ruleset, least(a.rule, b.rule) AS rule, 'overlap' AS problem, greatest(a.rule, b.rule) AS other_rule
   FROM live a JOIN live b
-    ON a.ruleset = b.ruleset AND a.category = b.category AND a.rule < b.rule
+    ON a.ruleset = b.ruleset AND a.category = b.category AND a.n < b.n
    AND (a.value = b.value OR a.value IS NULL OR b.value IS NULL)
    AND greatest(a.lo, b.lo) < least(a.hi, b.hi)
 )

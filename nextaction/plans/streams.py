@@ -60,7 +60,7 @@ def decide_message_stream(spark: SparkSession, folder: str) -> DataFrame:
         trigger="available_now",
     )
     run_to_end(query)
-    return spark.read.parquet(f"{work}/sink")
+    return spark.read.schema("value string").parquet(f"{work}/sink")
 
 
 def decide_landed_files_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def decide_landed_files_stream(spark: SparkSession, folder: str) -> DataFrame:
         trigger="available_now",
     )
     run_to_end(query)
-    return spark.read.parquet(f"{work}/sink")
+    return spark.read.schema("landed_file string, value string").parquet(f"{work}/sink")
 
 
 def outcome_counts_by_hour(spark: SparkSession, folder: str) -> DataFrame:

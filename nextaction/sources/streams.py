@@ -41,12 +41,24 @@ def read_stream(
     return reader.load(path) if path is not None else reader.load()
 
 
-def read_topic(
-    spark: SparkSession, brokers: str, topic: str, options: Mapping[str, str] | None = None
+def read_records(
+    spark: SparkSession,
+    source: str,
+    fmt: str = "parquet",
+    schema: StructType = MESSAGE_SCHEMA,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Subscribe to one broker topic."""
-    opts = {"kafka.bootstrap.servers": brokers, "subscribe": topic, **dict(options or {})}
-    return read_stream(spark, None, BROKER_FORMAT, options=opts)
+    """Stream records from a folder, or from the broker topic that ``source`` names.
+
+    Broker options that choose topics themselves (``subscribePattern``, ``assign``)
+    take the place of ``source``.
+    """
+    if fmt != BROKER_FORMAT:
+        return read_stream(spark, source, fmt, schema, options)
+    chosen = dict(options or {})
+    if not chosen.keys() & {"subscribe", "subscribePattern", "assign"}:
+        chosen["subscribe"] = source
+    return read_stream(spark, None, fmt, schema, chosen)
 
 
 def write_stream(
@@ -91,17 +103,18 @@ def trigger_options(trigger: str) -> dict:
     return {"processingTime": trigger}
 
 
-def write_topic(
+def write_records(
     df: DataFrame,
-    brokers: str,
-    topic: str,
+    sink: str,
     checkpoint: str,
-    trigger: str = "continuous",
+    fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    trigger: str = "continuous",
 ) -> StreamingQuery:
-    """Publish each row's ``value`` (and ``key`` if present) to a broker topic."""
-    opts = {"kafka.bootstrap.servers": brokers, "topic": topic, **dict(options or {})}
-    return write_stream(df, None, checkpoint, BROKER_FORMAT, opts, trigger)
+    """Append rows to a folder, or publish their ``value`` to the broker topic that ``sink`` names."""
+    if fmt != BROKER_FORMAT:
+        return write_stream(df, sink, checkpoint, fmt, options, trigger)
+    return write_stream(df, None, checkpoint, fmt, {"topic": sink, **dict(options or {})}, trigger)
 
 
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:

@@ -7,7 +7,6 @@ down, so jobs only name the columns they need.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -93,23 +92,3 @@ def rule_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "events")
-
-
-def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Spread a batch input over the cluster when its scan would leave cores idle.
-
-    Parsing every payload is the costly step of message jobs.  A source that
-    yields fewer splits than the default parallelism (a single large row
-    group, a compressed file) would parse on a few cores only, so it is
-    round-robin repartitioned to ``per_core`` tasks per core first.  Inputs
-    with at least one split per core - any large table - are returned
-    unchanged: re-shuffling raw payloads costs more than it gains there.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        return df  # Spark Connect: split counts are not visible to the client.
-    if splits >= cores:
-        return df
-    return df.repartition(cores * per_core)

@@ -28,7 +28,7 @@ from nextaction.operators.decide import decide_events, decide_messages, parsed_m
 from nextaction.operators.decision_table import StoredRuleSet
 from nextaction.operators.rules import RuleSet
 from nextaction.operators.upsert import merge_responses
-from nextaction.sources.streams import read_stream, trigger_options, write_stream
+from nextaction.sources.streams import read_records, read_stream, trigger_options, write_records, write_stream
 from nextaction.sources.tables import CARD_EVENT_SCHEMA
 
 #: Columns of the hourly monitor's result.
@@ -61,16 +61,12 @@ def start_decision_service(
 ) -> StreamingQuery:
     """Start the service from ``source`` to ``sink``; all three locations are required.
 
-    For a broker, pass ``source_format="kafka"`` with the subscription in
-    ``source_options`` (``source`` then names the topic and is only checked),
-    and ``sink_format="kafka"`` with ``topic`` in ``sink_options``.
+    With ``source_format="kafka"`` or ``sink_format="kafka"``, ``source`` or ``sink``
+    names the topic and the options give ``kafka.bootstrap.servers``.
     """
     _require(source=source, sink=sink, checkpoint=checkpoint)
-    path = None if source_format == "kafka" else source
-    records = read_stream(spark, path, source_format, MESSAGE_SCHEMA, source_options)
-    out = responses(records, ruleset, seed)
-    sink_path = None if sink_format == "kafka" else sink
-    return write_stream(out, sink_path, checkpoint, sink_format, sink_options, trigger)
+    records = read_records(spark, source, source_format, MESSAGE_SCHEMA, source_options)
+    return write_records(responses(records, ruleset, seed), sink, checkpoint, sink_format, sink_options, trigger)
 
 
 def decided_records(
@@ -92,6 +88,7 @@ def start_ruleset_service(
     ruleset: RuleSet | StoredRuleSet,
     source_options: Mapping[str, str] | None = None,
     trigger: str = "continuous",
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """The service writing (topic, partition, offset, ruleset, nextEvent) per record.
 
@@ -99,7 +96,7 @@ def start_ruleset_service(
     runs can be audited.  Rules are applied as a broadcast decision table.
     """
     _require(source=source, sink=sink, checkpoint=checkpoint)
-    records = read_stream(spark, source, "parquet", MESSAGE_SCHEMA, source_options)
+    records = read_records(spark, source, source_format, MESSAGE_SCHEMA, source_options)
     decided = decided_records(records, ruleset).select(
         *RECORD_COLUMNS, F.lit(ruleset.name).alias("ruleset"), "nextEvent"
     )
@@ -158,6 +155,7 @@ def start_hourly_monitor(
     source_options: Mapping[str, str] | None = None,
     trigger: str = "continuous",
     watermark_delay: str | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Responses per next action per broker hour, kept across restarts.
 
@@ -172,7 +170,7 @@ def start_hourly_monitor(
     continues them.
     """
     _require(source=source, sink=sink, checkpoint=checkpoint)
-    records = read_stream(spark, source, "parquet", MESSAGE_SCHEMA, source_options)
+    records = read_records(spark, source, source_format, MESSAGE_SCHEMA, source_options)
     if watermark_delay:
         records = records.withWatermark("timestamp", watermark_delay)
     parsed = parsed_messages(records, ("timestamp",), ("eventId", "eventCategory", "eventValue"))
@@ -191,7 +189,7 @@ def start_hourly_monitor(
 
 def read_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The monitor's current counts: the newest row of each (hour, outcome)."""
-    written = spark.read.parquet(sink)
+    written = spark.read.schema("window_start timestamp, nextEvent string, rows long, batch_id long").parquet(sink)
     latest = written.groupBy("window_start", "nextEvent").agg(
         F.max_by("rows", "batch_id").alias("rows")
     )
@@ -214,6 +212,7 @@ def start_responses_upsert(
     ruleset: RuleSet | StoredRuleSet,
     source_options: Mapping[str, str] | None = None,
     trigger: str = "continuous",
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Keep one response per event id in ``table`` as messages stream in.
 
@@ -223,7 +222,7 @@ def start_responses_upsert(
     in broker-time order, each id keeps its earliest response.
     """
     _require(source=source, sink=table, checkpoint=checkpoint)
-    records = read_stream(spark, source, "parquet", MESSAGE_SCHEMA, source_options)
+    records = read_records(spark, source, source_format, MESSAGE_SCHEMA, source_options)
     parsed = parsed_messages(records, (*RECORD_COLUMNS, "timestamp"), ("eventId", "eventCategory", "eventValue"))
     decided = decide_events(parsed, ruleset).withColumn("value", response_json("eventId", "nextEvent"))
     writer = decided.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_merge_batch(table))

@@ -108,7 +108,7 @@ def test_driver_and_spark_validation_agree(spark, data_root, folder_name):
     rules = tables.rule_table(spark, f"{data_root}/{folder_name}")
     spark_found = {tuple(r) for r in validate_rule_table(rules).collect()}
     by_set = {}
-    for r in rules.collect():
+    for r in dict.fromkeys(rules.drop("note").collect()):
         by_set.setdefault(r.ruleset, []).append(
             Rule(r.rule, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome)
         )
@@ -150,3 +150,35 @@ def test_large_table_paths_for_counts_and_what_if(spark, sf_mid):
     assert spark_rows(decisions.ruleset_what_if(spark, sf_mid, max_snapshot_rules=2)) == spark_rows(
         decisions.ruleset_what_if(spark, sf_mid)
     )
+
+
+@pytest.mark.parametrize("limit", [1, 10_000])
+def test_sets_of_any_size_are_judged_alike(spark, limit):
+    from nextaction.operators.decision_table import choose_ruleset
+
+    rows = [
+        ("same name", "A", "C", "V", None, 60, "o"),
+        ("same name", "A", "C", "V", 40, None, "p"),
+        ("tab", "A", "C\t", "V", None, None, "o"),
+        ("tab", "B", "D", "V", None, None, "o"),
+        ("repeated", "A", "C", "V", None, None, "o"),
+        ("repeated", "A", "C", "V", None, None, "o"),
+        ("two apart", "A", "C", "V", None, None, "o"),
+        ("two apart", "A", "D", "V", None, None, "o"),
+    ]
+    rules = _rules(spark, rows)
+    with pytest.raises(RuleSetError, match="A:overlap/A"):
+        choose_ruleset(rules, "same name", max_snapshot_rules=limit)
+    with pytest.raises(ValueError, match="repeats a rule name"):
+        choose_ruleset(rules, "two apart", max_snapshot_rules=limit)
+    for name in ("tab", "repeated"):
+        assert choose_ruleset(rules, name, max_snapshot_rules=limit).name == name
+
+
+def test_outcome_jobs_push_category_and_value_to_the_scan(spark, sf_small):
+    from nextaction.plans import decisions
+
+    for job in (decisions.approved_transactions, decisions.closed_disputes, decisions.late_payment_waivers):
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        pushed = plan[plan.index("PushedFilters: [") :].split("\n")[0]
+        assert "eventCategory" in pushed
