@@ -49,7 +49,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of sources weighted 3 : 1 : 2 takes of every document."""
     words = table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mixing.with_copies(words).select(
+    return mixing.with_copies(words, carry=["doc_id"]).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
 
