@@ -21,7 +21,7 @@ from nextaction.functions.messages import (
     response_json,
 )
 from nextaction.functions.scoring import DEFAULT_SEED, with_confidence
-from nextaction.operators.decision_table import StoredRuleSet, apply_decision_table, apply_stored_rules
+from nextaction.operators.decision_table import StoredRuleSet, apply_stored_rules
 from nextaction.operators.rules import RuleSet, apply_rules
 
 #: The parsed fields a decision needs; parsing only these is cheaper.
@@ -33,19 +33,15 @@ def decide_events(
     ruleset: RuleSet | StoredRuleSet,
     seed: int = DEFAULT_SEED,
     score_mode: str = "hash",
-    use_table: bool = False,
 ) -> DataFrame:
     """Add ``confidence`` and ``nextEvent`` (and ``rule`` when applied as a table).
 
-    A :class:`RuleSet` is applied as one ``CASE`` column, or with
-    ``use_table`` as a broadcast decision table; a :class:`StoredRuleSet`
-    (too large for the driver) is applied with joins.
+    A :class:`RuleSet`, written in code, is applied as one ``CASE`` column; a
+    :class:`StoredRuleSet` is joined as a decision table.
     """
     scored = with_confidence(events, seed=seed, mode=score_mode)
     if isinstance(ruleset, StoredRuleSet):
         return apply_stored_rules(scored, ruleset)
-    if use_table:
-        return apply_decision_table(scored, ruleset)
     return apply_rules(scored, ruleset)
 
 

@@ -7,40 +7,23 @@ minimum is inclusive, the maximum exclusive, null means unbounded.
 Before a set is used it is validated (:func:`validate_rule_table`); a set with
 problems is refused, so no event can match two rules.  A job takes one
 snapshot of the set when it starts (:func:`load_ruleset`), so a rule change
-takes effect at the next start and never half-way through a run.
+takes effect at the next start and never half-way through a run.  Snapshots are
+tables, checked and applied by Spark in the same way whatever their size.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from nextaction.operators.rules import DEFAULT_OUTCOME, Rule, RuleSet
-from nextaction.session import shared_root
+from nextaction.session import new_work_dir
 
 RULE_COLUMNS = ("rule", "category", "value", "min_confidence", "max_confidence", "outcome")
 
-RULE_SCHEMA = T.StructType(
-    [
-        T.StructField("rule", T.StringType(), True),
-        T.StructField("category", T.StringType(), True),
-        T.StructField("value", T.StringType(), True),
-        T.StructField("min_confidence", T.IntegerType(), True),
-        T.StructField("max_confidence", T.IntegerType(), True),
-        T.StructField("outcome", T.StringType(), True),
-    ]
-)
-
-#: Largest rule set taken to the driver as a snapshot.  Rule sets are policy,
-#: not data: a few dozen rules.  Larger sets are refused with a clear message
-#: rather than pulled whole through the driver.
-MAX_SNAPSHOT_RULES = 10_000
-
 #: Problem codes, one per kind of defect.
 PROBLEMS = ("no_category", "no_outcome", "empty_range", "not_canonical", "overlap")
 
@@ -50,14 +33,14 @@ HIGHEST_EXCLUSIVE = 101
 
 
 class RuleSetError(ValueError):
-    """A rule set that must not be used: unknown, empty, too large or invalid."""
+    """A rule set that must not be used: unknown or invalid."""
 
 
-def _lo(prefix: str = "") -> F.Column:
+def _lo(prefix: str = "") -> Column:
     return F.coalesce(F.col(f"{prefix}min_confidence"), F.lit(LOWEST_SCORE))
 
 
-def _hi(prefix: str = "") -> F.Column:
+def _hi(prefix: str = "") -> Column:
     return F.coalesce(F.col(f"{prefix}max_confidence"), F.lit(HIGHEST_EXCLUSIVE))
 
 
@@ -142,57 +125,6 @@ def validate_rule_table(rules: DataFrame) -> DataFrame:
     return single.unionByName(pairs).distinct()
 
 
-def snapshot_problems(rules: Sequence[Rule]) -> list[tuple[str, str, str | None]]:
-    """The problems of one rule set's snapshot, as ``(rule, problem, other_rule)``.
-
-    Same checks as :func:`validate_rule_table`, run on the driver over a
-    snapshot whose size is bounded by ``MAX_SNAPSHOT_RULES``.  Overlaps are
-    found per category with a sweep over score ranges sorted by their lower
-    bound, so the work grows with the number of overlaps found, not with all
-    pairs of rules.
-    """
-    found: set[tuple[str, str, str | None]] = set()
-    for r in rules:
-        if r.category is None:
-            found.add((r.name, "no_category", None))
-        if r.outcome is None:
-            found.add((r.name, "no_outcome", None))
-        if r.min_confidence is not None and r.max_confidence is not None and r.min_confidence >= r.max_confidence:
-            found.add((r.name, "empty_range", None))
-        for text in (r.category, r.value):
-            if text is not None and text != text.strip(" ").upper():
-                found.add((r.name, "not_canonical", None))
-
-    by_category: dict[str, dict[str | None, list[tuple[int, int, str]]]] = {}
-    for r in rules:
-        lo = LOWEST_SCORE if r.min_confidence is None else r.min_confidence
-        hi = HIGHEST_EXCLUSIVE if r.max_confidence is None else r.max_confidence
-        if r.category is None or lo >= hi:
-            continue
-        by_category.setdefault(r.category, {}).setdefault(r.value, []).append((lo, hi, r.name))
-
-    for groups in by_category.values():
-        any_value = groups.get(None, [])
-        values = [v for v in groups if v is not None] or [None]
-        for value in values:
-            ranges = any_value + (groups[value] if value is not None else [])
-            for a, b in _overlapping_pairs(ranges):
-                found.add((min(a, b), "overlap", max(a, b)))
-    return sorted(found, key=lambda p: (p[0], p[1], p[2] or ""))
-
-
-def _overlapping_pairs(ranges: list[tuple[int, int, str]]) -> list[tuple[str, str]]:
-    """All pairs of half-open integer ranges that share an integer (sweep line)."""
-    pairs = []
-    active: list[tuple[int, str]] = []
-    for lo, hi, name in sorted(ranges):
-        while active and active[0][0] <= lo:
-            heapq.heappop(active)
-        pairs.extend((other, name) for _, other in active)
-        heapq.heappush(active, (hi, name))
-    return pairs
-
-
 def valid_ruleset_names(rules: DataFrame) -> DataFrame:
     """Names of the rule sets that have no problem (one column ``ruleset``)."""
     names = rules.select("ruleset").distinct()
@@ -200,19 +132,6 @@ def valid_ruleset_names(rules: DataFrame) -> DataFrame:
     return names.join(bad, "ruleset", "left_anti")
 
 
-def load_ruleset(rules: DataFrame, name: str, default: str = DEFAULT_OUTCOME) -> RuleSet:
-    """Validate the named set and take a snapshot of it as a :class:`RuleSet`.
-
-    Raises :class:`RuleSetError` when the set is unknown, larger than
-    ``MAX_SNAPSHOT_RULES`` (use :func:`choose_ruleset` for sets of any size),
-    or has any problem; no decision job runs on such a set.
-    """
-    chosen = choose_ruleset(rules, name, default)
-    if isinstance(chosen, StoredRuleSet):
-        raise RuleSetError(f"rule set {name!r} has more than {MAX_SNAPSHOT_RULES} rules")
-    return chosen
-
-
 #: Problems named in a refusal; it says so when there are more.
 NAMED_PROBLEMS = 20
 
@@ -225,126 +144,47 @@ def _refusal(name: str, problems: Sequence[tuple[str, str, str | None]]) -> str:
     return f"rule set {name!r} is not valid: {listed}{more}"
 
 
-def _ruleset_from_rows(rows, name: str, default: str) -> RuleSet:
-    snapshot = [
-        Rule(r.rule, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome) for r in dict.fromkeys(rows)
-    ]
-    problems = snapshot_problems(snapshot)
-    if problems:
-        raise RuleSetError(_refusal(name, problems))
-    return RuleSet.of(name, snapshot, default)
+@dataclass(frozen=True)
+class StoredRuleSet:
+    """A validated snapshot of one rule set, kept as a table."""
 
+    name: str
+    rules: DataFrame
+    default: str = DEFAULT_OUTCOME
 
-def load_valid_rulesets(rules: DataFrame, default: str = DEFAULT_OUTCOME) -> list[RuleSet]:
-    """Snapshots of every rule set without problems, in name order.
+    def outcomes(self) -> list[str]:
+        """Every outcome the set can give, default included, without repeats."""
+        given = self.rules.select("outcome").distinct().orderBy("outcome").collect()
+        return list(dict.fromkeys([*(r.outcome for r in given), self.default]))
 
-    The whole rule table is taken in one read (its size checked against
-    ``MAX_SNAPSHOT_RULES``) and each set is validated like :func:`load_ruleset`.
-    """
-    stored = [c for c in ("ruleset", *RULE_COLUMNS, "rule_id") if c in rules.columns]
-    rows = rules.select(*stored).limit(MAX_SNAPSHOT_RULES + 1).collect()
-    if len(rows) > MAX_SNAPSHOT_RULES:
-        raise RuleSetError(f"rule table has more than {MAX_SNAPSHOT_RULES} rules")
-    by_set: dict[str, list[Rule]] = {}
-    for r in dict.fromkeys(rows):
-        by_set.setdefault(r.ruleset, []).append(
-            Rule(r.rule, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome)
-        )
-    valid = []
-    for name in sorted(n for n in by_set if n is not None):
-        snapshot = sorted(by_set[name], key=lambda rule: rule.name)
-        if not snapshot_problems(snapshot):
-            valid.append(RuleSet.of(name, snapshot, default))
-    return valid
+    def compiled(self) -> RuleSet:
+        """The same rules as ``CASE`` columns, for SQL functions, whose text must spell out every rule."""
+        return RuleSet.of(self.name, [Rule(*r) for r in self.rules.select(*RULE_COLUMNS).orderBy("rule").collect()], self.default)
 
 
-def ruleset_frame(spark: SparkSession, ruleset: RuleSet) -> DataFrame:
-    """The snapshot as a small table written into the plan as literals.
+def snapshot_rules(rules: DataFrame) -> DataFrame:
+    """Write the rules, each once, to the shared work folder and read them back.
 
-    Built from literal structs, it needs no Python-side data source, so the
-    plan stays in the JVM and the broadcast is of a few rows.
+    Later changes to the rule table do not reach a job that reads the copy, and
+    Spark knows the copy's size when it plans a join.
     """
-    if not ruleset.rules:
-        return spark.createDataFrame([], RULE_SCHEMA)
-    rows = F.array(
-        *[
-            F.struct(
-                *[
-                    F.lit(v).cast(field.dataType).alias(field.name)
-                    for v, field in zip(
-                        (r.name, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome),
-                        RULE_SCHEMA.fields,
-                    )
-                ]
-            )
-            for r in ruleset.rules
-        ]
-    )
-    return spark.range(1).select(F.inline(rows))
+    path = new_work_dir(rules.sparkSession, "rules")
+    once = distinct_rules(rules)
+    once.write.parquet(path)
+    return rules.sparkSession.read.schema(once.schema).parquet(path)
 
 
-def apply_decision_table(
-    df: DataFrame,
-    ruleset: RuleSet,
-    category: str = "eventCategory",
-    value: str = "eventValue",
-    confidence: str = "confidence",
-    out: str = "nextEvent",
-    rule_out: str = "rule",
-) -> DataFrame:
-    """Decide each row by joining it with the rule table; never adds rows.
+def load_ruleset(rules: DataFrame, name: str, default: str = DEFAULT_OUTCOME) -> StoredRuleSet:
+    """Take a snapshot of the named set and validate it.
 
-    The rule snapshot is broadcast (its size is bounded by
-    ``MAX_SNAPSHOT_RULES``), so the event side is never shuffled.  The hash key
-    is the category; value and score range are checked in the join condition.
-    A validated set matches at most one rule per row, so the left join keeps
-    the row count.
+    Raises :class:`RuleSetError` when the set is unknown, has any problem or gives
+    two rules one name; no decision job runs on such a set.
     """
-    spark = df.sparkSession
-    rules = F.broadcast(ruleset_frame(spark, ruleset)).alias("r")
-    events = df.alias("e")
-    cond = (
-        (F.col(f"e.{category}") == F.col("r.category"))
-        & (F.col("r.value").isNull() | (F.col(f"e.{value}") == F.col("r.value")))
-        & (F.col("r.min_confidence").isNull() | (F.col(f"e.{confidence}") >= F.col("r.min_confidence")))
-        & (F.col("r.max_confidence").isNull() | (F.col(f"e.{confidence}") < F.col("r.max_confidence")))
-    )
-    joined = events.join(rules, cond, "left")
-    return joined.select(
-        "e.*",
-        F.col("r.rule").alias(rule_out),
-        F.coalesce(F.col("r.outcome"), F.lit(ruleset.default)).alias(out),
-    )
-
-
-@dataclass(frozen=True)
-class StoredRuleSet:
-    """A validated rule set kept as a table snapshot instead of on the driver.
-
-    Used for sets larger than ``MAX_SNAPSHOT_RULES``: the rows are
-    checkpointed into the session's shared checkpoint folder when the job
-    starts, so later changes to the rule table do not reach a running job.
-    """
-
-    name: str
-    rules: DataFrame
-    default: str = DEFAULT_OUTCOME
-
-
-def snapshot_rule_table(rules: DataFrame, name: str, default: str = DEFAULT_OUTCOME) -> StoredRuleSet:
-    """Checkpoint and validate one rule set without taking it to the driver."""
-    shared_root(rules.sparkSession)
-    chosen = distinct_rules(rules.filter(F.col("ruleset") == F.lit(name))).drop("ruleset")
-    snapshot = chosen.checkpoint(eager=True)
+    snapshot = snapshot_rules(rules.filter(F.col("ruleset") == F.lit(name)))
     if snapshot.isEmpty():
         raise RuleSetError(f"no rule set named {name!r}")
-    problems = (
-        validate_rule_table(snapshot.withColumn("ruleset", F.lit(name)))
-        .select("rule", "problem", "other_rule")
-        .orderBy("rule", "problem")
-        .limit(NAMED_PROBLEMS + 1)
-        .collect()
-    )
+    found = validate_rule_table(snapshot).select("rule", "problem", "other_rule")
+    problems = found.orderBy("rule", "problem", "other_rule").limit(NAMED_PROBLEMS + 1).collect()
     if problems:
         raise RuleSetError(_refusal(name, problems))
     if not snapshot.groupBy("rule").count().filter("count > 1").isEmpty():
@@ -352,31 +192,48 @@ def snapshot_rule_table(rules: DataFrame, name: str, default: str = DEFAULT_OUTC
     return StoredRuleSet(name, snapshot, default)
 
 
-def choose_ruleset(
-    rules: DataFrame,
-    name: str,
-    default: str = DEFAULT_OUTCOME,
-    max_snapshot_rules: int = MAX_SNAPSHOT_RULES,
-) -> RuleSet | StoredRuleSet:
-    """A validated snapshot of the named set, on the driver when it is small enough.
+def load_or_reuse(rules: DataFrame, known: RuleSet) -> RuleSet | StoredRuleSet:
+    """``known`` itself where the table's set of that name holds exactly its rules, else the stored set.
 
-    One bounded read takes at most ``max_snapshot_rules + 1`` rows.  Sets that
-    fit become a :class:`RuleSet` (compiled to ``CASE`` columns or broadcast);
-    larger sets stay a table (:class:`StoredRuleSet`), checkpointed and applied
-    with ordinary joins.
+    A policy that is also written in code then stays a ``CASE`` column, which scans can
+    use to skip rows, and still follows the table when somebody changes it there.
     """
-    rows = (
-        rules.filter(F.col("ruleset") == F.lit(name))
-        .select(*[c for c in (*RULE_COLUMNS, "rule_id") if c in rules.columns])
-        .orderBy("rule")
-        .limit(max_snapshot_rules + 1)
-        .collect()
+    stored = rules.filter(F.col("ruleset") == F.lit(known.name)).select(*RULE_COLUMNS).distinct()
+    rows = stored.limit(len(known.rules) + 1).collect()
+    if {Rule(*r) for r in rows} == set(known.rules):
+        return known
+    return load_ruleset(rules, known.name, known.default)
+
+
+def _tens(score: Column) -> Column:
+    """The ten a score lies in; those outside 0 to 100, and null, count to the nearest end."""
+    return F.floor(F.greatest(F.least(F.coalesce(score, F.lit(0)), F.lit(100)), F.lit(0)) / 10).cast("int")
+
+
+def by_score_tens(rules: DataFrame) -> DataFrame:
+    """Each rule once for every ten of scores it covers (``tens``).
+
+    With few categories, joining on them alone would send a hot one to a single task;
+    scores are spread evenly, so their tens split it, for streams too.
+    """
+    last = F.coalesce(F.col("max_confidence") - 1, F.lit(100))
+    return rules.withColumn("tens", F.explode(F.sequence(_tens(F.col("min_confidence")), _tens(last))))
+
+
+def in_range(confidence: Column) -> Column:
+    """Whether a score lies in a rule's range."""
+    return (F.col("min_confidence").isNull() | (confidence >= F.col("min_confidence"))) & (
+        F.col("max_confidence").isNull() | (confidence < F.col("max_confidence"))
     )
-    if not rows:
-        raise RuleSetError(f"no rule set named {name!r}")
-    if len(rows) <= max_snapshot_rules:
-        return _ruleset_from_rows(rows, name, default)
-    return snapshot_rule_table(rules, name, default)
+
+
+def matching(rules: DataFrame, category: Column, confidence: Column, value: Column | None = None) -> Column:
+    """Join condition between events and rules prepared by :func:`by_score_tens`.
+
+    Pass ``value`` for rules that name one, and leave it out for those that take any.
+    """
+    same = (category == rules["category"]) & (_tens(confidence) == rules["tens"]) & in_range(confidence)
+    return same if value is None else same & (value == rules["value"])
 
 
 def apply_stored_rules(
@@ -388,32 +245,22 @@ def apply_stored_rules(
     out: str = "nextEvent",
     rule_out: str = "rule",
 ) -> DataFrame:
-    """Decide each row with a table snapshot of rules; never adds rows.
+    """Decide each row by joining it with the rules; never adds rows.
 
-    Rules naming a value join on (category, value); rules for any value join
-    on category.  No broadcast is forced: adaptive execution broadcasts a side
-    only when its measured size allows, and otherwise plans a sort-merge join
-    whose skewed partitions it splits.  A validated set gives each row at most
-    one match across both joins.
+    Rules naming a value join on category and value, rules for any value on
+    category alone, both also on the ten the score lies in.  No broadcast is forced:
+    Spark knows the snapshot's size and broadcasts it when it is small.  A validated
+    set gives each row at most one match across both joins.
     """
-
-    def in_range(alias: str):
-        conf = F.col(f"e.{confidence}")
-        return (F.col(f"{alias}.min_confidence").isNull() | (conf >= F.col(f"{alias}.min_confidence"))) & (
-            F.col(f"{alias}.max_confidence").isNull() | (conf < F.col(f"{alias}.max_confidence"))
-        )
-
-    exact = stored.rules.filter(F.col("value").isNotNull()).alias("x")
-    anyvalue = stored.rules.filter(F.col("value").isNull()).alias("w")
-    events = df.alias("e")
-    first = events.join(
-        exact,
-        (F.col(f"e.{category}") == F.col("x.category")) & (F.col(f"e.{value}") == F.col("x.value")) & in_range("x"),
-        "left",
-    )
-    both = first.join(anyvalue, (F.col(f"e.{category}") == F.col("w.category")) & in_range("w"), "left")
+    events = df.select(F.struct(*df.columns).alias("_event"))
+    cat, val, conf = (F.col("_event").getField(c) for c in (category, value, confidence))
+    tens = by_score_tens(stored.rules)
+    exact, any_value = tens.filter("value is not null"), tens.filter("value is null")
+    found = F.struct("rule", "outcome")
+    first = events.join(exact, matching(exact, cat, conf, val), "left").select("_event", found.alias("_exact"))
+    both = first.join(any_value, matching(any_value, cat, conf), "left").select("_event", "_exact", found.alias("_any"))
     return both.select(
-        "e.*",
-        F.coalesce(F.col("x.rule"), F.col("w.rule")).alias(rule_out),
-        F.coalesce(F.col("x.outcome"), F.col("w.outcome"), F.lit(stored.default)).alias(out),
+        "_event.*",
+        F.coalesce("_exact.rule", "_any.rule").alias(rule_out),
+        F.coalesce("_exact.outcome", "_any.outcome", F.lit(stored.default)).alias(out),
     )

@@ -11,68 +11,63 @@ a hot key never gathers its rows in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _outcome_bits(outcomes: Sequence[str]) -> dict[str, dict[str, int]]:
+    """A bit for every outcome, 63 to a column: column name -> outcome -> bit."""
+    return {f"_seen_{at}": {o: 1 << i for i, o in enumerate(outcomes[at : at + 63])} for at in range(0, len(outcomes), 63)}
 
-def duplicate_event_ids(decided: DataFrame, outcomes: Sequence[str] | None = None) -> DataFrame:
+
+def _seen(bits: dict[str, dict[str, int]]) -> list[Column]:
+    """The outcomes of a group's rows as bit sets, which hash aggregation holds in place."""
+    columns = []
+    for name, each in bits.items():
+        index = F.create_map(*[F.lit(x) for o, bit in each.items() for x in (o, bit)])
+        columns.append(F.bit_or(F.element_at(index, F.col("nextEvent")).cast("bigint")).alias(name))
+    return columns
+
+
+def _number_seen(bits: dict[str, dict[str, int]]) -> Column:
+    return reduce(Column.__add__, [F.coalesce(F.bit_count(name), F.lit(0)) for name in bits]).cast("bigint")
+
+
+def duplicate_event_ids(decided: DataFrame, outcomes: Sequence[str]) -> DataFrame:
     """Event ids seen in two or more rows: rows, distinct records, topics, outcomes.
 
-    With the rule set's possible ``outcomes`` known (at most 63), the counts
-    are built in three hash aggregations with primitive buffers: per record
-    (id, topic, partition, offset), then per (id, topic), then per id, each
-    level partially aggregated before its shuffle, with the outcomes seen
-    carried as a bit set (``bit_or``, counted with ``bit_count``).  A hot id
-    therefore collapses map-side at every level.  Otherwise one distinct
-    aggregate (records) is combined with small per-id sets of topics and
-    outcomes.
+    ``outcomes`` lists every next action that can occur.  The counts are built in
+    three hash aggregations: per record (id, topic, partition, offset), then per
+    (id, topic), then per id.  Each is partly done before its shuffle, so the rows
+    of a hot id never gather in one task.
     """
+    bits = _outcome_bits(outcomes)
+    merged = [F.bit_or(name).alias(name) for name in bits]
     rows = decided.filter(F.col("eventId").isNotNull())
-    if outcomes is not None and 0 < len(outcomes) <= 63:
-        index = F.create_map(*[c for i, o in enumerate(outcomes) for c in (F.lit(o), F.lit(i))])
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.element_at(index, F.col("nextEvent")))
-        per_record = rows.groupBy("eventId", "topic", "partition", "offset").agg(
-            F.count(F.lit(1)).alias("n"), F.bit_or(bit).alias("seen")
-        )
-        per_topic = per_record.groupBy("eventId", "topic").agg(
-            F.sum("n").alias("n"), F.count(F.lit(1)).alias("records"), F.bit_or("seen").alias("seen")
-        )
-        per_id = per_topic.groupBy("eventId").agg(
-            F.sum("n").alias("rows"),
-            F.sum("records").alias("records"),
-            F.count(F.lit(1)).alias("topics"),
-            F.bit_count(F.bit_or("seen")).cast("bigint").alias("outcomes"),
-        )
-        return per_id.filter(F.col("rows") >= 2)
-    return (
-        rows.groupBy("eventId")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("topic", "partition", "offset").alias("records"),
-            F.size(F.collect_set("topic")).cast("bigint").alias("topics"),
-            F.size(F.collect_set("nextEvent")).cast("bigint").alias("outcomes"),
-        )
-        .filter(F.col("rows") >= 2)
+    per_record = rows.groupBy("eventId", "topic", "partition", "offset").agg(F.count(F.lit(1)).alias("n"), *_seen(bits))
+    per_topic = per_record.groupBy("eventId", "topic").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("records"), *merged
     )
+    per_id = per_topic.groupBy("eventId").agg(
+        F.sum("n").alias("rows"), F.sum("records").alias("records"), F.count(F.lit(1)).alias("topics"), *merged
+    )
+    repeated = per_id.filter(F.col("rows") >= 2)
+    return repeated.select("eventId", "rows", "records", "topics", _number_seen(bits).alias("outcomes"))
 
 
-def conflicting_decisions(decided: DataFrame) -> DataFrame:
+def conflicting_decisions(decided: DataFrame, outcomes: Sequence[str]) -> DataFrame:
     """Event ids whose rows got two or more different next actions.
 
-    ``outcomes`` is the sorted list of distinct actions; it is bounded by the
-    number of outcomes a rule set has, whatever the number of rows.
+    ``outcomes`` lists every next action that can occur; the result's ``outcomes``
+    is the sorted list of those an id got.
     """
-    return (
-        decided.filter(F.col("eventId").isNotNull())
-        .groupBy("eventId")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.array_sort(F.collect_set("nextEvent")).alias("outcomes"),
-        )
-        .filter(F.size("outcomes") >= 2)
-    )
+    bits = _outcome_bits(outcomes)
+    per_id = decided.filter(F.col("eventId").isNotNull()).groupBy("eventId").agg(F.count(F.lit(1)).alias("rows"), *_seen(bits))
+    got = [F.when(F.col(name).bitwiseAND(F.lit(bit)) != 0, F.lit(o)) for name, each in bits.items() for o, bit in each.items()]
+    conflicting = per_id.filter(_number_seen(bits) >= 2)
+    return conflicting.select("eventId", "rows", F.array_sort(F.array_compact(F.array(*got))).alias("outcomes"))
 
 
 def partition_offset_summary(messages: DataFrame) -> DataFrame:

@@ -2,65 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextaction.operators.decision_table import StoredRuleSet, apply_stored_rules
-from nextaction.operators.rules import RuleSet, apply_rules
+from nextaction.operators.decision_table import StoredRuleSet, apply_stored_rules, by_score_tens, in_range, matching
+from nextaction.operators.rules import DEFAULT_OUTCOME, RuleSet, apply_rules
+
+#: All that rules look at.
+CASE_FIELDS = ("eventCategory", "eventValue", "confidence")
+
+
+def counted_cases(scored: DataFrame) -> DataFrame:
+    """``cases``: how many rows there are of each category, value and score."""
+    return scored.groupBy(*CASE_FIELDS).agg(F.count(F.lit(1)).alias("cases"))
 
 
-def rule_hit_counts(scored: DataFrame, rulesets: Sequence[RuleSet]) -> DataFrame:
-    """Hits of every rule of each given set, plus each set's unmatched rows.
+def rule_hit_counts(scored: DataFrame, rules: DataFrame, default: str = DEFAULT_OUTCOME) -> DataFrame:
+    """Hits of every rule in ``rules``, plus each set's unmatched rows.
 
-    Every set compiles to a ``CASE`` naming the matching rule, so all sets are
-    applied in one narrow pass over the events.  Events are counted by the
-    rules that match them in all sets together, and only those few counts are
-    then split by set.  Rules that never fire are filled with 0 from the
-    snapshots themselves.
+    ``rules`` holds the rules of any number of valid sets.  Rows are first counted by
+    what rules look at, so each is read once and only counts meet the rules.
     """
-    if not rulesets:
-        raise ValueError("no rule set to count")
-    spark = scored.sparkSession
-    matched = [f"_rule_{i}" for i in range(len(rulesets))]
-    together = (
-        scored.select(*[rs.rule_column().alias(name) for rs, name in zip(rulesets, matched)])
-        .groupBy(*matched)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    by_set = F.array(
-        *[F.struct(F.lit(rs.name).alias("ruleset"), F.col(name).alias("rule")) for rs, name in zip(rulesets, matched)]
-    )
-    counts = together.select("n", F.explode(by_set).alias("p")).groupBy("p.ruleset", "p.rule").agg(F.sum("n").alias("hits"))
-    entries = [(rs.name, r.name, r.outcome) for rs in rulesets for r in rs.rules] + [
-        (rs.name, None, rs.default) for rs in rulesets
-    ]
-    catalog = spark.range(1).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).cast("string").alias("ruleset"),
-                        F.lit(rule).cast("string").alias("rule"),
-                        F.lit(outcome).cast("string").alias("outcome"),
-                    )
-                    for name, rule, outcome in entries
-                ]
-            )
-        )
-    )
-    joined = catalog.join(
-        counts,
-        (catalog.ruleset == counts.ruleset) & catalog.rule.eqNullSafe(counts.rule),
-        "left",
-    )
-    return joined.select(
-        catalog.ruleset,
-        catalog.rule,
-        catalog.outcome,
-        F.coalesce(counts.hits, F.lit(0)).cast("bigint").alias("hits"),
+    cases, tens = counted_cases(scored), by_score_tens(rules)
+    exact, any_value = tens.filter("value is not null"), tens.filter("value is null")
+    seen = [F.col(c) for c in ("eventCategory", "confidence", "eventValue")]
+    hits = F.struct("ruleset", "rule", "outcome", "cases")
+    matched = (
+        exact.join(cases, matching(exact, *seen), "left")
+        .select(hits.alias("hit"))
+        .union(any_value.join(cases, matching(any_value, *seen[:2]), "left").select(hits.alias("hit")))
+        .groupBy("hit.ruleset", "hit.rule", "hit.outcome")
+        .agg(F.coalesce(F.sum("hit.cases"), F.lit(0)).alias("hits"))
     )
+    total = F.coalesce(cases.agg(F.sum("cases")).scalar(), F.lit(0))
+    unmatched = matched.groupBy("ruleset").agg((total - F.sum("hits")).alias("hits"))
+    return matched.union(unmatched.select("ruleset", F.lit(None).cast("string"), F.lit(default), "hits"))
+
+
+def decide_with(
+    scored: DataFrame, ruleset: RuleSet | StoredRuleSet, out: str, rule_out: str, confidence: str = "confidence"
+) -> DataFrame:
+    """Add the outcome and matching rule of ``ruleset``, whichever form it has."""
+    apply = apply_stored_rules if isinstance(ruleset, StoredRuleSet) else apply_rules
+    return apply(scored, ruleset, confidence=confidence, out=out, rule_out=rule_out)
 
 
 def what_if(
@@ -68,72 +52,25 @@ def what_if(
 ) -> DataFrame:
     """Rows per (current_outcome, candidate_outcome) pair, unchanged pairs included.
 
-    Sets held on the driver compile to ``CASE`` columns over the same score, so
-    the events are read once and the only shuffle is the small final
-    aggregation; a set kept as a table snapshot is joined instead.
+    Rows are counted by what rules look at before any rule is applied.
     """
-    decided = decide_with(scored, current, "current_outcome", "_current_rule")
+    decided = decide_with(counted_cases(scored), current, "current_outcome", "_current_rule")
     decided = decide_with(decided, candidate, "candidate_outcome", "_candidate_rule")
-    return decided.groupBy("current_outcome", "candidate_outcome").agg(F.count(F.lit(1)).alias("rows"))
+    return decided.groupBy("current_outcome", "candidate_outcome").agg(F.sum("cases").alias("rows"))
 
 
-def decide_with(scored: DataFrame, ruleset: RuleSet | StoredRuleSet, out: str, rule_out: str) -> DataFrame:
-    """Add the outcome and matching rule of ``ruleset``, whichever form it has."""
-    if isinstance(ruleset, StoredRuleSet):
-        return apply_stored_rules(scored, ruleset, out=out, rule_out=rule_out)
-    return apply_rules(scored, ruleset, out=out, rule_out=rule_out)
-
-
-def rule_hit_counts_stored(scored: DataFrame, stored: Sequence[StoredRuleSet]) -> DataFrame:
-    """Rule hits for sets kept as table snapshots: one join pass per set."""
-    parts = []
-    for rs in stored:
-        decided = apply_stored_rules(scored, rs, out="_outcome", rule_out="rule")
-        counts = decided.groupBy("rule").agg(F.count(F.lit(1)).alias("hits"))
-        catalog = rs.rules.select("rule", "outcome").unionByName(
-            rs.rules.sparkSession.range(1).select(
-                F.lit(None).cast("string").alias("rule"), F.lit(rs.default).alias("outcome")
-            )
-        )
-        joined = catalog.join(counts, catalog.rule.eqNullSafe(counts.rule), "left")
-        parts.append(
-            joined.select(
-                F.lit(rs.name).alias("ruleset"),
-                catalog.rule,
-                catalog.outcome,
-                F.coalesce(counts.hits, F.lit(0)).cast("bigint").alias("hits"),
-            )
-        )
-    if not parts:
-        raise ValueError("no rule set to count")
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
-def check_rule_grid(grid: DataFrame, code_rules: RuleSet, stored_rules: RuleSet) -> DataFrame:
-    """Apply rules to a grid of (eventCategory, eventValue, confidence) cases.
-
-    ``matches`` counts the stored rules matching each case (one pass of
-    boolean columns, no join); ``nextEvent`` is the rules written as code and
-    ``table_outcome`` the stored rules applied as a decision table.  For a
-    valid set, ``matches`` is 0 or 1 and the two outcomes agree everywhere.
+def check_rule_grid(grid: DataFrame, code_rules: RuleSet, stored_rules: StoredRuleSet) -> DataFrame:
+    """Apply rules to a grid of different (eventCategory, eventValue, confidence) cases.
+
+    ``matches`` counts the stored rules matching each case; ``nextEvent`` is the rules
+    written as code and ``table_outcome`` the stored rules applied as a decision table.
+    For a valid set, ``matches`` is 0 or 1 and the two outcomes agree everywhere.
     """
-    from nextaction.operators.decision_table import apply_decision_table
-
-    matches = F.lit(0)
-    for rule in stored_rules.rules:
-        matches = matches + F.coalesce(rule.condition(), F.lit(False)).cast("int")
-    cases = grid.select(
-        "eventCategory",
-        "eventValue",
-        "confidence",
-        matches.cast("int").alias("matches"),
-        code_rules.outcome_column().alias("nextEvent"),
-    )
-    decided = apply_decision_table(cases, stored_rules, out="table_outcome", rule_out="_rule")
-    return decided.select("eventCategory", "eventValue", "confidence", "matches", "nextEvent", "table_outcome")
+    fits = (F.col("eventCategory") == F.col("category")) & in_range(F.col("confidence"))
+    fits &= F.col("value").isNull() | (F.col("eventValue") == F.col("value"))
+    matches = grid.join(stored_rules.rules, fits, "left").groupBy(*CASE_FIELDS).agg(F.count("rule").cast("int").alias("matches"))
+    decided = apply_stored_rules(matches, stored_rules, out="table_outcome", rule_out="_rule")
+    return decided.select(*CASE_FIELDS, "matches", code_rules.outcome_column().alias("nextEvent"), "table_outcome")
 
 
 def score_source_what_if(scored: DataFrame, ruleset: RuleSet | StoredRuleSet) -> DataFrame:
@@ -144,16 +81,8 @@ def score_source_what_if(scored: DataFrame, ruleset: RuleSet | StoredRuleSet) ->
     are included, so rows sum to the input row count.
     """
     both = scored.withColumn("_supplied_or_hash", F.coalesce(F.col("supplied"), F.col("confidence")))
-    if isinstance(ruleset, StoredRuleSet):
-        first = apply_stored_rules(both, ruleset, out="hash_outcome", rule_out="_hash_rule")
-        pairs = apply_stored_rules(
-            first, ruleset, confidence="_supplied_or_hash", out="supplied_outcome", rule_out="_supplied_rule"
-        )
-    else:
-        pairs = both.select(
-            ruleset.outcome_column(confidence="confidence").alias("hash_outcome"),
-            ruleset.outcome_column(confidence="_supplied_or_hash").alias("supplied_outcome"),
-        )
+    first = decide_with(both, ruleset, "hash_outcome", "_hash_rule")
+    pairs = decide_with(first, ruleset, "supplied_outcome", "_supplied_rule", confidence="_supplied_or_hash")
     return pairs.groupBy("hash_outcome", "supplied_outcome").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -20,13 +20,10 @@ from nextaction.operators import cards
 from nextaction.operators.decide import decide_events
 from nextaction.operators.deliveries import conflicting_decisions
 from nextaction.operators.decision_table import (
-    MAX_SNAPSHOT_RULES,
     StoredRuleSet,
-    apply_stored_rules,
-    choose_ruleset,
+    load_or_reuse,
     load_ruleset,
-    load_valid_rulesets,
-    snapshot_rule_table,
+    snapshot_rules,
     valid_ruleset_names,
     validate_rule_table,
 )
@@ -34,15 +31,15 @@ from nextaction.operators.reports import confidence_histogram as histogram_of
 from nextaction.operators.rules import RuleSet
 from nextaction.operators.reports import landing_delay_by_file as landing_delay_of
 from nextaction.operators.rulesets import rule_hit_counts as hit_counts_of
-from nextaction.operators.rulesets import changed_decisions, rule_hit_counts_stored, what_if
+from nextaction.operators.rulesets import changed_decisions, what_if
 from nextaction.sources import tables
 
 DECIDED_COLUMNS = (*EVENT_FIELDS, "confidence", "nextEvent")
 
 
 def shipped_ruleset(spark: SparkSession, folder: str) -> RuleSet | StoredRuleSet:
-    """Snapshot of the stored shipped rule set (validated)."""
-    return choose_ruleset(tables.rule_table(spark, folder), cards.SHIPPED_RULESET_NAME)
+    """The shipped rules, as the folder's rule table has them."""
+    return load_or_reuse(tables.rule_table(spark, folder), cards.SHIPPED_RULES)
 
 
 def decide_shared_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,31 +155,17 @@ def roundtrip_card_events(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("eventId", same.alias("same"))
 
 
-def decision_table_decisions(
-    spark: SparkSession,
-    folder: str,
-    ruleset_name: str = "cards_extended",
-    max_snapshot_rules: int = MAX_SNAPSHOT_RULES,
-) -> DataFrame:
-    """Card events decided by a stored rule set chosen by name.
-
-    A set of bounded size is broadcast as a decision table; a larger one is
-    checkpointed and joined without a forced broadcast.
-    """
-    chosen = choose_ruleset(tables.rule_table(spark, folder), ruleset_name, max_snapshot_rules=max_snapshot_rules)
+def decision_table_decisions(spark: SparkSession, folder: str, ruleset_name: str = "cards_extended") -> DataFrame:
+    """Card events decided by a stored rule set chosen by name."""
+    ruleset = load_ruleset(tables.rule_table(spark, folder), ruleset_name)
     events = tables.card_events(spark, folder).select(*EVENT_FIELDS)
-    if isinstance(chosen, StoredRuleSet):
-        decided = apply_stored_rules(with_confidence(events), chosen)
-    else:
-        decided = decide_events(events, chosen, use_table=True)
-    return decided.select(*EVENT_FIELDS, "confidence", "rule", "nextEvent")
+    return decide_events(events, ruleset).select(*EVENT_FIELDS, "confidence", "rule", "nextEvent")
 
 
 def decision_function_calls(spark: SparkSession, folder: str, name: str = "decide_event") -> DataFrame:
     """The whole decision as one named SQL function, called on every card event."""
-    # The function body carries the rules inline, so the set must fit on the driver.
-    ruleset = load_ruleset(tables.rule_table(spark, folder), cards.SHIPPED_RULESET_NAME)
-    register_decision_function(spark, ruleset, name)
+    ruleset = shipped_ruleset(spark, folder)
+    register_decision_function(spark, ruleset.compiled() if isinstance(ruleset, StoredRuleSet) else ruleset, name)
     events = tables.card_events(spark, folder).select(*EVENT_FIELDS)
     return events.select(
         "eventId", F.call_function(name, *[F.col(f) for f in EVENT_FIELDS]).alias("response")
@@ -203,19 +186,11 @@ def confidence_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return histogram_of(scored)
 
 
-def rule_hit_counts(spark: SparkSession, folder: str, max_snapshot_rules: int = MAX_SNAPSHOT_RULES) -> DataFrame:
-    """Hits of every rule of every valid stored set over the card events.
-
-    A rule table of bounded size is validated and compiled on the driver and
-    all sets are counted in one pass; a larger one is validated with Spark and
-    each valid set is applied from a checkpointed snapshot.
-    """
-    rules = tables.rule_table(spark, folder)
+def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of every rule of every valid stored set over the card events."""
+    rules = snapshot_rules(tables.rule_table(spark, folder))
     events = with_confidence(tables.card_events(spark, folder).select("eventId", "eventCategory", "eventValue"))
-    if rules.limit(max_snapshot_rules + 1).count() <= max_snapshot_rules:
-        return hit_counts_of(events, load_valid_rulesets(rules))
-    names = sorted(r.ruleset for r in valid_ruleset_names(rules).collect())
-    return rule_hit_counts_stored(events, [snapshot_rule_table(rules, n) for n in names])
+    return hit_counts_of(events, rules.join(valid_ruleset_names(rules), "ruleset"))
 
 
 def ruleset_what_if(
@@ -223,15 +198,14 @@ def ruleset_what_if(
     folder: str,
     current: str = "cards_default",
     candidate: str = "cards_strict",
-    max_snapshot_rules: int = MAX_SNAPSHOT_RULES,
 ) -> DataFrame:
     """How card-event decisions would move from one stored set to another."""
     rules = tables.rule_table(spark, folder)
     events = with_confidence(tables.card_events(spark, folder).select(*EVENT_FIELDS))
     return what_if(
         events,
-        choose_ruleset(rules, current, max_snapshot_rules=max_snapshot_rules),
-        choose_ruleset(rules, candidate, max_snapshot_rules=max_snapshot_rules),
+        load_ruleset(rules, current),
+        load_ruleset(rules, candidate),
     )
 
 
@@ -242,7 +216,8 @@ def validate_decision_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Card event ids whose rows got different next actions (a replay could flip them)."""
-    return conflicting_decisions(decide_card_events(spark, folder))
+    outcomes = shipped_ruleset(spark, folder).outcomes()
+    return conflicting_decisions(decide_card_events(spark, folder), outcomes)
 
 
 def landing_delay_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +231,6 @@ def ruleset_change_audit(
     folder: str,
     current: str = "cards_default",
     candidate: str = "cards_strict",
-    max_snapshot_rules: int = MAX_SNAPSHOT_RULES,
 ) -> DataFrame:
     """Every card event whose decision a candidate rule set would change, with both outcomes."""
     rules = tables.rule_table(spark, folder)
@@ -265,8 +239,8 @@ def ruleset_change_audit(
     )
     moved = changed_decisions(
         events,
-        choose_ruleset(rules, current, max_snapshot_rules=max_snapshot_rules),
-        choose_ruleset(rules, candidate, max_snapshot_rules=max_snapshot_rules),
+        load_ruleset(rules, current),
+        load_ruleset(rules, candidate),
     )
     return moved.select(
         "eventId", "customerAccountNumber", "eventCategory", "eventValue", "confidence",

@@ -21,11 +21,9 @@ from nextaction.functions.messages import (
 )
 from nextaction.functions.scoring import hash_confidence
 from nextaction.operators import deliveries, quality, reports, rulesets, sketches
-from nextaction.operators.cards import SHIPPED_RULESET_NAME
 from nextaction.operators.decide import decide_messages, parsed_messages
-from nextaction.operators.decision_table import StoredRuleSet, choose_ruleset
-from nextaction.operators.rules import RuleSet
 from nextaction.operators.upsert import merge_responses, read_responses
+from nextaction.plans.decisions import shipped_ruleset
 from nextaction.session import new_work_dir
 from nextaction.sources import tables
 
@@ -35,10 +33,6 @@ def _messages(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataF
     return tables.messages(spark, folder).select(*columns)
 
 
-def _shipped(spark: SparkSession, folder: str) -> RuleSet | StoredRuleSet:
-    return choose_ruleset(tables.rule_table(spark, folder), SHIPPED_RULESET_NAME)
-
-
 def decided_messages(
     spark: SparkSession,
     folder: str,
@@ -46,7 +40,7 @@ def decided_messages(
     keep: Sequence[str] = RECORD_COLUMNS,
 ) -> DataFrame:
     """Every message decided by the stored shipped rules, with the given parsed fields."""
-    ruleset = _shipped(spark, folder)
+    ruleset = shipped_ruleset(spark, folder)
     raw = _messages(spark, folder, list(dict.fromkeys([*keep, "value"])))
     return decide_messages(raw, ruleset, keep=keep, fields=fields)
 
@@ -124,8 +118,7 @@ def unknown_event_kinds(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids delivered more than once, and whether their decisions agree."""
-    ruleset = _shipped(spark, folder)
-    outcomes = ruleset.outcomes() if isinstance(ruleset, RuleSet) else None
+    outcomes = shipped_ruleset(spark, folder).outcomes()
     return deliveries.duplicate_event_ids(decided_messages(spark, folder), outcomes)
 
 
@@ -186,7 +179,7 @@ def latest_event_scores(spark: SparkSession, folder: str, quarantine: str | None
 
 def decide_with_supplied_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Decide messages with a scorer's latest valid score where one exists, else the hash score."""
-    ruleset = _shipped(spark, folder)
+    ruleset = shipped_ruleset(spark, folder)
     raw = _messages(spark, folder, [*RECORD_COLUMNS, "value"])
     parsed = parsed_messages(raw, RECORD_COLUMNS, ("eventId", "eventCategory", "eventValue"))
     latest = deliveries.latest_scores(tables.event_scores(spark, folder))
@@ -227,7 +220,7 @@ def heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_source_what_if(spark: SparkSession, folder: str) -> DataFrame:
     """How message decisions move when scorers' supplied scores replace the built-in score."""
-    ruleset = _shipped(spark, folder)
+    ruleset = shipped_ruleset(spark, folder)
     raw = _messages(spark, folder, [*RECORD_COLUMNS, "value"])
     parsed = parsed_messages(raw, RECORD_COLUMNS, ("eventId", "eventCategory", "eventValue"))
     latest = deliveries.latest_scores(tables.event_scores(spark, folder))

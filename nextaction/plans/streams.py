@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nextaction.functions.messages import MESSAGE_SCHEMA
-from nextaction.operators.cards import SHIPPED_RULESET_NAME
-from nextaction.operators.decision_table import StoredRuleSet, choose_ruleset
-from nextaction.operators.rules import RuleSet
+from nextaction.plans.decisions import shipped_ruleset
 from nextaction.session import new_work_dir
 from nextaction.sources import tables
 from nextaction.sources.streams import read_stream, run_to_end, write_stream
@@ -28,10 +26,6 @@ def table_stream_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
-def _shipped(spark: SparkSession, folder: str) -> RuleSet | StoredRuleSet:
-    return choose_ruleset(tables.rule_table(spark, folder), SHIPPED_RULESET_NAME)
-
-
 def stream_source_records(spark: SparkSession, folder: str) -> DataFrame:
     """The message table read as a stream, every record and column unchanged."""
     work = new_work_dir(spark, "stream-source")
@@ -56,7 +50,7 @@ def decide_message_stream(spark: SparkSession, folder: str) -> DataFrame:
         source=table_stream_path(folder, "event_messages"),
         sink=f"{work}/sink",
         checkpoint=f"{work}/checkpoint",
-        ruleset=_shipped(spark, folder),
+        ruleset=shipped_ruleset(spark, folder),
         trigger="available_now",
     )
     run_to_end(query)
@@ -71,7 +65,7 @@ def decide_landed_files_stream(spark: SparkSession, folder: str) -> DataFrame:
         source=table_stream_path(folder, "card_events"),
         sink=f"{work}/sink",
         checkpoint=f"{work}/checkpoint",
-        ruleset=_shipped(spark, folder),
+        ruleset=shipped_ruleset(spark, folder),
         trigger="available_now",
     )
     run_to_end(query)
@@ -86,7 +80,7 @@ def outcome_counts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
         source=table_stream_path(folder, "event_messages"),
         sink=f"{work}/sink",
         checkpoint=f"{work}/checkpoint",
-        ruleset=_shipped(spark, folder),
+        ruleset=shipped_ruleset(spark, folder),
         trigger="available_now",
     )
     run_to_end(query)

@@ -2,8 +2,8 @@
 
 ``start_decision_service`` is the whole service: read messages as a stream,
 score and decide each, append one JSON response per message to the sink.
-Rules are a snapshot taken when the service starts (a :class:`RuleSet` on the
-driver, or a checkpointed :class:`StoredRuleSet` for very large sets); to
+Rules are fixed when the service starts (a :class:`RuleSet` written in code, or the
+snapshot of a stored set, :class:`StoredRuleSet`); to
 change them, stop the service and start it again on the same checkpoint -
 decisions made before the stop keep the old rules, later ones use the new.
 
@@ -73,11 +73,10 @@ def decided_records(
     records: DataFrame,
     ruleset: RuleSet | StoredRuleSet,
     keep: Sequence[str] = RECORD_COLUMNS,
-    use_table: bool = True,
 ) -> DataFrame:
     """Records decided with their record columns kept (``keep``), e.g. for audit sinks."""
     parsed = parsed_messages(records, keep, ("eventId", "eventCategory", "eventValue"))
-    return decide_events(parsed, ruleset, use_table=use_table)
+    return decide_events(parsed, ruleset)
 
 
 def start_ruleset_service(
@@ -93,7 +92,7 @@ def start_ruleset_service(
     """The service writing (topic, partition, offset, ruleset, nextEvent) per record.
 
     Each row records the rule set that decided it, so a rule change between
-    runs can be audited.  Rules are applied as a broadcast decision table.
+    runs can be audited.
     """
     _require(source=source, sink=sink, checkpoint=checkpoint)
     records = read_records(spark, source, source_format, MESSAGE_SCHEMA, source_options)

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from nextaction.operators.cards import SHIPPED_RULES
 from nextaction.operators.decision_table import (
     RuleSetError,
-    load_valid_rulesets,
-    snapshot_problems,
-    apply_decision_table,
+    apply_stored_rules,
+    load_or_reuse,
     load_ruleset,
     valid_ruleset_names,
     validate_rule_table,
 )
-from nextaction.operators.rules import Rule, apply_rules
+from nextaction.operators.rules import apply_rules
 from nextaction.operators.rulesets import check_rule_grid
 from nextaction.sources import tables
 
@@ -45,8 +44,6 @@ def test_each_problem_is_found(spark):
         ("t", "Z", "C", "V", None, None, "o"),  # another set: never paired with s
     ]
     got = {tuple(r) for r in validate_rule_table(_rules(spark, rows)).collect()}
-    snapshot = {("s",) + p for p in snapshot_problems([Rule(r[1], *r[2:]) for r in rows if r[0] == "s"])}
-    assert snapshot == got
     assert got == {
         ("s", "A", "no_category", None),
         ("s", "B", "no_outcome", None),
@@ -71,7 +68,7 @@ def test_stored_sets(spark, sf_small):
     with pytest.raises(RuleSetError):
         load_ruleset(rules, "no_such_set")
     stored = load_ruleset(rules, "cards_default")
-    assert {(r.name, r.outcome) for r in stored.rules} == {(r.name, r.outcome) for r in SHIPPED_RULES.rules}
+    assert {(r.rule, r.outcome) for r in stored.rules.collect()} == {(r.name, r.outcome) for r in SHIPPED_RULES.rules}
 
 
 def test_table_join_equals_case_for_every_valid_set(spark, sf_small):
@@ -85,8 +82,8 @@ def test_table_join_equals_case_for_every_valid_set(spark, sf_small):
     df = spark.createDataFrame(rows, "eventCategory string, eventValue string, confidence int")
     for name in ["cards_default", "cards_strict", "cards_extended"]:
         rs = load_ruleset(rules, name)
-        joined = apply_decision_table(df, rs, out="t")
-        cased = apply_rules(joined, rs, out="c")
+        joined = apply_stored_rules(df, rs, out="t")
+        cased = apply_rules(joined, rs.compiled(), out="c")
         assert cased.count() == len(rows)
         assert cased.filter(F.col("t") != F.col("c")).count() == 0
 
@@ -103,59 +100,7 @@ def test_grid_check_shipped_rules(spark, sf_small):
         assert (r.matches == 0) == (r.nextEvent == "DEFAULT_NEXT_ACTION")
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-def test_driver_and_spark_validation_agree(spark, data_root, folder_name):
-    rules = tables.rule_table(spark, f"{data_root}/{folder_name}")
-    spark_found = {tuple(r) for r in validate_rule_table(rules).collect()}
-    by_set = {}
-    for r in dict.fromkeys(rules.drop("note").collect()):
-        by_set.setdefault(r.ruleset, []).append(
-            Rule(r.rule, r.category, r.value, r.min_confidence, r.max_confidence, r.outcome)
-        )
-    driver_found = {(name,) + p for name, rs in by_set.items() for p in snapshot_problems(rs)}
-    assert driver_found == spark_found
-    valid = {rs.name for rs in load_valid_rulesets(rules)}
-    assert valid == set(by_set) - {p[0] for p in spark_found}
-
-
-@pytest.mark.parametrize("name", ["cards_default", "cards_strict", "cards_extended"])
-def test_large_set_path_equals_snapshot_path(spark, sf_mid, name):
-    from nextaction.plans import decisions
-    from tests.helpers import spark_rows
-
-    small = spark_rows(decisions.decision_table_decisions(spark, sf_mid, name))
-    # A limit of two rules sends every set down the checkpointed-table path.
-    large = spark_rows(decisions.decision_table_decisions(spark, sf_mid, name, max_snapshot_rules=2))
-    assert large == small
-
-
-def test_large_set_path_refuses_invalid_sets(spark, sf_small):
-    from nextaction.operators.decision_table import choose_ruleset
-
-    rules = tables.rule_table(spark, sf_small)
-    with pytest.raises(RuleSetError, match="overlap"):
-        choose_ruleset(rules, "cards_draft", max_snapshot_rules=2)
-    with pytest.raises(RuleSetError):
-        choose_ruleset(rules, "missing", max_snapshot_rules=2)
-
-
-def test_large_table_paths_for_counts_and_what_if(spark, sf_mid):
-    from nextaction.plans import decisions
-    from tests.helpers import spark_rows
-
-    # A limit of two rules sends every set down the checkpointed-table path.
-    assert spark_rows(decisions.rule_hit_counts(spark, sf_mid, max_snapshot_rules=2)) == spark_rows(
-        decisions.rule_hit_counts(spark, sf_mid)
-    )
-    assert spark_rows(decisions.ruleset_what_if(spark, sf_mid, max_snapshot_rules=2)) == spark_rows(
-        decisions.ruleset_what_if(spark, sf_mid)
-    )
-
-
-@pytest.mark.parametrize("limit", [1, 10_000])
-def test_sets_of_any_size_are_judged_alike(spark, limit):
-    from nextaction.operators.decision_table import choose_ruleset
-
+def test_sets_that_must_be_refused(spark):
     rows = [
         ("same name", "A", "C", "V", None, 60, "o"),
         ("same name", "A", "C", "V", 40, None, "p"),
@@ -168,11 +113,41 @@ def test_sets_of_any_size_are_judged_alike(spark, limit):
     ]
     rules = _rules(spark, rows)
     with pytest.raises(RuleSetError, match="A:overlap/A"):
-        choose_ruleset(rules, "same name", max_snapshot_rules=limit)
-    with pytest.raises(ValueError, match="repeats a rule name"):
-        choose_ruleset(rules, "two apart", max_snapshot_rules=limit)
-    for name in ("tab", "repeated"):
-        assert choose_ruleset(rules, name, max_snapshot_rules=limit).name == name
+        load_ruleset(rules, "same name")
+    with pytest.raises(RuleSetError, match="repeats a rule name"):
+        load_ruleset(rules, "two apart")
+    for name, size in (("tab", 2), ("repeated", 1)):
+        assert load_ruleset(rules, name).rules.count() == size
+
+
+def test_set_of_many_rules(spark):
+    """20,000 rules, two score ranges for each of 10,000 values, decide like a small set."""
+    n = F.col("id")
+    rules = spark.range(20_000).select(
+        F.lit("many").alias("ruleset"),
+        F.concat(F.lit("R"), n).alias("rule"),
+        F.lit("C").alias("category"),
+        F.concat(F.lit("V"), F.floor(n / 2)).alias("value"),
+        F.when(n % 2 == 1, 37).alias("min_confidence"),
+        F.when(n % 2 == 0, 37).alias("max_confidence"),
+        F.concat(F.lit("to "), n).alias("outcome"),
+    )
+    events = spark.range(30_000).select(
+        "id", F.lit("C").alias("eventCategory"), F.concat(F.lit("V"), n % 10_001).alias("eventValue"), (n % 101).cast("int").alias("confidence")
+    )
+    got = apply_stored_rules(events, load_ruleset(rules, "many")).collect()
+    assert len(got) == 30_000
+    for r in got:
+        value = r.id % 10_001
+        assert r.nextEvent == ("DEFAULT_NEXT_ACTION" if value == 10_000 else f"to {2 * value + (r.confidence >= 37)}")
+
+
+def test_changed_policy_is_followed(spark, sf_small):
+    rules = tables.rule_table(spark, sf_small)
+    assert load_or_reuse(rules, SHIPPED_RULES) is SHIPPED_RULES
+    changed = rules.withColumn("outcome", F.concat("outcome", F.lit("_NEW")))
+    stored = load_or_reuse(changed, SHIPPED_RULES)
+    assert set(stored.outcomes()) == {f"{o}_NEW" for o in SHIPPED_RULES.outcomes()[:-1]} | {"DEFAULT_NEXT_ACTION"}
 
 
 def test_outcome_jobs_push_category_and_value_to_the_scan(spark, sf_small):

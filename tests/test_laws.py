@@ -112,5 +112,3 @@ def test_change_audit_rows_add_up_to_the_what_if_moves(spark, data_root, folder_
     )
     audit = decisions.ruleset_change_audit(spark, folder)
     assert audit.count() == moves
-    large = decisions.ruleset_change_audit(spark, folder, max_snapshot_rules=2)
-    assert _rows(large) == _rows(audit)

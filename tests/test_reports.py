@@ -11,6 +11,8 @@ import pytest
 from nextaction.operators import deliveries, quality, reports
 
 OUTCOMES = ["CC_PAYMENT_APPROVED", "CC_PAYMENT_DECLINED", "LATE_PAYMENT_WAIVER", "DEFAULT_NEXT_ACTION", "X"]
+# More outcomes than one 64-bit set can tell apart.
+MANY_OUTCOMES = OUTCOMES[:2] + [f"OTHER_{n}" for n in range(70)] + OUTCOMES[2:]
 SCHEMA = (
     "topic string, partition int, offset bigint, timestamp timestamp, eventId string, "
     "customerAccountNumber string, eventSource string, eventCategory string, eventValue string, nextEvent string"
@@ -130,10 +132,8 @@ def test_duplicate_event_ids(decided, rows):
         for eid, rs in by_id.items()
         if len(rs) >= 2
     }
-    got = {r.eventId: (r.rows, r.records, r.topics, r.outcomes) for r in deliveries.duplicate_event_ids(decided).collect()}
+    got = {r.eventId: (r.rows, r.records, r.topics, r.outcomes) for r in deliveries.duplicate_event_ids(decided, MANY_OUTCOMES).collect()}
     assert got == want
-    leveled = deliveries.duplicate_event_ids(decided, OUTCOMES).collect()
-    assert {r.eventId: (r.rows, r.records, r.topics, r.outcomes) for r in leveled} == want
 
 
 def test_conflicting_decisions(decided, rows):
@@ -142,7 +142,7 @@ def test_conflicting_decisions(decided, rows):
         if r[_idx("eventId")] is not None:
             by_id[r[_idx("eventId")]].append(r[_idx("nextEvent")])
     want = {e: (len(v), sorted(set(v))) for e, v in by_id.items() if len(set(v)) >= 2}
-    got = {r.eventId: (r.rows, r.outcomes) for r in deliveries.conflicting_decisions(decided).collect()}
+    got = {r.eventId: (r.rows, r.outcomes) for r in deliveries.conflicting_decisions(decided, MANY_OUTCOMES).collect()}
     assert got == want
 
 

@@ -1,11 +1,11 @@
-"""The driver-side rule validator against a brute-force pairwise checker."""
+"""The rule validator against a brute-force pairwise checker."""
 
 from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nextaction.operators.decision_table import snapshot_problems, validate_rule_table
+from nextaction.operators.decision_table import validate_rule_table
 from nextaction.operators.rules import Rule
 
 CATEGORIES = st.sampled_from(["A", "B", "b", " A", None])
@@ -51,12 +51,6 @@ def brute_force(rules):
     return found
 
 
-@settings(max_examples=300, deadline=None)
-@given(rule_sets())
-def test_driver_validator_equals_brute_force(rules):
-    assert set(snapshot_problems(rules)) == brute_force(rules)
-
-
 @settings(max_examples=15, deadline=None)
 @given(rule_sets())
 def test_spark_validator_equals_brute_force(spark, rules):
@@ -123,10 +117,10 @@ EVENTS = st.lists(
 @settings(max_examples=12, deadline=None)
 @given(valid_rule_sets(), EVENTS)
 def test_all_decision_paths_agree_with_python(spark, rules, events):
-    from nextaction.operators.decision_table import StoredRuleSet, apply_decision_table, apply_stored_rules
+    from nextaction.operators.decision_table import StoredRuleSet, apply_stored_rules
     from nextaction.operators.rules import RuleSet, apply_rules
 
-    assert not snapshot_problems(rules)
+    assert not brute_force(rules)
     ruleset = RuleSet.of("random", rules)
     df = spark.createDataFrame(
         [(i, c, v, s) for i, (c, v, s) in enumerate(events)],
@@ -138,8 +132,6 @@ def test_all_decision_paths_agree_with_python(spark, rules, events):
     )
     want = {i: python_decide(rules, c, v, s) for i, (c, v, s) in enumerate(events)}
     cased = {r.id: r.nextEvent for r in apply_rules(df, ruleset).collect()}
-    joined = apply_decision_table(df, ruleset).collect()
     stored = apply_stored_rules(df, StoredRuleSet("random", table)).collect()
     assert cased == want
-    assert len(joined) == len(events) and {r.id: r.nextEvent for r in joined} == want
     assert len(stored) == len(events) and {r.id: r.nextEvent for r in stored} == want
