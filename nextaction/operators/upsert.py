@@ -6,6 +6,9 @@ not hold yet.  Merging the same batch again, or the input in several batches
 in time order, therefore leaves the same table as one merge of everything:
 retries and replays add nothing.
 
+The table's files are divided by a hash of the event id, and a merge reads only the
+divisions that its batch has ids in.
+
 Appends go through Spark's file commit protocol, so a failed merge leaves no
 partial output and can simply be run again.  One writer per table at a time.
 """
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextaction.operators.deliveries import earliest_response_per_event
@@ -30,20 +34,34 @@ RESPONSE_TABLE_SCHEMA = T.StructType(
 )
 
 
-def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """The responses table, or an empty one when nothing was merged yet."""
+#: Divisions of a table; those already written depend on this number.
+BUCKETS = 64
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    schema = T.StructType([*RESPONSE_TABLE_SCHEMA, T.StructField("bucket", T.IntegerType(), True)])
     try:
-        return spark.read.schema(RESPONSE_TABLE_SCHEMA).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], RESPONSE_TABLE_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """The responses table, or an empty one when nothing was merged yet."""
+    return _stored(spark, path).drop("bucket")
 
 
 def merge_responses(decided: DataFrame, path: str) -> None:
     """Insert the earliest response of every event id not yet in the table."""
-    spark = decided.sparkSession
-    firsts = earliest_response_per_event(decided).select(*RESPONSE_TABLE_SCHEMA.fieldNames())
-    present = read_responses(spark, path).select("eventId")
-    fresh = firsts.join(present, "eventId", "left_anti")
-    fresh.write.mode("append").parquet(path)
+    bucket = F.pmod(F.xxhash64("eventId"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    firsts = earliest_response_per_event(decided).select(*RESPONSE_TABLE_SCHEMA.fieldNames(), bucket).persist()
+    try:
+        touched = [r.bucket for r in firsts.select("bucket").distinct().collect()]
+        present = _stored(decided.sparkSession, path).where(F.col("bucket").isin(touched)).select("eventId")
+        fresh = firsts.join(present, "eventId", "left_anti")
+        # Rebalancing gives each division few files, and splits divisions that are large.
+        fresh.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").mode("append").parquet(path)
+    finally:
+        firsts.unpersist()

@@ -106,3 +106,23 @@ def test_hash_score_of_null_id(spark):
     df = spark.createDataFrame([(None,), ("",)], "eventId string")
     a, b = [r.c for r in df.select(hash_confidence(F.col("eventId")).alias("c")).collect()]
     assert a == b
+
+
+def test_merge_reads_only_the_divisions_of_its_ids(spark, tmp_path):
+    def decided(ids):
+        place = [F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset")]
+        text = [F.lit("x").alias("nextEvent"), F.lit("v").alias("value"), F.lit(0).cast("timestamp").alias("timestamp")]
+        return ids.select(F.concat(F.lit("e"), "id").alias("eventId"), *place, *text)
+
+    table = tmp_path / "table"
+    merge_responses(decided(spark.range(1000)), str(table))
+    used = {str(p) for p in table.glob("bucket=*")}
+    mine = spark.range(1).select(F.pmod(F.xxhash64(F.lit("e7")), F.lit(len(used)))).first()[0]
+    # Files of all other divisions are deliberately corrupted for the test; reading one would fail.
+    for file in table.glob("bucket=*/*.parquet"):
+        if file.parent.name != f"bucket={mine}":
+            file.with_name(f".{file.name}.crc").unlink()
+            file.write_bytes(b"not a table")
+    merge_responses(decided(spark.range(7, 8)), str(table))
+    stored = read_responses(spark, str(table / f"bucket={mine}"))
+    assert stored.where("eventId = 'e7'").count() == 1
