@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextaction.operators.cards import SHIPPED_RULES
-from nextaction.operators.decision_table import apply_decision_table
+from nextaction.operators.decision_table import apply_stored_rules, load_ruleset
 from nextaction.operators.rules import DEFAULT_OUTCOME, Rule, RuleSet, apply_rules
+from nextaction.sources import tables
 
 # (eventCategory, eventValue, confidence, expected nextEvent); the score is supplied.
 RULE_CASES = [
@@ -48,9 +49,9 @@ def test_shipped_rules_on_cases(spark):
     ]
 
 
-def test_decision_table_agrees_with_case(spark):
+def test_decision_table_agrees_with_case(spark, sf_small):
     df = spark.createDataFrame(RULE_CASES, SCHEMA)
-    got = apply_decision_table(df, SHIPPED_RULES).collect()
+    got = apply_stored_rules(df, load_ruleset(tables.rule_table(spark, sf_small), "cards_default")).collect()
     assert len(got) == len(RULE_CASES)
     assert all(r.nextEvent == r.expected for r in got)
 
