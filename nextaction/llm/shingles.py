@@ -55,9 +55,10 @@ def shingle_sets(texts: Sequence[bytes], words: int = 5) -> Iterator[np.ndarray]
         lengths = np.array([len(t) + 1 for t in texts[at:end]])
         starts, hashes = _words(np.frombuffer(b" ".join(texts[at:end]) + b" ", np.uint8))
         bounds = np.searchsorted(starts, np.concatenate(([0], np.cumsum(lengths))))
-        runs = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
+        count = max(0, len(hashes) - words + 1)
+        runs = np.zeros(count, np.uint64)
         for i in range(words):
-            runs = runs * _STEP + hashes[i : len(hashes) - words + 1 + i]
+            runs = runs * _STEP + hashes[i : i + count]
         runs = _mixed(runs)
         for first, last in zip(bounds[:-1], bounds[1:]):
             if last - first >= words:

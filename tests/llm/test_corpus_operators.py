@@ -17,6 +17,7 @@ from nextaction.llm import (
     quality,
     repeated_passages,
     sharding,
+    shingles,
     similar_texts,
     similar_vectors,
     web_archive,
@@ -168,6 +169,13 @@ def test_similar_texts(documents, empty):
     assert similar_texts.similar_groups(empty).count() == 0
 
 
+def test_shingles_of_a_lone_short_text():
+    texts = [" ".join(words(7, n)).encode() for n in range(7)]
+    alone = [next(shingles.shingle_sets([t])).tolist() for t in texts]
+    assert [len(s) for s in alone] == [0, 1, 1, 1, 1, 1, 2]
+    assert alone == [s.tolist() for s in shingles.shingle_sets(texts)]
+
+
 def test_similar_vectors(spark):
     random = np.random.default_rng(4)
     rows = random.normal(size=(60, 8))
