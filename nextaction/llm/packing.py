@@ -41,23 +41,26 @@ class WordIds(dict):
     Such a vocabulary lower-cases a text and never joins tokens across white space
     or between letters and symbols, so a text's ids are those of its words in turn.
     Most words of a corpus repeat, which makes looking them up several times faster than
-    tokenizing whole texts.
+    tokenizing whole texts.  Texts with an added token, such as an end mark, or with a
+    separator that only Python counts as white space are tokenized whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.letters = Tokenizer.from_file(path), _byte_letters()
+        self.unsplit = [*"\x1c\x1d\x1e\x1f", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         core = word.rstrip(string.punctuation)
-        if core and len(core) < len(word) and core[-1].isalnum():
+        # In lower case, İ ends in a combining dot, which joins the symbols after it.
+        if core and len(core) < len(word) and core[-1].isalnum() and core[-1] != "İ":
             ids = self[core] + self[word[len(core) :]]
-        elif word.isalpha() and max(word) < "ƀ" and unicodedata.is_normalized("NFC", word):
+        elif word.isalpha() and max(word) < "ƀ" and "İ" not in word and unicodedata.is_normalized("NFC", word):
             lower = word.lower()
-            if lower != word and "İ" not in word:
+            if lower != word:
                 ids = self[lower]
             else:
                 ids = self._numbers(t.id for t in self.tokenizer.model.tokenize(lower.encode().decode("latin-1").translate(self.letters)))
@@ -71,6 +74,8 @@ class WordIds(dict):
         return np.fromiter(ids, "<u4").tobytes()
 
     def of(self, text: str) -> bytes:
+        if any(part in text for part in self.unsplit):
+            return self._numbers(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join(map(self.__getitem__, text.split()))
 
 

@@ -226,6 +226,17 @@ def test_token_ids_and_packing(documents, empty):
     assert packing.packed(packing.token_pieces(empty).drop("ids")).count() == 0
 
 
+def test_token_ids_around_end_marks_and_separators():
+    from tokenizers import Tokenizer
+
+    # Marks and control characters put into texts for the test.
+    texts = ["one two<|endoftext|>", "<|startoftext|>One<|endoftext|> two", "one\x1ctwo", "a \x1d b\x1e", "\x1f", "one\x85two\u2003three", "İki İ!"]
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    ids = packing.WordIds(packing.default_tokenizer())
+    for text in texts:
+        assert np.frombuffer(ids.of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_held_out_rule(spark):
     rows = spark.range(50).select("id", jobs.held_out("id").alias("out")).collect()
     assert all(r.out == (zlib.crc32(str(r.id).encode()) % 3 == 1) for r in rows)
