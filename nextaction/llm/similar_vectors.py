@@ -1,6 +1,6 @@
 """Near-duplicate embeddings: a neighbour graph refined by NN-descent, cut at a threshold.
 
-Every vector starts with a short list of neighbours among those on the same side of a
+Equal vectors are searched as one, which counts for all of them.  Every vector starts with a short list of neighbours among those on the same side of a
 few random planes.  Descent rounds then compare the neighbours of each vector, in both
 directions, with one another and keep the closest.  A list whose members all pass the
 threshold is saturated and says little about how many more there are, so it is enlarged
@@ -39,7 +39,7 @@ def _unit_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
                 v = np.array(values if values is not None else [], float)
                 # Scaling by the largest part first keeps the norm of extreme vectors finite.
                 if len(v) and np.isfinite(v).all() and v.any():
-                    v = v / np.abs(v).max()
+                    v = v / np.abs(v).max() + 0.0  # no negative zeros, so that equal vectors have equal bytes
                     ids.append(i)
                     widths.append(len(v))
                     units.append((v / np.sqrt(v @ v)).tobytes())
@@ -49,10 +49,13 @@ def _unit_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.mapInPandas(scaled, "id long, width int, unit binary").dropDuplicates(["id"])
 
 
-def _in_blocks(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
-    """Collect (id, unit) by ``keys``; larger groups are dealt into blocks of about ``size``."""
+def _in_blocks(rows: DataFrame, keys: list[str], size: int, turn: int) -> DataFrame:
+    """Collect (id, unit) by ``keys``; larger groups are dealt into blocks of about ``size``.
+
+    Every group and ``turn`` deals anew, so vectors that share several groups meet different others in each.
+    """
     counted = rows.withColumn("_n", F.count("*").over(Window.partitionBy(*keys)))
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("_n") / size))
+    block = F.pmod(F.xxhash64(F.lit(turn), *keys, "id"), F.ceil(F.col("_n") / size))
     return counted.groupBy(*keys, block.alias("_block")).agg(F.collect_list(F.struct("id", "unit")).alias("held"))
 
 
@@ -89,8 +92,8 @@ def _first_lists(vectors: DataFrame, rows: int, each: int) -> DataFrame:
                 for number in range(TABLES):
                     yield held.assign(side=number, code=codes[:, number])
 
-    dealt = vectors.mapInPandas(coded, "id long, width int, unit binary, side int, code long")
-    return _in_blocks(dealt, ["width", "side", "code"], 256).select("held").mapInPandas(_closest(each), "a long, b long, cosine double")
+    dealt = vectors.select("id", "width", "unit").mapInPandas(coded, "id long, width int, unit binary, side int, code long")
+    return _in_blocks(dealt, ["width", "side", "code"], 256, 0).select("held").mapInPandas(_closest(each), "a long, b long, cosine double")
 
 
 def _shortened(edges: DataFrame, each: int) -> DataFrame:
@@ -98,16 +101,16 @@ def _shortened(edges: DataFrame, each: int) -> DataFrame:
     return edges.dropDuplicates(["a", "b"]).withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= each).drop("_place")
 
 
-def _descended(edges: DataFrame, vectors: DataFrame, each: int) -> DataFrame:
+def _descended(edges: DataFrame, vectors: DataFrame, each: int, turn: int) -> DataFrame:
     """One round: neighbours of a common neighbour, in either direction, meet."""
     around = edges.select("a", "b").union(edges.select("b", "a")).distinct()
     members = around.join(vectors.select(F.col("id").alias("b"), "unit"), "b").select(F.col("a").alias("centre"), F.col("b").alias("id"), "unit")
-    met = _in_blocks(members, ["centre"], 64).select("held").mapInPandas(_closest(3), "a long, b long, cosine double")
+    met = _in_blocks(members, ["centre"], 64, turn).select("held").mapInPandas(_closest(3), "a long, b long, cosine double")
     return _shortened(edges.union(met), each)
 
 
 def _linked(vectors: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
-    """``id`` and its number of links inside its component, counted block against block."""
+    """``id`` and its number of links to other vectors of its component, counted block against block."""
     sized = vectors.join(parts, vectors["id"] == parts["member"]).withColumn(
         "blocks", F.ceil(F.count("*").over(Window.partitionBy("component")) / BLOCK).cast("int")
     )
@@ -115,19 +118,19 @@ def _linked(vectors: DataFrame, parts: DataFrame, threshold: float) -> DataFrame
         sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .agg(F.collect_list(F.struct("id", "block", "unit")).alias("held"))
+        .agg(F.collect_list(F.struct("id", "block", "copies", "unit")).alias("held"))
     )
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i, j, held in zip(batch["i"], batch["j"], batch["held"]):
                 ids, blocks = np.array([h["id"] for h in held]), np.array([h["block"] for h in held])
-                units = np.stack([np.frombuffer(h["unit"]) for h in held])
+                units, copies = np.stack([np.frombuffer(h["unit"]) for h in held]), np.array([h["copies"] for h in held])
                 near = units @ units.T >= threshold
                 np.fill_diagonal(near, False)
                 if i != j:
                     near &= blocks[:, None] != blocks
-                yield pd.DataFrame({"id": ids, "links": near.sum(1)})
+                yield pd.DataFrame({"id": ids, "links": near @ copies})
 
     found = dealt.select("i", "j", "held").mapInPandas(counted, "id long, links long")
     return found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -145,7 +148,7 @@ def _recall(vectors: DataFrame, linked: DataFrame, threshold: float, rows: int)
                 asked = sample[sample["width"] == width]
                 if len(asked):
                     near = (_units(asked["unit"]) @ _units(held["unit"]).T >= threshold) & (asked["id"].to_numpy()[:, None] != held["id"].to_numpy())
-                    yield pd.DataFrame({"links": [near.sum()]})
+                    yield pd.DataFrame({"links": [(near @ held["copies"].to_numpy()).sum()]})
 
     true = vectors.mapInPandas(counted, "links long").agg(F.sum("links")).first()[0]
     return sample["links"].sum() / true if true else 1.0
@@ -160,21 +163,26 @@ def similar_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     key reachable over links, and its row is kept.  Links between components that the
     descent did not join can be missing; no reported link is below the threshold.
     """
-    vectors = staged(_unit_vectors(df, key, vector), "unit-vectors")
+    named = staged(_unit_vectors(df, key, vector), "unit-vectors")
+    vectors = staged(named.groupBy("width", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     rows, each = vectors.count(), NEIGHBOURS
     edges = staged(_shortened(_first_lists(vectors, rows, each), each), "neighbour-lists")
     for extension in range(EXTENSIONS + 1):
-        for _ in range(2):
-            edges = staged(_descended(edges, vectors, each), "neighbour-lists")
+        for turn in range(2):
+            edges = staged(_descended(edges, vectors, each, 2 * extension + turn + 1), "neighbour-lists")
         parts = components(edges.where(F.col("cosine") >= threshold), "a", "b")
         linked = staged(_linked(vectors, parts, threshold), "vector-links")
         if _recall(vectors, linked, threshold, rows) >= RECALL:
             break
         each *= 2
+    found = (
+        vectors.join(linked, "id", "left")
+        .join(parts.withColumnRenamed("member", "id"), "id", "left")
+        .select("width", "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
+    )
     ids = df.select(F.col(key).cast("long").alias("id"))
     return (
-        ids.join(linked, "id", "left")
-        .join(parts.withColumnRenamed("member", "id"), "id", "left")
+        ids.join(named.join(found, ["width", "unit"]).select("id", "links", "component"), "id", "left")
         .select("id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
     )

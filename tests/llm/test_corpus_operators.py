@@ -189,6 +189,26 @@ def test_similar_vectors(spark):
     assert similar_vectors.similar_vectors(df.limit(0)).count() == 0
 
 
+def check_vector_groups(spark, rows: np.ndarray) -> None:
+    """Compare links and components with those of all pairs."""
+    units = rows / np.linalg.norm(rows, axis=1)[:, None]
+    near = units @ units.T >= 0.9
+    part, before = np.arange(len(rows)), None
+    while before is None or (part != before).any():
+        part, before = np.where(near, part, len(rows)).min(1), part
+    df = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.id: (r.n_links, r.component_id) for r in similar_vectors.similar_vectors(df).collect()}
+    assert got == {n: (int(near[n].sum()) - 1, int(part[n])) for n in range(len(rows))}
+
+
+def test_large_groups_of_equal_and_nearly_equal_vectors(spark):
+    random = np.random.default_rng(5)
+    rows = random.normal(size=(3000, 32))
+    rows[:1200] = rows[0]
+    rows[1200:2400] = rows[1200] + random.normal(size=(1200, 32)) * 1e-6
+    check_vector_groups(spark, rows)
+
+
 def test_archive_round_trip(spark):
     long = "<p>é</p>" * 50
     data = [(5, "u\r\nX: y", long), (3, None, long), (4, "u", "short"), (9, "u", "short"), (7, "u", None)]
