@@ -2,9 +2,9 @@
 
 Equal vectors are searched as one, which counts for all of them.  Every vector starts with a short list of neighbours among those on the same side of a
 few random planes.  Descent rounds then compare the neighbours of each vector, in both
-directions, with one another and keep the closest.  A list whose members all pass the
-threshold is saturated and says little about how many more there are, so it is enlarged
-to the whole component of passing edges, within which links are counted exactly, block
+directions, with one another and keep the closest.  The lists only steer the search:
+whatever vectors are found to be linked when they meet stay joined, however many closer
+ones there are.  Within the components of joined vectors links are counted exactly, block
 by block.  An audit against all vectors measures recall; below the goal, the lists get
 longer and the descent goes on.
 """
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from nextaction.llm.common import components, staged
 
 TABLES, NEIGHBOURS, BLOCK = 6, 8, 1024
+#: Pairs of vectors that met in a block.
+MET = "a long, b long, cosine double, joined boolean"
 #: Vectors in the audit, the recall it asks for, and how often lists are made longer.
 AUDITED, RECALL, EXTENSIONS = 512, 0.98, 3
 
@@ -59,8 +61,23 @@ def _in_blocks(rows: DataFrame, keys: list[str], size: int, turn: int) -> DataFr
     return counted.groupBy(*keys, block.alias("_block")).agg(F.collect_list(F.struct("id", "unit")).alias("held"))
 
 
-def _closest(each: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """For every vector of a block its ``each`` closest others there."""
+def _reached(near: np.ndarray) -> np.ndarray:
+    """The smallest place that each place reaches over the links ``near``."""
+    place = np.arange(len(near))
+    while near.any():
+        least = np.minimum(place, np.where(near, place, len(near)).min(1))
+        least = least[least]
+        if (least == place).all():
+            break
+        place = least
+    return place
+
+
+def _compared(each: int, threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For every vector of a block its ``each`` closest others there, and one it is ``joined`` to.
+
+    The joined pairs connect the same vectors as all links within the block, in fewer rows.
+    """
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -72,14 +89,17 @@ def _closest(each: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFr
                 cosine = units @ units.T
                 np.fill_diagonal(cosine, -2)
                 best = np.argpartition(-cosine, min(each, len(ids) - 1) - 1, axis=1)[:, :each]
-                out.append(np.stack((np.repeat(ids, best.shape[1]), ids[best].ravel(), np.take_along_axis(cosine, best, 1).ravel())))
-            a, b, cosine = np.concatenate(out, 1) if out else np.empty((3, 0))
-            yield pd.DataFrame({"a": a.astype(np.int64), "b": b.astype(np.int64), "cosine": cosine})
+                out.append((np.repeat(ids, best.shape[1]), ids[best].ravel(), np.take_along_axis(cosine, best, 1).ravel(), np.zeros(best.size, bool)))
+                first = _reached(cosine >= threshold)
+                moved = np.flatnonzero(first != np.arange(len(ids)))
+                out.append((ids[moved], ids[first[moved]], np.zeros(len(moved)), np.ones(len(moved), bool)))
+            if out:
+                yield pd.DataFrame(dict(zip(("a", "b", "cosine", "joined"), map(np.concatenate, zip(*out)))))
 
     return compared
 
 
-def _first_lists(vectors: DataFrame, rows: int, each: int) -> DataFrame:
+def _first_met(vectors: DataFrame, rows: int, each: int, threshold: float) -> DataFrame:
     """Neighbours among vectors on the same side of random planes, over several tables."""
     planes = max(1, int(np.log2(max(2, rows / 64))))
 
@@ -93,20 +113,20 @@ def _first_lists(vectors: DataFrame, rows: int, each: int) -> DataFrame:
                     yield held.assign(side=number, code=codes[:, number])
 
     dealt = vectors.select("id", "width", "unit").mapInPandas(coded, "id long, width int, unit binary, side int, code long")
-    return _in_blocks(dealt, ["width", "side", "code"], 256, 0).select("held").mapInPandas(_closest(each), "a long, b long, cosine double")
+    return _in_blocks(dealt, ["width", "side", "code"], 256, 0).select("held").mapInPandas(_compared(each, threshold), MET)
 
 
-def _shortened(edges: DataFrame, each: int) -> DataFrame:
+def _shortened(met: DataFrame, each: int) -> DataFrame:
     best = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return edges.dropDuplicates(["a", "b"]).withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= each).drop("_place")
+    pairs = met.where("not joined").dropDuplicates(["a", "b"])
+    return pairs.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= each).drop("_place")
 
 
-def _descended(edges: DataFrame, vectors: DataFrame, each: int, turn: int) -> DataFrame:
+def _next_met(lists: DataFrame, vectors: DataFrame, threshold: float, turn: int) -> DataFrame:
     """One round: neighbours of a common neighbour, in either direction, meet."""
-    around = edges.select("a", "b").union(edges.select("b", "a")).distinct()
+    around = lists.select("a", "b").union(lists.select("b", "a")).distinct()
     members = around.join(vectors.select(F.col("id").alias("b"), "unit"), "b").select(F.col("a").alias("centre"), F.col("b").alias("id"), "unit")
-    met = _in_blocks(members, ["centre"], 64, turn).select("held").mapInPandas(_closest(3), "a long, b long, cosine double")
-    return _shortened(edges.union(met), each)
+    return _in_blocks(members, ["centre"], 64, turn).select("held").mapInPandas(_compared(3, threshold), MET)
 
 
 def _linked(vectors: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
@@ -166,11 +186,13 @@ def similar_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     named = staged(_unit_vectors(df, key, vector), "unit-vectors")
     vectors = staged(named.groupBy("width", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     rows, each = vectors.count(), NEIGHBOURS
-    edges = staged(_shortened(_first_lists(vectors, rows, each), each), "neighbour-lists")
+    met = staged(_first_met(vectors, rows, each, threshold), "met-vectors")
+    lists, joined = staged(_shortened(met, each), "neighbour-lists"), met.where("joined")
     for extension in range(EXTENSIONS + 1):
         for turn in range(2):
-            edges = staged(_descended(edges, vectors, each, 2 * extension + turn + 1), "neighbour-lists")
-        parts = components(edges.where(F.col("cosine") >= threshold), "a", "b")
+            met = staged(_next_met(lists, vectors, threshold, 2 * extension + turn + 1), "met-vectors")
+            lists, joined = staged(_shortened(lists.union(met), each), "neighbour-lists"), joined.union(met.where("joined"))
+        parts = components(joined, "a", "b")
         linked = staged(_linked(vectors, parts, threshold), "vector-links")
         if _recall(vectors, linked, threshold, rows) >= RECALL:
             break

@@ -209,6 +209,12 @@ def test_large_groups_of_equal_and_nearly_equal_vectors(spark):
     check_vector_groups(spark, rows)
 
 
+def test_groups_linked_beyond_their_closest_vectors(spark):
+    random = np.random.default_rng(6)
+    one, other = np.eye(8)[0], 0.93 * np.eye(8)[0] + np.sqrt(1 - 0.93**2) * np.eye(8)[1]
+    check_vector_groups(spark, np.repeat([one, other], 20, axis=0) + random.normal(size=(40, 8)) * 1e-4)
+
+
 def test_archive_round_trip(spark):
     long = "<p>é</p>" * 50
     data = [(5, "u\r\nX: y", long), (3, None, long), (4, "u", "short"), (9, "u", "short"), (7, "u", None)]
