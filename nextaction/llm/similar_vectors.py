@@ -5,8 +5,9 @@ few random planes.  Descent rounds then compare the neighbours of each vector, i
 directions, with one another and keep the closest.  The lists only steer the search:
 whatever vectors are found to be linked when they meet stay joined, however many closer
 ones there are.  Within the components of joined vectors links are counted exactly, block
-by block.  An audit against all vectors measures recall; below the goal, the lists get
-longer and the descent goes on.
+by block.  An audit against all vectors measures recall, for small and large groups apart;
+below the goal, the lists get longer, new planes are drawn and the descent goes on.  If
+that does not reach the goal either, all vectors are compared with one another.
 """
 
 from __future__ import annotations
@@ -99,14 +100,14 @@ def _compared(each: int, threshold: float) -> Callable[[Iterator[pd.DataFrame]],
     return compared
 
 
-def _first_met(vectors: DataFrame, rows: int, each: int, threshold: float) -> DataFrame:
+def _first_met(vectors: DataFrame, rows: int, each: int, threshold: float, extension: int) -> DataFrame:
     """Neighbours among vectors on the same side of random planes, over several tables."""
     planes = max(1, int(np.log2(max(2, rows / 64))))
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, held in batch.groupby("width"):
-                normals = np.random.default_rng(int(width)).normal(size=(int(width), TABLES * planes))
+                normals = np.random.default_rng([int(width), extension]).normal(size=(int(width), TABLES * planes))
                 sides = (_units(held["unit"]) @ normals > 0).reshape(len(held), TABLES, planes)
                 codes = sides @ (1 << np.arange(planes))
                 for number in range(TABLES):
@@ -129,18 +130,22 @@ def _next_met(lists: DataFrame, vectors: DataFrame, threshold: float, turn: int)
     return _in_blocks(members, ["centre"], 64, turn).select("held").mapInPandas(_compared(3, threshold), MET)
 
 
-def _linked(vectors: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
-    """``id`` and its number of links to other vectors of its component, counted block against block."""
-    sized = vectors.join(parts, vectors["id"] == parts["member"]).withColumn(
-        "blocks", F.ceil(F.count("*").over(Window.partitionBy("component")) / BLOCK).cast("int")
-    )
-    dealt = (
-        sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+def _paired_blocks(vectors: DataFrame, group: str) -> DataFrame:
+    """Deal each group into blocks and collect every two of them, ``i`` and ``j``, together."""
+    sizes = vectors.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return (
+        vectors.join(sizes, group)
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .groupBy(group, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
         .agg(F.collect_list(F.struct("id", "block", "copies", "unit")).alias("held"))
+        .select("i", "j", "held")
     )
 
+
+def _linked(vectors: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
+    """``id`` and its number of links to other vectors of its component, counted block against block."""
+
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i, j, held in zip(batch["i"], batch["j"], batch["held"]):
@@ -152,13 +157,19 @@ def _linked(vectors: DataFrame, parts: DataFrame, threshold: float) -> DataFrame
                     near &= blocks[:, None] != blocks
                 yield pd.DataFrame({"id": ids, "links": near @ copies})
 
-    found = dealt.select("i", "j", "held").mapInPandas(counted, "id long, links long")
+    dealt = _paired_blocks(vectors.join(parts, vectors["id"] == parts["member"]), "component")
+    found = dealt.mapInPandas(counted, "id long, links long")
     return found.groupBy("id").agg(F.sum("links").alias("links"))
 
 
 def _recall(vectors: DataFrame, linked: DataFrame, threshold: float, rows: int) -> float:
-    """Share of the links of about ``AUDITED`` vectors, compared with all others, that were found."""
-    share = min(1_000_000, 1_000_000 * AUDITED // max(1, rows))
+    """Share of its links that was found for a vector, on average, among those with about as many links.
+
+    About ``AUDITED`` vectors are compared with all others.  The share is taken for each
+    number of links apart, in steps of four times as many, and the lowest one counts, so a
+    large group that is whole does not hide small ones that were missed.
+    """
+    share = min(1_000_000, 1_000_000 * AUDITED // max(1, rows) + 1)
     audited = vectors.where(F.pmod(F.xxhash64(F.lit(3), "id"), F.lit(1_000_000)) < share)
     sample = audited.join(linked, "id", "left").select("id", "width", "unit", F.coalesce("links", F.lit(0)).alias("links")).toPandas()
 
@@ -168,10 +179,17 @@ def _recall(vectors: DataFrame, linked: DataFrame, threshold: float, rows: int)
                 asked = sample[sample["width"] == width]
                 if len(asked):
                     near = (_units(asked["unit"]) @ _units(held["unit"]).T >= threshold) & (asked["id"].to_numpy()[:, None] != held["id"].to_numpy())
-                    yield pd.DataFrame({"links": [(near @ held["copies"].to_numpy()).sum()]})
+                    yield pd.DataFrame({"id": asked["id"], "true": near @ held["copies"].to_numpy()}).query("true > 0")
 
-    true = vectors.mapInPandas(counted, "links long").agg(F.sum("links")).first()[0]
-    return sample["links"].sum() / true if true else 1.0
+    true = vectors.mapInPandas(counted, "id long, true long").groupBy("id").agg(F.sum("true").alias("true")).toPandas()
+    judged = sample.merge(true, on="id")
+    shares = (judged["links"] / judged["true"]).groupby(np.log2(judged["true"].astype(float)) // 2).mean()
+    return float(shares.min()) if len(shares) else 1.0
+
+
+def _all_joined(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Joined pairs that connect the same vectors as all links there are, from comparing all with all."""
+    return _paired_blocks(vectors, "width").select("held").mapInPandas(_compared(1, threshold), MET).where("joined")
 
 
 def similar_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.9) -> DataFrame:
@@ -181,22 +199,26 @@ def similar_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     ``threshold``; vectors of different lengths never are, nor those that are null,
     empty or zero or hold a null or non-finite part.  ``component_id`` is the smallest
     key reachable over links, and its row is kept.  Links between components that the
-    descent did not join can be missing; no reported link is below the threshold.
+    descent did not join can be missing, up to a share of 1 - ``RECALL`` in the audit;
+    no reported link is below the threshold.
     """
     named = staged(_unit_vectors(df, key, vector), "unit-vectors")
     vectors = staged(named.groupBy("width", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     rows, each = vectors.count(), NEIGHBOURS
-    met = staged(_first_met(vectors, rows, each, threshold), "met-vectors")
-    lists, joined = staged(_shortened(met, each), "neighbour-lists"), met.where("joined")
+    lists = joined = vectors.sparkSession.createDataFrame([], MET)
     for extension in range(EXTENSIONS + 1):
-        for turn in range(2):
-            met = staged(_next_met(lists, vectors, threshold, 2 * extension + turn + 1), "met-vectors")
+        for turn in range(3):
+            met = _next_met(lists, vectors, threshold, 3 * extension + turn) if turn else _first_met(vectors, rows, each, threshold, extension)
+            met = staged(met, "met-vectors")
             lists, joined = staged(_shortened(lists.union(met), each), "neighbour-lists"), joined.union(met.where("joined"))
         parts = components(joined, "a", "b")
         linked = staged(_linked(vectors, parts, threshold), "vector-links")
         if _recall(vectors, linked, threshold, rows) >= RECALL:
             break
         each *= 2
+    else:
+        parts = components(_all_joined(vectors, threshold), "a", "b")
+        linked = staged(_linked(vectors, parts, threshold), "vector-links")
     found = (
         vectors.join(linked, "id", "left")
         .join(parts.withColumnRenamed("member", "id"), "id", "left")

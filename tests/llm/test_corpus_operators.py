@@ -215,6 +215,17 @@ def test_groups_linked_beyond_their_closest_vectors(spark):
     check_vector_groups(spark, np.repeat([one, other], 20, axis=0) + random.normal(size=(40, 8)) * 1e-4)
 
 
+def test_small_groups_beside_a_large_one(spark, monkeypatch):
+    # A single table and no extension miss many pairs, which only comparing all vectors then finds.
+    monkeypatch.setattr(similar_vectors, "TABLES", 1)
+    monkeypatch.setattr(similar_vectors, "EXTENSIONS", 0)
+    random = np.random.default_rng(7)
+    rows = random.normal(size=(1400, 32))
+    rows[:400] = rows[0] + random.normal(size=(400, 32)) * 1e-3
+    rows[900:] = rows[400:900] + random.normal(size=(500, 32)) * 0.4
+    check_vector_groups(spark, rows)
+
+
 def test_archive_round_trip(spark):
     long = "<p>é</p>" * 50
     data = [(5, "u\r\nX: y", long), (3, None, long), (4, "u", "short"), (9, "u", "short"), (7, "u", None)]
