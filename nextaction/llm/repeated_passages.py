@@ -26,6 +26,8 @@ from nextaction.llm.common import broadcast_if_small, staged
 LENGTH, ANCHOR = 100, 32
 #: Bytes indexed together, and the surroundings of one anchor above which they are compared by digest.
 INDEX_BYTES, HOT = 2 << 20, 8192
+#: Anchors of a text whose surroundings are looked at together; a text of one letter has one at every byte.
+ANCHORS_AT_ONCE = 1 << 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
@@ -82,9 +84,13 @@ def anchors(text: bytes, length: int = LENGTH, anchor: int = ANCHOR) -> tuple[np
     around = np.concatenate((edges, least, edges))
     place = np.flatnonzero(_sliding(np.maximum, around, width) == each)
     # The strings that have their anchor here start at ``start`` to ``end - length``.
-    chosen = np.lib.stride_tricks.sliding_window_view(around, width)[place] == each[place][:, None]
-    start = place - width + 1 + chosen.argmax(1)
-    end = place - chosen[:, ::-1].argmax(1) + length
+    windows, start, end = np.lib.stride_tricks.sliding_window_view(around, width), np.empty_like(place), np.empty_like(place)
+    for at in range(0, len(place), ANCHORS_AT_ONCE):
+        part = slice(at, at + ANCHORS_AT_ONCE)
+        here = place[part]
+        chosen = windows[here] == each[here][:, None]
+        start[part] = here - width + 1 + chosen.argmax(1)
+        end[part] = here - chosen[:, ::-1].argmax(1) + length
     return each[place], hashes.of(start, end) ^ _mixed((place - start).astype(np.uint64)), start, end
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -131,6 +132,16 @@ def test_repeated_strings_are_removed(documents, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_anchors_of_one_repeated_letter_take_bounded_memory():
+    text = b"a" * 1_000_000
+    tracemalloc.start()
+    place, _, start, end = repeated_passages.anchors(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(place) == len(text) - 31 and (end - start).max() == 168
+    assert peak < 300 * len(text)
+
+
 def test_index_finds_every_repeat():
     random = np.random.default_rng(0)
     for _ in range(100):
