@@ -22,6 +22,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case and every other character as it is."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
 def tie_breaker(df: DataFrame) -> Column:
     """A hash of the whole row, so that only rows equal in every column tie."""
     hashable = [f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()]

@@ -5,7 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextaction.llm import exact_copies, mixing, packing, personal_data, quality, repeated_passages, sharding, similar_texts, similar_vectors, web_archive
+from nextaction.llm import (
+    dataset_manifest,
+    exact_copies,
+    hard_negatives,
+    licenses,
+    mixing,
+    packing,
+    personal_data,
+    quality,
+    repeated_passages,
+    sharding,
+    similar_texts,
+    similar_vectors,
+    web_archive,
+)
+from nextaction.llm.common import ascii_lower
 from nextaction.sources.tables import table_path
 
 SHARDS = 40
@@ -116,3 +131,40 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every byte of a document that lies in a 100-byte string seen earlier in the corpus."""
     left = repeated_passages.without_repeats(table(spark, folder, "documents"))
     return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, after every seventh one is given the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(table(spark, folder, "embeddings"), F.col("id") % 100 == 0, label=label)
+
+
+def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    found = licenses.with_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the dataset's manifest, after every third text is tampered with.
+
+    Tampering puts a text in lower case; it shows wherever that changes the text.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    lower = dataset_manifest.row_digest([F.col(f) for f in fields[:-1]] + [ascii_lower(F.col("text"))])
+    rows = table(spark, folder, "documents").select(
+        "doc_id",
+        "lang",
+        dataset_manifest.row_digest([F.col(f) for f in fields]).alias("leaf"),
+        F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, lower).alias("tampered"),
+    )
+    made = dataset_manifest.manifest(rows, "lang", ["doc_id"])
+    proved = dataset_manifest.with_proofs(made).withColumn("root", F.lit(made.root))
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        dataset_manifest.digest(dataset_manifest.proof_text()).alias("proof_sha256"),
+        dataset_manifest.folded(F.coalesce("tampered", "leaf")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
