@@ -9,8 +9,11 @@ groups, which add up to the 64 that every tree uses.  Nothing is approximate.
 Which texts meet in one tree follows from prefixes: with all shingles in one fixed
 order, frequent ones last, two sets of the wanted similarity share one of their first
 few shingles.  Texts with equal sets act as one.  Texts that meet are first compared
-with one of them each, which joins most groups of near copies; then only texts of
-different components are compared, so a large group never yields all its pairs.
+with one of them each, which joins most groups of near copies.  What is still apart is
+compared twice: by count vectors wherever it meets, which gives families of texts that
+may be similar, and by full sets within each family.  Both times a task reports only the
+pairs that join groups not yet joined there, so the results grow with the texts and not
+with the pairs, however large a group of near copies is.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextaction.llm.common import broadcast_if_small, components, staged
@@ -31,8 +34,10 @@ GROUPS = 64
 PERCENT = 80
 #: Shingles treated as frequent: at most this many, each in this many texts at least.
 FREQUENT, FREQUENT_TEXTS = 1 << 19, 100
-#: Texts in a tree; longer lists are compared block by block.
-BLOCK, LEAF = 2048, 16
+#: Texts in a leaf of a tree.
+LEAF = 16
+#: About this many texts, or bytes of shingles, are compared at a time; longer lists go block by block.
+BLOCK_TEXTS, BLOCK_BYTES = 1024, 16 << 20
 
 
 def _frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
@@ -123,25 +128,132 @@ class CountTree:
         return self.order[inside[_enough(np.minimum(self.counts[inside], point).sum(1), self.sizes[inside] + size, percent)]]
 
 
-def _pairs_across(percent: int):
-    """Pairs of texts of different components that survive the bound, block by block."""
+def _texts_by_list(batches: Iterator[pa.RecordBatch], data: str) -> Iterator[tuple]:
+    """Ids, parts, sizes and ``data`` of the texts of each list, from batches sorted by list."""
+    held, last = [], None
+    for batch in batches:
+        for *key, text, part, size, value in zip(*(batch.column(n).to_pylist() for n in ("list", "i", "j", "id", "component", "size", data))):
+            if key != last and held:
+                yield tuple(zip(*held))
+                held = []
+            last = key
+            held.append((text, part, size, value))
+    if held:
+        yield tuple(zip(*held))
 
-    def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for row in batch["texts"]:
-                ids, parts, sizes, blocks = (np.array([t[n] for t in row]) for n in ("id", "component", "size", "block"))
-                fine = [np.frombuffer(t["counts"], "<u4") for t in row]
-                counts = np.stack([_folded(c, GROUPS) for c in fine]).astype(np.int32)
-                tree = CountTree(counts, sizes)
-                one_block = blocks.min() == blocks.max()
-                for i in range(len(ids)):
-                    near = tree.near(counts[i], sizes[i], percent)
-                    near = near[(parts[near] > parts[i]) & (one_block | (blocks[near] != blocks[i]))]
-                    found += [(ids[i], ids[j]) for j in near if _enough(overlap_bound(fine[i], fine[j]), sizes[i] + sizes[j], percent)]
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return paired
+
+def joining_pairs(parts: np.ndarray, similar) -> Iterator[tuple[int, int]]:
+    """Pairs of rows that join all ``parts`` between which ``similar`` finds any pair, and no more than that.
+
+    ``similar(i, others)`` gives those of the rows ``others`` that are similar to row ``i``.
+    """
+    names, parts = np.unique(parts, return_inverse=True)
+    largest = np.bincount(parts, minlength=len(names)).argmax()
+    # One row of every pair between two parts lies outside the largest part.
+    for i in np.flatnonzero(parts != largest):
+        for j in similar(i, np.flatnonzero(parts != parts[i])):
+            if parts[i] != parts[j]:
+                yield i, j
+                parts[parts == parts[j]] = parts[i]
+
+
+def _likely_parts(percent: int):
+    """Pairs of components with texts that may be similar by their count vectors."""
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for _, components_, sizes, raw in _texts_by_list(batches, "counts"):
+            parts, sizes = np.array(components_), np.array(sizes)
+            fine = [np.frombuffer(c, "<u4") for c in raw]
+            counts = np.stack([_folded(c, GROUPS) for c in fine]).astype(np.int32)
+            tree = CountTree(counts, sizes)
+
+            def similar(i: int, others: np.ndarray) -> Iterator[int]:
+                near = np.intersect1d(tree.near(counts[i], sizes[i], percent), others)
+                return (j for j in near if _enough(overlap_bound(fine[i], fine[j]), sizes[i] + sizes[j], percent))
+
+            found += [(parts[i], parts[j]) for i, j in joining_pairs(parts, similar)]
+        yield _pair_batch(found)
+
+    return joined
+
+
+def _similar_pairs(percent: int):
+    """Pairs of texts with similar sets that join components."""
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for ids, components_, sizes, raw in _texts_by_list(batches, "shingles"):
+            sizes, sets = np.array(sizes), [np.frombuffer(s, np.uint64) for s in raw]
+            counts = np.stack([_folded(group_counts(held), GROUPS) for held in sets]).astype(np.int32)
+            tree = CountTree(counts, sizes)
+
+            def similar(i: int, others: np.ndarray) -> np.ndarray:
+                near = np.intersect1d(tree.near(counts[i], sizes[i], percent), others)
+                return near[_enough(overlaps(sets[i], [sets[j] for j in near]), sizes[near] + sizes[i], percent)]
+
+            found += [(ids[i], ids[j]) for i, j in joining_pairs(np.array(components_), similar)]
+        yield _pair_batch(found)
+
+    return joined
+
+
+def overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values the sorted set ``one`` shares with each of the ``others``; none is empty."""
+    if not others:
+        return np.empty(0, np.int64)
+    values = np.concatenate(others)
+    shared = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    return np.add.reduceat(shared, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
+
+
+def _pair_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found) if found else ((), ())
+    return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def _lists(rows: DataFrame) -> DataFrame:
+    """Lists of texts that more than one component is in, with the numbers of blocks they are dealt into.
+
+    ``rows`` are (list, id, component, size).  Lists of the same texts are named once.
+    """
+    share = F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("size") * 8 / BLOCK_BYTES)
+    parts = rows.groupBy("list", "component").agg(
+        F.sum(share).alias("blocks"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("one"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("other")
+    )
+    torn = parts.groupBy("list").agg(
+        F.max_by("component", F.struct("blocks", "component")).alias("main"),
+        F.ceil(F.max("blocks")).cast("int").alias("mains"),
+        F.ceil(F.sum("blocks") - F.max("blocks")).cast("int").alias("rests"),
+        F.count("*").alias("parts"),
+        F.sum("n").alias("n"),
+        F.bit_xor("one").alias("one"),
+        F.bit_xor("other").alias("other"),
+    )
+    return torn.where("parts > 1").dropDuplicates(["n", "one", "other"]).select("list", "main", "mains", "rests")
+
+
+def _dealt(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """``rows`` in blocks (list, i, j) in which all texts of different components of a list meet.
+
+    Texts of a list's largest component are not compared with each other, so each goes
+    only where the rest of the list is, which is little once most near copies are joined.
+    """
+    placed = rows.join(lists, "list").withColumn("rests", F.greatest("rests", F.lit(1)))
+    main = F.col("component") == F.col("main")
+    block = F.pmod(F.xxhash64("id"), F.when(main, F.col("mains")).otherwise(F.col("rests"))).cast("int")
+    with_rest = F.transform(F.sequence(F.lit(0), F.col("rests") - 1), lambda i: F.struct(i.alias("i"), (-F.col("block") - 1).alias("j")))
+    with_main = F.transform(F.sequence(F.lit(1), F.col("mains")), lambda k: F.struct(F.col("block").alias("i"), (-k).alias("j")))
+    others = F.filter(F.sequence(F.lit(0), F.col("rests") - 1), lambda j: j != F.col("block"))
+    among_rest = F.transform(others, lambda j: F.struct(F.least("block", j).alias("i"), F.greatest("block", j).alias("j")))
+    places = F.when(main, with_rest).otherwise(F.concat(with_main, among_rest))
+    dealt = placed.withColumn("block", block).withColumn("place", F.explode(places))
+    return dealt.select("list", "place.i", "place.j", "id", "component", "size")
+
+
+def _compared(dealt: DataFrame, compare) -> DataFrame:
+    """The pairs (a, b) that ``compare`` finds in the blocks of ``dealt``."""
+    return dealt.repartition("list", "i", "j").sortWithinPartitions("list", "i", "j").mapInArrow(compare, "a long, b long")
 
 
 def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
@@ -198,14 +310,9 @@ def similar_groups(
     repeats = equal.where("id != first").select("id")
     distinct = filled.join(broadcast_if_small(repeats), "id", "left_anti")
 
-    shingle = Window.partitionBy("shingle")
-    meetings = staged(
-        distinct.select("id", F.explode("prefix").alias("shingle"))
-        .select("id", "shingle", F.min("id").over(shingle).alias("first"), F.max("id").over(shingle).alias("last"))
-        .where("first != last")
-        .select("id", "shingle", "first"),
-        "shingle-meetings",
-    )
+    prefixes = distinct.select("id", F.explode("prefix").alias("shingle"))
+    shared = prefixes.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    meetings = staged(prefixes.join(shared.drop("last"), "shingle").select("id", "shingle", "first"), "shingle-meetings")
     meeting = staged(meetings.select("id").distinct(), "meeting-texts")
     points = staged(distinct.join(broadcast_if_small(meeting), "id", "left_semi").select("id", "size", "counts"), "count-vectors")
 
@@ -216,36 +323,20 @@ def similar_groups(
     links = staged(_verified(likely, texts, words, percent), "first-links")
     joined = components(links, "a", "b")
 
-    # Then everything that met and is not joined yet.
-    placed = points.join(joined, points["id"] == joined["member"], "left").select(
-        "id", "size", "counts", F.coalesce("component", "id").alias("component")
-    )
-    listed = meetings.select("id", "shingle").join(placed.select("id", "component"), "id")
-    torn = (
-        listed.groupBy("shingle")
-        .agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.count("*").alias("n"),
-            F.bit_xor(F.xxhash64("id")).alias("one"),
-            F.bit_xor(F.xxhash64("id", F.lit(1))).alias("other"),
-        )
-        .where("low != high")
-        # Shingles of one passage have the same texts, which need comparing once only.
-        .groupBy("n", "one", "other")
-        .agg(F.min("shingle").alias("shingle"))
-        .select("shingle", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (
-        meetings.select("id", "shingle").join(broadcast_if_small(staged(torn, "torn-shingles")), "shingle").join(placed, "id")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("shingle", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .agg(F.collect_list(F.struct("id", "component", "size", "block", "counts")).alias("texts"))
+    # Then the components that met and are not joined yet, by counts and by sets.
+    placed = staged(
+        meeting.join(joined, meeting["id"] == joined["member"], "left")
+        .join(points.select("id", "size"), "id")
+        .select("id", "size", F.coalesce("component", "id").alias("component")),
+        "first-components",
     )
-    more = dealt.select("texts").mapInPandas(_pairs_across(percent), "a long, b long").distinct()
-    later = _verified(staged(more, "count-vector-pairs"), texts, words, percent)
+    listed = meetings.select("id", F.col("shingle").alias("list")).join(placed, "id")
+    met = _dealt(listed, staged(_lists(listed), "torn-shingles")).join(points.select("id", "counts"), "id")
+    families = components(_compared(met, _likely_parts(percent)), "a", "b").select(F.col("member").alias("component"), F.col("component").alias("list"))
+    related = staged(placed.join(families, "component").select("list", "id", "component", "size"), "text-families")
+    sets = texts.join(broadcast_if_small(related.select("id").distinct()), "id", "left_semi").mapInArrow(_set_bytes(words), "id long, shingles binary")
+    apart = _dealt(related, _lists(related)).join(staged(sets, "family-sets").dropDuplicates(["id"]), "id")
+    later = _compared(apart, _similar_pairs(percent))
     whole = components(links.union(later).union(equal.select("id", "first")), "a", "b")
     return profiles.join(whole, profiles["id"] == whole["member"], "left").select(
         "id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
