@@ -149,12 +149,15 @@ def mixed(df: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
 
     Copies are settled on keys and sizes alone, so whole rows move only once.
     """
-    marked = df.withColumn("_tie", tie_breaker(df))
-    taken = with_copies(marked, key=key, carry=[key, "_tie"], **settings)
-    shares = taken.groupBy(F.col(key).alias("_of"), F.col("_tie").alias("_row")).agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
-    joined = marked.join(shares, (F.col("_tie") == F.col("_row")) & F.col(key).eqNullSafe(F.col("_of")))
+    source, text = (settings.pop(name, name) for name in ("source", "text"))
+    marked = df.select(
+        F.struct(*df.columns).alias("row"), df[key].alias("key"), df[source].alias("source"), df[text].alias("text"), tie_breaker(df).alias("tie")
+    )
+    taken = with_copies(marked, key="key", carry=["key", "tie"], **settings)
+    shares = taken.groupBy(F.col("key").alias("of"), F.col("tie").alias("of_tie")).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    joined = marked.join(shares, (F.col("tie") == F.col("of_tie")) & F.col("key").eqNullSafe(F.col("of"))).where("copies > 0")
     # Equal rows share the copies of all of them.
-    place = F.row_number().over(Window.partitionBy("_row", "_of").orderBy(F.lit(1)))
-    each = F.expr("_copies div _rows") + F.when(F.col("_place") <= F.col("_copies") % F.col("_rows"), 1).otherwise(0)
-    numbered = joined.where("_copies > 0").withColumn("_place", F.when(F.col("_rows") > 1, place).otherwise(1)).withColumn("_each", each)
-    return numbered.where("_each > 0").select(*df.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_each")).alias("_copy")).drop("_copy")
+    place = F.row_number().over(Window.partitionBy("of_tie", "of").orderBy(F.lit(1)))
+    each = F.expr("copies div rows") + F.when(F.col("place") <= F.col("copies") % F.col("rows"), 1).otherwise(0)
+    numbered = joined.withColumn("place", F.when(F.col("rows") > 1, place).otherwise(1)).withColumn("each", each)
+    return numbered.where("each > 0").select("row", F.explode(F.sequence(F.lit(1).cast("long"), "each"))).select("row.*")

@@ -148,3 +148,9 @@ def with_quality(df: DataFrame, model: QualityModel, text: str = "text", score:
         return pd.Series(shared.value.scores(texts))
 
     return df.withColumn(score, scored(F.col(text)))
+
+
+def good_texts(df: DataFrame, model: QualityModel, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``df`` whose text scores ``least`` or more."""
+    packed = df.select(F.struct(*df.columns).alias("row"), F.col(text).alias("text"))
+    return with_quality(packed, model).where(F.col("score") >= least).select("row.*")

@@ -288,3 +288,53 @@ def test_token_ids_around_end_marks_and_separators():
 def test_held_out_rule(spark):
     rows = spark.range(50).select("id", jobs.held_out("id").alias("out")).collect()
     assert all(r.out == (zlib.crc32(str(r.id).encode()) % 3 == 1) for r in rows)
+
+
+def test_tries_branch_and_spill_by_subtree():
+    texts = [bytes([97 + n % 3]) + b"shared stem " + bytes([65 + n % 7]) * (n % 5 + 1) for n in range(200)] + [b"", b""]
+    trie = exact_copies.OwnerTrie(max)
+    for n, text in enumerate(texts):
+        trie.insert(text, n, 1)
+    assert len(trie.root[0]) == 3 and len(trie.root[0][97][1][0]) == 7
+    found = {}
+    while trie.held:
+        part = {text: (owner, rows) for text, owner, rows, _ in trie.spilled()}
+        assert len({text[:1] for text in part}) == 1
+        found |= part
+    assert found == {t: (max(n for n, x in enumerate(texts) if x == t), texts.count(t)) for t in texts}
+
+
+def test_exact_copies_in_small_tries(documents, monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(exact_copies, "TRIE_BYTES", 2000)
+    texts = sorted((len(t.encode()), hash(t), t.encode(), k, 1) for k, t in texts_of(documents).items())
+    names = ["bytes", "content", "text", "owner", "rows"]
+    batches = [pa.record_batch([pa.array(c) for c in zip(*texts[n : n + 5])], names=names) for n in range(0, len(texts), 5)]
+    merged = list(exact_copies._merge("largest", sorted_input=True)(iter(batches)))
+    rows = [r for batch in merged for r in batch.to_pylist()]
+    assert len(merged) > 3 and len(rows) == len({t[2] for t in texts})
+    assert all(r["rows"] == sum(t[2] == r["text"] for t in texts) for r in rows)
+
+
+def test_pairs_reported_for_a_large_group_grow_with_its_texts(spark, monkeypatch):
+    """Near copies around the threshold, compared in many small blocks, against all pairs."""
+    monkeypatch.setattr(similar_texts, "BLOCK_TEXTS", 40)
+    random = np.random.default_rng(12)
+    base, rows = words(3, 150), []
+    for n in range(260):
+        text = list(base)
+        for at in random.integers(0, 150, random.integers(0, 7)):
+            text[at] = f"n{n}x{at}"
+        rows.append((n, " ".join(text)))
+    sets = [{tuple(w[n : n + 5]) for n in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    near = np.array([[100 * len(a & b) >= 80 * len(a | b) for b in sets] for a in sets])
+    part, before = np.arange(len(rows)), None
+    while before is None or (part != before).any():
+        part, before = np.where(near, part, len(rows)).min(1), part
+    assert near.sum() > 2000 and len(set(part)) > 10
+    reported, compared = [], similar_texts._compared
+    monkeypatch.setattr(similar_texts, "_compared", lambda *a: reported.append(similar_texts.staged(compared(*a), "pairs")) or reported[-1])
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.id: r.component_id for r in similar_texts.similar_groups(df).collect()} == dict(enumerate(part.tolist()))
+    assert len(reported) == 2 and reported[1].count() <= 10 * len(rows)
