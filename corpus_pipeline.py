@@ -15,8 +15,7 @@ from nextaction.llm.common import staged
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model does not reject."""
-    scored = quality.with_quality(docs, jobs.quality_model(spark, folder), score="_score")
-    return scored.where("_score >= 0.5").select(*docs.columns)
+    return quality.good_texts(docs, jobs.quality_model(spark, folder))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
