@@ -15,13 +15,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from nextaction.plans import decisions, messages, streams
+from nextaction.plans import accounts, decisions, messages, streams
 
 
 def jobs() -> dict:
     """Every job of the plans modules: functions of (spark, folder) returning a DataFrame."""
     found = {}
-    for module in (decisions, messages, streams):
+    for module in (accounts, decisions, messages, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

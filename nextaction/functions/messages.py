@@ -45,6 +45,10 @@ MESSAGE_SCHEMA = T.StructType(
 #: Columns that identify one record of a topic.
 RECORD_COLUMNS = ("topic", "partition", "offset")
 
+#: Stands in an array after each payload; it is only found there if the payload closed nothing but itself.
+_END = "#end"
+_BYTE_ORDER_MARK = "\ufeff"
+
 #: JSON reader options: strict JSON (no single quotes), bad rows kept as nulls.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
@@ -58,29 +62,33 @@ def event_schema(fields: Sequence[str] = EVENT_FIELDS) -> T.StructType:
 
 
 def payload_text(value: Column | str = "value") -> Column:
-    """Payload bytes as UTF-8 text; null stays null, empty stays empty."""
+    """Payload bytes as UTF-8 text, invalid bytes as replacement characters; null stays null, empty stays empty."""
     col = F.col(value) if isinstance(value, str) else value
-    return col.cast("string")
+    return F.make_valid_utf8(col.cast("string"))
 
 
-def parse_payload(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
-    """Parse payload text against the (possibly narrowed) event schema.
+def _only_object(text: Column, fields: Sequence[str]) -> tuple[Column, Column]:
+    """Payload text without a leading byte-order mark, read as an array of it and an end mark.
 
-    Read as the only element of an array, a payload with anything after its object
-    has two elements or is broken, and gives null like any other bad payload.
+    Gives the first element and whether the array is exactly that: a payload with
+    anything after its object has more elements, or closes the array before the mark.
     """
-    events = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(event_schema(fields)), JSON_OPTIONS)
-    return F.when((F.size(events) == 1) & _ends_in_object(text), events[0])
+    bare = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    marked = F.concat(F.lit("["), bare, F.lit(f',{{"{fields[0]}":"{_END}"}}]'))
+    read = F.from_json(marked, T.ArrayType(event_schema(fields)), JSON_OPTIONS)
+    return read[0], (F.size(read) == 2) & (F.get(read, F.lit(1))[fields[0]] == _END)
 
 
-def _ends_in_object(text: Column) -> Column:
-    return text.rlike(r"\}\s*\z")
+def parse_payload(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
+    """Parse payload text against the (possibly narrowed) event schema; null unless it is one JSON object."""
+    event, alone = _only_object(text, fields)
+    return F.when(alone, event)
 
 
 def payload_keys(text: Column) -> Column:
     """The top-level keys of a payload that is exactly one JSON object, or null."""
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(event_schema(("eventId",))), JSON_OPTIONS)
-    return F.when((F.size(objects) == 1) & _ends_in_object(text), F.json_object_keys(text))
+    event, alone = _only_object(text, ("eventId",))
+    return F.when(alone & event.isNotNull(), F.json_object_keys(F.ltrim(text, F.lit(_BYTE_ORDER_MARK))))
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = RECORD_COLUMNS) -> DataFrame:

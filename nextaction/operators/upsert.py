@@ -11,6 +11,11 @@ divisions that its batch has ids in.
 
 Appends go through Spark's file commit protocol, so a failed merge leaves no
 partial output and can simply be run again.  One writer per table at a time.
+
+Many merges leave many small files.  Compaction writes all rows anew into a folder of its
+own inside the table, and readers use the newest such folder that was finished.  Until
+then they see the old files, which compaction leaves in place: nothing is lost if it
+fails, and queries that began before it can end.
 """
 
 from __future__ import annotations
@@ -38,10 +43,31 @@ RESPONSE_TABLE_SCHEMA = T.StructType(
 BUCKETS = 64
 
 
+#: Compacted rows lie in folders of this name and a number.
+_COMPACTED = "_compacted-"
+
+
+def _compactions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The number of each compaction of the table at ``path``, and whether it was finished."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    found = [status.getPath() for status in files.listStatus(folder) if status.getPath().getName().startswith(_COMPACTED)]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return {int(at.getName().removeprefix(_COMPACTED)): files.exists(done(at, "_SUCCESS")) for at in found}
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the files that now make up the table at ``path``."""
+    finished = [number for number, done in _compactions(spark, path).items() if done]
+    return f"{path}/{_COMPACTED}{max(finished)}" if finished else path
+
+
 def _stored(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([*RESPONSE_TABLE_SCHEMA, T.StructField("bucket", T.IntegerType(), True)])
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(current_folder(spark, path))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -62,6 +88,20 @@ def merge_responses(decided: DataFrame, path: str) -> None:
         present = _stored(decided.sparkSession, path).where(F.col("bucket").isin(touched)).select("eventId")
         fresh = firsts.join(present, "eventId", "left_anti")
         # Rebalancing gives each division few files, and splits divisions that are large.
-        fresh.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").mode("append").parquet(path)
+        fresh.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").mode("append").parquet(
+            current_folder(decided.sparkSession, path)
+        )
     finally:
         firsts.unpersist()
+
+
+def compact_responses(spark: SparkSession, path: str) -> None:
+    """Write the table's rows anew in few files, at least one per division, each id once."""
+    rows = _stored(spark, path).dropDuplicates(["eventId"])
+    number = max(_compactions(spark, path), default=0) + 1
+    rows.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(f"{path}/{_COMPACTED}{number}")
+
+
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """The responses table with each row's division (``bucket``) and ``file``."""
+    return _stored(spark, path).select(*RESPONSE_TABLE_SCHEMA.fieldNames(), "bucket", F.col("_metadata.file_path").alias("file"))

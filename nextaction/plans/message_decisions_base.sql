@@ -4,7 +4,7 @@ WITH raw AS MATERIALIZED (
   SELECT rid, key, value, topic, "partition", "offset", "timestamp", timestampType,
          CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS j
   FROM (SELECT row_number() OVER () AS rid, *,
-               coalesce(try(decode(value)), decode(value, 'replace')) AS txt
+               regexp_replace(coalesce(try(decode(value)), decode(value, 'replace')), '^\x{FEFF}', '') AS txt
         FROM event_messages)
 ),
 pairs AS (

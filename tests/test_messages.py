@@ -29,6 +29,12 @@ EDGE_CASES = [
     (b'  {"eventId":"w","eventCategory":"DISPUTES","eventValue":"CASE_CREATED"}\n', "w", "DISPUTE_CASE_CREATED"),
     (b"null", None, "DEFAULT_NEXT_ACTION"),
     (b"42", None, "DEFAULT_NEXT_ACTION"),
+    (b'{"eventId":"a"} ] }', None, "DEFAULT_NEXT_ACTION"),
+    (b'{"eventId":"a"}],[{"b":1}', None, "DEFAULT_NEXT_ACTION"),
+    (b'{"eventId":"a"},{"eventId":"b"}', None, "DEFAULT_NEXT_ACTION"),
+    (b'{"eventId":"a"}]', None, "DEFAULT_NEXT_ACTION"),
+    (b'\xef\xbb\xbf{"eventId":"a"}', "a", "DEFAULT_NEXT_ACTION"),
+    (b'{"eventId":"a\xff\xe2\x82"}', "a\ufffd\ufffd", "DEFAULT_NEXT_ACTION"),
 ]
 
 
@@ -90,6 +96,8 @@ def test_roundtrip_is_lossless_on_odd_text(spark):
         (b"null", "not_json_object"),
         (b"7", "not_json_object"),
         (b'"text"', "not_json_object"),
+        (b'{"eventId":"a"} ] }', "not_json_object"),
+        (b'{"eventId":"a"}],[{"b":1}', "not_json_object"),
         (b"{}", "no_event_fields"),
         (b'{"eventid":"a","eventcategory":"X"}', "no_event_fields"),
         (b'{"eventId":null}', "no_event_fields"),
