@@ -40,7 +40,7 @@ RESPONSE_TABLE_SCHEMA = T.StructType(
 
 
 #: Divisions of a table; those already written depend on this number.
-BUCKETS = 64
+BUCKETS = 16
 
 
 #: Compacted rows lie in folders of this name and a number.
