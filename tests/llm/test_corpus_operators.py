@@ -117,6 +117,41 @@ def test_exact_personal_data(spark):
     assert marked == "é😀 [email] ü [card]"
 
 
+def test_trees_add_personal_data_beyond_the_exact_formats(spark):
+    # Keys and numbers made up for the test.
+    key = "9f8b03c1d2e4a5b6c7d8e9f0a1b2c3d4e5f60718"
+    added = {
+        f'the token = "{key}" is': [("secret", 13, 53)],
+        f"commit {key} of the file": [],
+        "phone (017) 555-7713, order 0175557713": [("phone", 6, 20)],
+        "joe@x.org and 4111111111111111 5500000000000004": [("card", 14, 30), ("card", 31, 47)],
+        "4111111111111112 4111111111111112": [],
+    }
+    df = spark.createDataFrame(list(enumerate(added)), "doc_id long, text string")
+    for row in personal_data.with_personal_data(df).collect():
+        assert [tuple(s) for s in row.spans if s not in row.exact_spans] == added[row.text]
+
+
+def test_spans_apart_from_others(spark):
+    random = np.random.default_rng(1)
+
+    def spans(count: int) -> list[tuple]:
+        starts = random.integers(0, 400, count)
+        return [("k", int(a), int(a + n)) for a, n in zip(starts, random.integers(1, 12, count))]
+
+    rows = [(spans(n % 30), spans(n % 7)) for n in range(60)]
+    df = spark.createDataFrame(rows, "a array<struct<kind: string, start: long, end: long>>, b array<struct<kind: string, start: long, end: long>>")
+    for row in df.select("a", "b", personal_data._apart(df["a"], df["b"]).alias("free")).collect():
+        want = sorted(x for x in row.a if not any(y.start < x.end and x.start < y.end for y in row.b))
+        assert sorted(row.free) == want
+
+
+def test_a_text_with_thousands_of_addresses(spark):
+    text = " ".join(f"user{n}@mail.example.com 555-123-{n % 10_000:04d}" for n in range(20_000))
+    row = personal_data.with_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [tuple(s) for s in row.exact_spans] == plain_spans(text) and len(row.exact_spans) == 20_000
+
+
 def test_repeated_strings_are_removed(documents, empty):
     seen, want = set(), {}
     for key, text in sorted(texts_of(documents).items()):
