@@ -87,7 +87,8 @@ def manifest(df: DataFrame, group: str, order: Sequence[str], leaf: str = "leaf"
 def _descended(starts: DataFrame, levels: int, records: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``path`` to the ``requests`` (tree, rank, ...), going down from ``starts`` (tree, digest, levels, path).
 
-    ``path`` holds the digests beside the way, from the top down.
+    ``path`` holds the digests beside the way, from the top down.  ``levels`` is the largest
+    number of levels, at least 1; requests to trees without any are left out.
     """
 
     def below(parents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -105,14 +106,10 @@ def _descended(starts: DataFrame, levels: int, records: DataFrame, requests: Dat
     for level in range(levels, 0, -1):
         parents = at.withColumnsRenamed({"tree": "_tree", "rank": "_rank"}).join(records, "digest").drop("digest")
         if level == 1:
-            found = below(parents, requests).drop("digest")
-            break
+            return below(parents, requests).drop("digest")
         wanted = requests.select("tree", F.floor(F.col("rank") / FANOUT ** (level - 1)).alias("rank")).distinct()
         begun = starts.where(F.col("levels") == level - 1).select("tree", F.lit(0).cast("long").alias("rank"), "digest", "path")
         at = below(parents, wanted).select("tree", "rank", "digest", "path").union(begun)
-    lone = starts.where("levels = 0").select(F.col("tree").alias("_tree"), "path")
-    alone = requests.join(lone, F.col("_tree").eqNullSafe(requests["tree"])).drop("_tree")
-    return found.unionByName(alone) if levels else alone
 
 
 def with_proofs(made: Manifest, requests: DataFrame | None = None) -> DataFrame:
@@ -123,15 +120,20 @@ def with_proofs(made: Manifest, requests: DataFrame | None = None) -> DataFrame:
     Columns of the rows with one of the two names are replaced.
     """
     wanted = made.leaves if requests is None else requests
-    root = made.trees.sparkSession.range(1).select(
-        F.lit("").alias("tree"), F.lit(made.root).alias("digest"), F.lit(made.tree_levels).alias("levels"), F.array().cast(_PATH).alias("path")
-    )
+    empty = F.array().cast(_PATH).alias("path")
     groups = made.trees.select(F.lit("").alias("tree"), F.col("tree_rank").alias("rank"), F.col("tree").alias("value"), "subroot", F.col("levels").alias("depth"))
-    starts = staged(_descended(root, made.tree_levels, made.records, groups).drop("tree", "rank"), "manifest-starts").select(
-        F.col("value").alias("tree"), F.col("subroot").alias("digest"), F.col("depth").alias("levels"), "path"
-    )
-    deepest = starts.agg(F.max("levels")).first()[0] or 0
-    found = _descended(starts, deepest, made.records, wanted.select("row", "tree", "rank"))
+    if made.tree_levels:
+        top = F.lit(""), F.lit(made.root), F.lit(made.tree_levels), empty
+        root = made.trees.sparkSession.range(1).select(*[column.alias(name) for column, name in zip(top, ("tree", "digest", "levels", "path"))])
+        groups = _descended(root, made.tree_levels, made.records, groups)
+    else:
+        groups = groups.withColumn("path", empty)
+    starts = staged(groups.select(F.col("value").alias("tree"), F.col("subroot").alias("digest"), F.col("depth").alias("levels"), "path"), "manifest-starts")
+    rows = wanted.select("row", "tree", "rank")
+    lone = starts.where("levels = 0").select(F.col("tree").alias("_tree"), "path")
+    found = rows.join(lone, F.col("_tree").eqNullSafe(F.col("tree"))).drop("_tree")
+    if deepest := starts.agg(F.max("levels")).first()[0]:
+        found = found.unionByName(_descended(starts, deepest, made.records, rows))
     subroots = made.trees.select(F.col("tree").alias("_tree"), "subroot")
     kept = [F.col("row")[name].alias(name) for name in found.schema["row"].dataType.names if name not in ("subroot", "path")]
     return found.join(subroots, F.col("_tree").eqNullSafe(F.col("tree"))).select(*kept, "subroot", F.reverse("path").alias("path"))
