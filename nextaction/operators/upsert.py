@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextaction.operators.deliveries import earliest_response_per_event
+from nextaction.session import numbered_folders
 
 RESPONSE_TABLE_SCHEMA = T.StructType(
     [
@@ -47,20 +48,9 @@ BUCKETS = 16
 _COMPACTED = "_compacted-"
 
 
-def _compactions(spark: SparkSession, path: str) -> dict[int, bool]:
-    """The number of each compaction of the table at ``path``, and whether it was finished."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return {}
-    found = [status.getPath() for status in files.listStatus(folder) if status.getPath().getName().startswith(_COMPACTED)]
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return {int(at.getName().removeprefix(_COMPACTED)): files.exists(done(at, "_SUCCESS")) for at in found}
-
-
 def current_folder(spark: SparkSession, path: str) -> str:
     """The folder with the files that now make up the table at ``path``."""
-    finished = [number for number, done in _compactions(spark, path).items() if done]
+    finished = [number for number, done in numbered_folders(spark, path, _COMPACTED).items() if done]
     return f"{path}/{_COMPACTED}{max(finished)}" if finished else path
 
 
@@ -98,7 +88,7 @@ def merge_responses(decided: DataFrame, path: str) -> None:
 def compact_responses(spark: SparkSession, path: str) -> None:
     """Write the table's rows anew in few files, at least one per division, each id once."""
     rows = _stored(spark, path).dropDuplicates(["eventId"])
-    number = max(_compactions(spark, path), default=0) + 1
+    number = max(numbered_folders(spark, path, _COMPACTED), default=0) + 1
     rows.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(f"{path}/{_COMPACTED}{number}")
 
 

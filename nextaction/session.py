@@ -49,3 +49,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, bool]:
+    """The numbers of the folders ``<path>/<prefix><number>``, each with whether Spark finished writing it."""
+    named = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = named(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    numbers = [int(s.getPath().getName().removeprefix(prefix)) for s in files.listStatus(folder) if s.getPath().getName().startswith(prefix)]
+    return {n: files.exists(named(f"{path}/{prefix}{n}/_SUCCESS")) for n in numbers}

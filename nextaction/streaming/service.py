@@ -28,6 +28,7 @@ from nextaction.operators.decide import decide_events, decide_messages, parsed_m
 from nextaction.operators.decision_table import StoredRuleSet
 from nextaction.operators.rules import RuleSet
 from nextaction.operators.upsert import merge_responses
+from nextaction.session import numbered_folders
 from nextaction.sources.streams import read_records, read_stream, trigger_options, write_records, write_stream
 from nextaction.sources.tables import CARD_EVENT_SCHEMA
 
@@ -137,10 +138,29 @@ def hourly_outcome_counts(decided: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("window_start"), "nextEvent", "rows")
 
 
+#: After so many micro-batches the monitor's counts are summed up, and reading begins there.
+BATCHES_READ = 200
+_COUNTS_SCHEMA = "window_start timestamp, nextEvent string, rows long, batch_id long"
+
+
+def _counts_since(spark: SparkSession, sink: str, part: int) -> DataFrame:
+    """The newest count of each (hour, outcome) as of one part of the sink."""
+    written = spark.createDataFrame([], _COUNTS_SCHEMA)
+    for prefix in ("_summary-", "part="):
+        if part in numbered_folders(spark, sink, prefix):
+            written = written.unionByName(spark.read.schema(_COUNTS_SCHEMA).parquet(f"{sink}/{prefix}{part}"))
+    latest = written.groupBy("window_start", "nextEvent").agg(F.max_by("rows", "batch_id").alias("rows"), F.max("batch_id").alias("batch_id"))
+    return latest.select(*HOURLY_COLUMNS, "batch_id")
+
+
 def _write_batch(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark, part = batch.sparkSession, batch_id // BATCHES_READ
+        if part and batch_id % BATCHES_READ == 0:
+            # A part begins with all counts of the one before, so older parts are no longer read.
+            _counts_since(spark, sink, part - 1).write.mode("overwrite").parquet(f"{sink}/_summary-{part}")
         # One folder per micro-batch: a replayed batch overwrites its own folder.
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{sink}/part={part}/batch_id={batch_id}")
 
     return write
 
@@ -187,12 +207,12 @@ def start_hourly_monitor(
 
 
 def read_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The monitor's current counts: the newest row of each (hour, outcome)."""
-    written = spark.read.schema("window_start timestamp, nextEvent string, rows long, batch_id long").parquet(sink)
-    latest = written.groupBy("window_start", "nextEvent").agg(
-        F.max_by("rows", "batch_id").alias("rows")
-    )
-    return latest.select(*HOURLY_COLUMNS)
+    """The monitor's current counts: the newest row of each (hour, outcome).
+
+    At most ``BATCHES_READ`` micro-batches are read, however long the monitor has run.
+    """
+    finished = [part for part, done in numbered_folders(spark, sink, "_summary-").items() if done]
+    return _counts_since(spark, sink, max(finished, default=0)).select(*HOURLY_COLUMNS)
 
 
 def _merge_batch(table: str):

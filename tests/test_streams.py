@@ -208,3 +208,17 @@ def test_hourly_monitor_keeps_counts_across_a_restart(spark, sf_small, scratch):
         (r.h, r.nextEvent) for r in decided.select(F.date_trunc("hour", "timestamp").alias("h"), "nextEvent").collect()
     )
     assert got == dict(want)
+
+
+def test_hourly_counts_are_read_from_the_newest_summary(spark, sf_small, scratch, monkeypatch):
+    monkeypatch.setattr(service, "BATCHES_READ", 3)
+    inbox, sink = f"{scratch}/inbox", f"{scratch}/sink"
+    for part in range(8):
+        _inbox(spark, sf_small, inbox, F.pmod(F.col("offset"), F.lit(8)) == part)
+    options = {"maxFilesPerTrigger": "1"}
+    run_to_end(service.start_hourly_monitor(spark, inbox, sink, f"{scratch}/ck", SHIPPED_RULES, source_options=options, trigger="available_now"))
+    found = service.read_hourly_counts(spark, sink)
+    assert {path.split("/sink/")[1].split("/")[0] for path in found.inputFiles()} == {"_summary-2", "part=2"}
+    decided = decide_messages(tables.messages(spark, sf_small), SHIPPED_RULES, keep=("timestamp",))
+    want = collections.Counter((r.h, r.nextEvent) for r in decided.select(F.date_trunc("hour", "timestamp").alias("h"), "nextEvent").collect())
+    assert {(r.window_start, r.nextEvent): r.rows for r in found.collect()} == want
