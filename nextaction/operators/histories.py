@@ -83,3 +83,42 @@ def followed_disputes(parsed: DataFrame) -> DataFrame:
         "closed_at",
         seconds_between(F.col("timestamp"), F.col("closed_at")).alias("open_seconds"),
     )
+
+
+def account_features(parsed: DataFrame) -> DataFrame:
+    """For every event, what its account did before it, as input for a scoring model.
+
+    An event counts for later ones from a microsecond after its arrival, so events at one
+    instant don't count for each other, and later messages change no earlier row.
+    Events without an account have no history.
+    """
+    kinds = {
+        "late_payments": ("CC_BALANCE_PAYMENT", "LATE_PAYMENT"),
+        "payment_failures": ("ONLINE_ACCOUNT", "PAYMENT_FAILURE"),
+        "disputes": ("DISPUTES", "CASE_CREATED"),
+    }
+    firsts = first_deliveries(parsed, ["customerAccountNumber", "eventCategory", "eventValue"])
+    is_kind = {name: F.coalesce((F.col("eventCategory") == c) & (F.col("eventValue") == v), F.lit(False)).cast("int") for name, (c, v) in kinds.items()}
+    arrived = F.col("timestamp")
+    nothing = {name: F.lit(0).alias(name) for name in ("earlier", "recent", *kinds)}
+    asks = F.struct(arrived.alias("at"), F.lit(True).alias("asks"), *nothing.values(), F.lit(None).cast("timestamp").alias("seen"))
+    counts = {**nothing, "earlier": F.lit(1).alias("earlier"), "recent": F.lit(1).alias("recent"), **{name: held.alias(name) for name, held in is_kind.items()}}
+    begins = F.struct((arrived + F.expr("INTERVAL 1 MICROSECOND")).alias("at"), F.lit(False).alias("asks"), *counts.values(), arrived.alias("seen"))
+    ages = {**nothing, "recent": F.lit(-1).alias("recent")}
+    ends = F.struct((arrived + F.expr("INTERVAL 24 HOURS")).alias("at"), F.lit(False).alias("asks"), *ages.values(), F.lit(None).cast("timestamp").alias("seen"))
+    changes = firsts.where(F.col("customerAccountNumber").isNotNull()).select("eventId", "customerAccountNumber", F.inline(F.array(asks, begins, ends)))
+    totals = {"earlier_events": "earlier", "last_day_events": "recent"} | {f"n_{name}": name for name in kinds}
+    running = with_running(changes, "customerAccountNumber", ["at"], last=(F.max, F.col("seen")), **{name: (F.sum, F.col(column)) for name, column in totals.items()})
+    found = running.where("asks").select(
+        "eventId",
+        "customerAccountNumber",
+        F.col("at").alias("arrived_at"),
+        "earlier_events",
+        "last_day_events",
+        *[F.col(f"n_{name}").alias(name) for name in kinds],
+        seconds_between(F.col("last"), F.col("at")).alias("seconds_since_last"),
+    )
+    alone = firsts.where(F.col("customerAccountNumber").isNull()).select(
+        "eventId", "customerAccountNumber", "timestamp", *[F.lit(0).cast("long")] * (2 + len(kinds)), F.lit(None).cast("long")
+    )
+    return found.union(alone)

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 #: Seconds of broker time in a slice.
 SLICE_SECONDS = 600
 
-_COMBINED = {F.sum: lambda before, here: F.coalesce(before, F.lit(0)) + here, F.min: lambda before, here: F.least(before, here)}
+_COMBINED = {F.sum: lambda before, here: F.coalesce(before, F.lit(0)) + here, F.min: F.least, F.max: F.greatest}
 
 
 def with_running(
     df: DataFrame, key: str, order: Sequence[str], seconds: int = SLICE_SECONDS, **totals: tuple
 ) -> DataFrame:
-    """Add one column for each of ``totals``, named ``name=(F.sum or F.min, column)``.
+    """Add one column for each of ``totals``, named ``name=(F.sum, F.min or F.max, column)``.
 
     It aggregates the rows of the same ``key`` from the first one up to this one in the
     order of the columns ``order``, rows equal in all of them included.  The first of

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextaction.functions.messages import MESSAGE_SCHEMA, RECORD_COLUMNS
 from nextaction.functions.scoring import hash_confidence
-from nextaction.operators import deliveries, erasure, histories, ledger
+from nextaction.operators import deliveries, erasure, histories, ledger, pseudonyms
 from nextaction.operators.decide import parsed_messages
 from nextaction.operators.thresholds import threshold_sweep
 from nextaction.plans.decisions import shipped_ruleset
@@ -78,3 +80,25 @@ def score_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
             F.when(F.col("_supplied").isNotNull(), "supplied").otherwise("hash").alias("score_source"),
         )
     )
+
+
+def account_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """For every event, counts of what its account did before, as input for a scoring model."""
+    raw = tables.messages(spark, folder).select(*histories.ARRIVAL, "value")
+    fields = ("eventId", "customerAccountNumber", "eventCategory", "eventValue")
+    return histories.account_features(parsed_messages(raw, histories.ARRIVAL, fields))
+
+
+def pseudonymized_events(spark: SparkSession, folder: str, secret: str | None = None, output: str | None = None) -> DataFrame:
+    """Every message's event with a stable token in place of the account number.
+
+    Landed events are written with the same tokens.  Both tables go under ``output`` (a
+    fresh folder under the shared root when not given).  Without a ``secret`` a new one is
+    drawn and forgotten, so tokens agree within this release only.
+    """
+    target, key = output or new_work_dir(spark, "pseudonymized"), secret or secrets.token_hex(32)
+    raw = tables.messages(spark, folder).select(*RECORD_COLUMNS, "value")
+    names = {name: tables.table_path(target, name) for name in ("event_messages", "card_events")}
+    pseudonyms.pseudonymized(parsed_messages(raw, RECORD_COLUMNS), key).write.parquet(names["event_messages"])
+    pseudonyms.pseudonymized(tables.card_events(spark, folder), key).write.parquet(names["card_events"])
+    return spark.read.parquet(names["event_messages"])

@@ -15,6 +15,7 @@ from nextaction.session import new_work_dir
 from nextaction.sources import tables
 from nextaction.sources.streams import read_stream, run_to_end, write_stream
 from nextaction.streaming import service
+from nextaction.streaming.archive import read_archive, start_archive
 
 
 def table_stream_path(folder: str, name: str) -> str:
@@ -85,3 +86,11 @@ def outcome_counts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     )
     run_to_end(query)
     return service.read_hourly_counts(spark, f"{work}/sink")
+
+
+def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the topic's raw records in daily partitions, each record once."""
+    work = new_work_dir(spark, "topic-archive")
+    source = table_stream_path(folder, "event_messages")
+    run_to_end(start_archive(spark, source, f"{work}/archive", f"{work}/checkpoint", trigger="available_now"))
+    return read_archive(spark, f"{work}/archive")

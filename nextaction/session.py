@@ -51,6 +51,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``, in whatever store it names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, bool]:
     """The numbers of the folders ``<path>/<prefix><number>``, each with whether Spark finished writing it."""
     named = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

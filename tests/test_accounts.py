@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime
+import hmac
 import json
 import random
 
@@ -17,7 +18,9 @@ from nextaction.operators.decide import decide_messages, parsed_messages
 from nextaction.operators.running import with_running
 from nextaction.plans import accounts
 from nextaction.sources import tables
+from nextaction.sources.streams import run_to_end
 from nextaction.sources.tables import CARD_EVENT_SCHEMA, SCORE_SCHEMA
+from nextaction.streaming.archive import read_archive, start_archive
 
 START = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
 
@@ -164,3 +167,34 @@ def test_a_failed_compaction_loses_nothing(spark, sf_small, scratch, monkeypatch
     assert sorted(map(tuple, upsert.read_responses(spark, path).collect())) == before
     upsert.compact_responses(spark, path)
     assert sorted(map(tuple, upsert.read_responses(spark, path).collect())) == before
+
+
+def test_tokens_replace_account_numbers(spark, tmp_path):
+    # Account numbers and notes made up for the test.
+    numbers = ["4000000000123", "4000000000124", None, "short"]
+    notes = ["1234567890123", "a4000000000123b", "123456789012", "x 12345678901234567890 y 1234"]
+    rows = [message(n, n, eventId=f"e{n}", customerAccountNumber=a, eventSource=s) for n, (a, s) in enumerate(zip(numbers, notes))] * 2
+    folder = str(tmp_path / "in")
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{folder}/event_messages.parquet")
+    landed = [(*{**dict.fromkeys(EVENT_FIELDS), "customerAccountNumber": a}.values(), "f", START) for a in numbers]
+    spark.createDataFrame(landed, CARD_EVENT_SCHEMA).write.parquet(f"{folder}/card_events.parquet")
+    got = accounts.pseudonymized_events(spark, folder, "secret", str(tmp_path / "a")).orderBy("offset").collect()
+    tokens = [r.account_token for r in got[::2]]
+    want = [a and hmac.new(b"secret", a.encode(), "sha256").hexdigest().translate(str.maketrans("0123456789", "ghijklmnop")) for a in numbers]
+    assert tokens == [r.account_token for r in got[1::2]] == want
+    assert [r.eventSource for r in got[::2]] == ["*" * 13, "a" + "*" * 13 + "b", "123456789012", "x " + "*" * 20 + " y 1234"]
+    files = spark.read.parquet(str(tmp_path / "a" / "card_events.parquet"))
+    assert sorted(map(str, (r.account_token for r in files.collect()))) == sorted(map(str, want))
+    other = accounts.pseudonymized_events(spark, folder, "other", str(tmp_path / "b")).collect()
+    assert not {r.account_token for r in other} & set(want) - {None}
+
+
+def test_archived_copies_add_nothing(spark, sf_small, scratch):
+    inbox, archive = f"{scratch}/inbox", f"{scratch}/archive"
+    records = tables.messages(spark, sf_small)
+    for run in range(2):
+        records.where(F.col("offset") % 2 == run).union(records.limit(100)).repartition(2).write.mode("append").parquet(inbox)
+        run_to_end(start_archive(spark, inbox, archive, f"{scratch}/checkpoint", {"maxFilesPerTrigger": "1"}, "available_now"))
+    rows = read_archive(spark, archive)
+    assert rows.count() == rows.select("topic", "partition", "offset").distinct().count() == records.select("topic", "partition", "offset").distinct().count()
+    assert rows.where(F.to_date("timestamp") != F.col("day")).count() == 0
