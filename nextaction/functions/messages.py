@@ -67,28 +67,24 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def _only_object(text: Column, fields: Sequence[str]) -> tuple[Column, Column]:
-    """Payload text without a leading byte-order mark, read as an array of it and an end mark.
+def parse_payload(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
+    """Parse payload text against the (possibly narrowed) event schema; null unless it is one JSON object.
 
-    Gives the first element and whether the array is exactly that: a payload with
-    anything after its object has more elements, or closes the array before the mark.
+    The text, without a leading byte-order mark, is read as an array of it and an end mark.
+    A payload with anything after its object has more elements, or closes the array before
+    the mark.  The array is filtered as one value, so that Spark reads the text only once.
     """
     bare = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     marked = F.concat(F.lit("["), bare, F.lit(f',{{"{fields[0]}":"{_END}"}}]'))
     read = F.from_json(marked, T.ArrayType(event_schema(fields)), JSON_OPTIONS)
-    return read[0], (F.size(read) == 2) & (F.get(read, F.lit(1))[fields[0]] == _END)
-
-
-def parse_payload(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
-    """Parse payload text against the (possibly narrowed) event schema; null unless it is one JSON object."""
-    event, alone = _only_object(text, fields)
-    return F.when(alone, event)
+    alone = F.filter(F.array(read), lambda r: (F.size(r) == 2) & (F.get(r, F.lit(1))[fields[0]] == _END))
+    return F.get(F.get(alone, F.lit(0)), F.lit(0))
 
 
 def payload_keys(text: Column) -> Column:
     """The top-level keys of a payload that is exactly one JSON object, or null."""
-    event, alone = _only_object(text, ("eventId",))
-    return F.when(alone & event.isNotNull(), F.json_object_keys(F.ltrim(text, F.lit(_BYTE_ORDER_MARK))))
+    keys = F.json_object_keys(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)))
+    return F.when(parse_payload(text, ("eventId",)).isNotNull(), keys)
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
