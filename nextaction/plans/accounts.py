@@ -7,9 +7,10 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextaction.functions.messages import MESSAGE_SCHEMA, RECORD_COLUMNS
+from nextaction.functions.messages import MESSAGE_SCHEMA, RECORD_COLUMNS, response_json
 from nextaction.functions.scoring import hash_confidence
 from nextaction.operators import deliveries, erasure, histories, ledger, pseudonyms
+from nextaction.operators.corrections import outcome_corrections
 from nextaction.operators.decide import parsed_messages
 from nextaction.operators.thresholds import threshold_sweep
 from nextaction.plans.decisions import shipped_ruleset
@@ -82,6 +83,21 @@ def score_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def decision_corrections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every change of an event's next action by a score that arrived after its first decision.
+
+    Under ``output`` (a fresh folder under the shared root when not given) are written
+    ``corrections`` and, as messages to publish, their ``responses``.
+    """
+    target = output or new_work_dir(spark, "decision-corrections")
+    raw = tables.messages(spark, folder).select(*histories.ARRIVAL, "value")
+    parsed = parsed_messages(raw, histories.ARRIVAL, ("eventId", "eventCategory", "eventValue"))
+    outcome_corrections(parsed, tables.event_scores(spark, folder), shipped_ruleset(spark, folder)).write.parquet(f"{target}/corrections")
+    found = spark.read.parquet(f"{target}/corrections")
+    found.select(response_json("eventId", "nextEvent").alias("value")).write.parquet(f"{target}/responses")
+    return found
+
+
 def account_history_features(spark: SparkSession, folder: str) -> DataFrame:
     """For every event, counts of what its account did before, as input for a scoring model."""
     raw = tables.messages(spark, folder).select(*histories.ARRIVAL, "value")

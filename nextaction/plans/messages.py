@@ -21,10 +21,11 @@ from nextaction.functions.messages import (
 )
 from nextaction.functions.scoring import hash_confidence
 from nextaction.operators import deliveries, quality, reports, rulesets, sketches
+from nextaction.operators.backfill import missing_responses
 from nextaction.operators.decide import decide_messages, parsed_messages
 from nextaction.operators.upsert import merge_responses, read_responses
 from nextaction.plans.decisions import shipped_ruleset
-from nextaction.session import new_work_dir
+from nextaction.session import folder_exists, new_work_dir
 from nextaction.sources import tables
 
 
@@ -72,6 +73,25 @@ def decide_message_batch(spark: SparkSession, folder: str, output: str | None =
     return spark.read.parquet(target)
 
 
+def answer_missed_messages(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
+    """Find every response that the folder ``published`` lacks, add it there and return those added.
+
+    Without ``published`` nothing counts as published, and the answers to all messages go
+    to a fresh folder under the shared root.  What is missing is written down before it is
+    added, so a run that fails can be repeated; a run after a finished one adds nothing.
+    """
+    sink = published or new_work_dir(spark, "published-responses")
+    if folder_exists(spark, f"{sink}/_spark_metadata"):
+        raise ValueError(f"{sink} is the sink of a stream, and Spark would not read what others add to it; copy its rows to another folder")
+    answers = "value string"
+    held = spark.read.schema(answers).parquet(sink) if folder_exists(spark, sink) else spark.createDataFrame([], answers)
+    missing = new_work_dir(spark, "missing-responses")
+    missing_responses(decided_messages(spark, folder, keep=()), held).write.parquet(missing)
+    found = spark.read.schema(answers).parquet(missing)
+    found.write.mode("append").parquet(sink)
+    return found
+
+
 def decided_events_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the audit table of every decided message: fields, score, next action."""
     decided = decided_messages(spark, folder, fields=EVENT_FIELDS).select(
