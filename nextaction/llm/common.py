@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextaction.session import new_work_dir
@@ -11,13 +14,24 @@ from nextaction.session import new_work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
+@contextmanager
+def passing_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new shared folder for tables that only the steps inside the block read; it is removed after them."""
+    path = new_work_dir(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def staged(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to the shared work folder, or under ``folder``, and read it back.
 
     This cuts the lineage: later steps read files that outlive any executor
     instead of computing ``df`` again, and see the same rows every time.
     """
-    path = new_work_dir(df.sparkSession, name)
+    path = f"{folder}/{name}" if folder else new_work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

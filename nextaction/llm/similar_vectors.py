@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextaction.llm.common import components, staged
+from nextaction.llm.common import broadcast_if_small, components, passing_folder, staged
 
 TABLES, NEIGHBOURS, BLOCK = 6, 8, 1024
 #: Pairs of vectors that met in a block.
@@ -52,14 +52,21 @@ def _unit_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.mapInPandas(scaled, "id long, width int, unit binary").dropDuplicates(["id"])
 
 
-def _in_blocks(rows: DataFrame, keys: list[str], size: int, turn: int) -> DataFrame:
-    """Collect (id, unit) by ``keys``; larger groups are dealt into blocks of about ``size``.
+def _dealt(rows: DataFrame, keys: list[str], size: int, turn: int, folder: str) -> DataFrame:
+    """Add ``block``: groups of more than ``size`` rows are dealt into blocks of about that many.
 
     Every group and ``turn`` deals anew, so vectors that share several groups meet different others in each.
+    Groups are counted before the shuffle, and only large ones are joined with their size, so
+    no task reads one whole.
     """
-    counted = rows.withColumn("_n", F.count("*").over(Window.partitionBy(*keys)))
-    block = F.pmod(F.xxhash64(F.lit(turn), *keys, "id"), F.ceil(F.col("_n") / size))
-    return counted.groupBy(*keys, block.alias("_block")).agg(F.collect_list(F.struct("id", "unit")).alias("held"))
+    large = staged(rows.groupBy(*keys).agg(F.count("*").alias("rows")).where(F.col("rows") > size), f"large-groups-{turn}", folder)
+    blocks = F.coalesce(F.ceil(F.col("rows") / size), F.lit(1))
+    block = F.pmod(F.xxhash64(F.lit(turn), *keys, "id"), blocks).alias("block")
+    return rows.join(broadcast_if_small(large), keys, "left").select(*rows.columns, block)
+
+
+def _collected(dealt: DataFrame, keys: list[str]) -> DataFrame:
+    return dealt.groupBy(*keys, "block").agg(F.collect_list(F.struct("id", "unit")).alias("held")).select("held")
 
 
 def _reached(near: np.ndarray) -> np.ndarray:
@@ -100,21 +107,21 @@ def _compared(each: int, threshold: float) -> Callable[[Iterator[pd.DataFrame]],
     return compared
 
 
-def _first_met(vectors: DataFrame, rows: int, each: int, threshold: float, extension: int) -> DataFrame:
+def _first_met(vectors: DataFrame, rows: int, each: int, threshold: float, turn: int, folder: str) -> DataFrame:
     """Neighbours among vectors on the same side of random planes, over several tables."""
     planes = max(1, int(np.log2(max(2, rows / 64))))
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, held in batch.groupby("width"):
-                normals = np.random.default_rng([int(width), extension]).normal(size=(int(width), TABLES * planes))
+                normals = np.random.default_rng([int(width), turn]).normal(size=(int(width), TABLES * planes))
                 sides = (_units(held["unit"]) @ normals > 0).reshape(len(held), TABLES, planes)
-                codes = sides @ (1 << np.arange(planes))
-                for number in range(TABLES):
-                    yield held.assign(side=number, code=codes[:, number])
+                yield held.assign(codes=list(sides @ (1 << np.arange(planes))))
 
-    dealt = vectors.select("id", "width", "unit").mapInPandas(coded, "id long, width int, unit binary, side int, code long")
-    return _in_blocks(dealt, ["width", "side", "code"], 256, 0).select("held").mapInPandas(_compared(each, threshold), MET)
+    keys = ["width", "side", "code"]
+    codes = vectors.select("id", "width", "unit").mapInPandas(coded, "id long, width int, unit binary, codes array<long>")
+    sides = codes.select("id", "width", "unit", F.posexplode("codes").alias("side", "code"))
+    return _collected(_dealt(sides, keys, 256, turn, folder), keys).mapInPandas(_compared(each, threshold), MET)
 
 
 def _shortened(met: DataFrame, each: int) -> DataFrame:
@@ -123,11 +130,11 @@ def _shortened(met: DataFrame, each: int) -> DataFrame:
     return pairs.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= each).drop("_place")
 
 
-def _next_met(lists: DataFrame, vectors: DataFrame, threshold: float, turn: int) -> DataFrame:
+def _next_met(lists: DataFrame, vectors: DataFrame, threshold: float, turn: int, folder: str) -> DataFrame:
     """One round: neighbours of a common neighbour, in either direction, meet."""
-    around = lists.select("a", "b").union(lists.select("b", "a")).distinct()
-    members = around.join(vectors.select(F.col("id").alias("b"), "unit"), "b").select(F.col("a").alias("centre"), F.col("b").alias("id"), "unit")
-    return _in_blocks(members, ["centre"], 64, turn).select("held").mapInPandas(_compared(3, threshold), MET)
+    around = lists.select(F.col("a").alias("centre"), F.col("b").alias("id")).union(lists.select("b", "a")).distinct()
+    members = _dealt(around, ["centre"], 64, turn, folder).join(vectors.select("id", "unit"), "id")
+    return _collected(members, ["centre"]).mapInPandas(_compared(3, threshold), MET)
 
 
 def _paired_blocks(vectors: DataFrame, group: str) -> DataFrame:
@@ -206,19 +213,21 @@ def similar_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     vectors = staged(named.groupBy("width", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     rows, each = vectors.count(), NEIGHBOURS
     lists = joined = vectors.sparkSession.createDataFrame([], MET)
-    for extension in range(EXTENSIONS + 1):
-        for turn in range(3):
-            met = _next_met(lists, vectors, threshold, 3 * extension + turn) if turn else _first_met(vectors, rows, each, threshold, extension)
-            met = staged(met, "met-vectors")
-            lists, joined = staged(_shortened(lists.union(met), each), "neighbour-lists"), joined.union(met.where("joined"))
-        parts = components(joined, "a", "b")
-        linked = staged(_linked(vectors, parts, threshold), "vector-links")
-        if _recall(vectors, linked, threshold, rows) >= RECALL:
-            break
-        each *= 2
-    else:
-        parts = components(_all_joined(vectors, threshold), "a", "b")
-        linked = staged(_linked(vectors, parts, threshold), "vector-links")
+    with passing_folder(vectors.sparkSession, "descent") as folder:
+        for extension in range(EXTENSIONS + 1):
+            for turn in range(3):
+                number = 3 * extension + turn
+                met = _next_met(lists, vectors, threshold, number, folder) if turn else _first_met(vectors, rows, each, threshold, number, folder)
+                met = staged(met, f"met-vectors-{number}", folder)
+                lists, joined = staged(_shortened(lists.union(met), each), f"neighbour-lists-{number}", folder), joined.union(met.where("joined"))
+            parts = components(joined, "a", "b")
+            linked = staged(_linked(vectors, parts, threshold), "vector-links")
+            if _recall(vectors, linked, threshold, rows) >= RECALL:
+                break
+            each *= 2
+        else:
+            parts = components(_all_joined(vectors, threshold), "a", "b")
+            linked = staged(_linked(vectors, parts, threshold), "vector-links")
     found = (
         vectors.join(linked, "id", "left")
         .join(parts.withColumnRenamed("member", "id"), "id", "left")
