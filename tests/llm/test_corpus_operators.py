@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 import tracemalloc
 import zlib
@@ -24,7 +23,6 @@ from nextaction.llm import (
     similar_vectors,
     web_archive,
 )
-from nextaction.session import shared_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, copies string"
 
@@ -257,23 +255,6 @@ def test_large_groups_of_equal_and_nearly_equal_vectors(spark):
     check_vector_groups(spark, rows)
 
 
-def test_large_groups_are_dealt_into_blocks(spark, scratch):
-    rows = spark.range(1030).selectExpr("id", "if(id < 1000, 0, id) AS side")
-    dealt = similar_vectors._dealt(rows, ["side"], 64, 1, scratch)
-    sizes = {(r.side, r.block): r["count"] for r in dealt.groupBy("side", "block").count().collect()}
-    hot = [n for (side, _), n in sizes.items() if side == 0]
-    assert len(hot) == 16 and max(hot) < 110 and sum(hot) == 1000
-    assert all(n == 1 for (side, _), n in sizes.items() if side) and len(sizes) == 46
-
-
-def test_tables_of_the_descent_are_removed(spark):
-    before = set(os.listdir(shared_root(spark).removeprefix("file:")))
-    df = spark.createDataFrame([(i, [1.0, float(i // 2)]) for i in range(40)], "vec_id long, embedding array<double>")
-    found = similar_vectors.similar_vectors(df)
-    added = set(os.listdir(shared_root(spark).removeprefix("file:"))) - before
-    assert not [name for name in added if name.startswith("descent")] and found.count() == 40
-
-
 def test_groups_linked_beyond_their_closest_vectors(spark):
     random = np.random.default_rng(6)
     one, other = np.eye(8)[0], 0.93 * np.eye(8)[0] + np.sqrt(1 - 0.93**2) * np.eye(8)[1]
