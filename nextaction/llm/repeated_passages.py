@@ -28,6 +28,8 @@ LENGTH, ANCHOR = 100, 32
 INDEX_BYTES, HOT = 2 << 20, 8192
 #: Anchors of a text whose surroundings are looked at together; a text of one letter has one at every byte.
 ANCHORS_AT_ONCE = 1 << 16
+#: Pairs of suffixes compared together, 16 letters at a time.
+PAIRS_AT_ONCE = 1 << 15
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
@@ -120,27 +122,68 @@ def _anchor_rows(length: int):
     return listed
 
 
+def _sorted_places(key: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``key`` in order of their values, equal ones by place, and their ranks; ``key`` is used up.
+
+    Values below ``top`` are sorted together with their places where both fit one number.
+    """
+    count = len(key)
+    if top * count <= 1 << 64:
+        key *= np.uint64(count)
+        key += np.arange(count, dtype=np.uint64)
+        key.sort()
+        ordered = key // np.uint64(count)
+        key -= ordered * np.uint64(count)
+        order = key.view(np.int64)
+    else:
+        order = np.argsort(key, kind="stable")
+        ordered = key[order]
+    changes = ordered[1:] != ordered[:-1]
+    del ordered
+    rank = np.zeros(count, np.int64)
+    rank[order[1:]] = np.cumsum(changes)
+    return order, rank
+
+
 def suffix_order(text: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray:
     """The sorted suffixes of texts that end, with a 0, at ``ends``; equal ones by place.
 
-    Sorted by seven letters first, then by twice as many each time.
+    Sorted by a few letters first, then by twice as many each time.
     """
-    left = np.repeat(ends, np.diff(np.concatenate(([-1], ends)))) - np.arange(len(text))
-    key, width = np.zeros(len(text), np.int64), 7
-    for i in range(width):
-        key <<= 9
-        inside = np.flatnonzero(left >= i)
-        key[inside] |= text[inside + i]
-    while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
-        if width >= longest:
-            return np.argsort(rank, kind="stable")
-        ahead = np.zeros(len(text), np.int64)
-        ahead[:-width] = np.where(left[:-width] >= width, rank[width:] + 1, 0)
-        key, width = rank * (len(text) + 1) + ahead, 2 * width
+    count = len(text)
+    left = np.repeat(ends, np.diff(np.concatenate(([-1], ends)))) - np.arange(count)
+    # Only letters that occur are told apart, so that more of them fit one number.
+    held = np.bincount(text, minlength=1) > 0
+    held[0] = False
+    letters, base = np.cumsum(held).astype(np.uint64)[text], int(held.sum()) + 1
+    key, width = letters.copy(), 1
+    while width < longest and base ** (width + 1) * count <= 1 << 64:
+        key *= np.uint64(base)
+        key[:-width] += letters[width:] * (left[:-width] >= width)
+        width += 1
+    del letters
+    order, rank = _sorted_places(key, base**width)
+    while width < longest:
+        ranks = int(rank[order[-1]]) + 1
+        key = rank.view(np.uint64) * np.uint64(ranks + 1)
+        key[:-width] += np.where(left[:-width] >= width, rank[width:] + 1, 0).view(np.uint64)
+        order, rank = _sorted_places(key, ranks * (ranks + 1))
+        width *= 2
+    return order
+
+
+def _common_lengths(text: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many letters from place ``one`` on equal those from place ``other`` on, pair by pair."""
+    match, step = np.zeros(len(one), np.int64), np.arange(16)
+    for at in range(0, len(one), PAIRS_AT_ONCE):
+        going = np.arange(at, min(at + PAIRS_AT_ONCE, len(one)))
+        while len(going):
+            a, b = one[going] + match[going], other[going] + match[going]
+            equal = text.take(a[:, None] + step, mode="clip") == text.take(b[:, None] + step, mode="clip")
+            run = np.where(equal.all(1), 16, equal.argmin(1))
+            match[going] += run
+            going = going[run == 16]
+    return match
 
 
 def repeats_in(texts: list[bytes], length: int = LENGTH, starts: np.ndarray | None = None) -> list[np.ndarray]:
@@ -151,41 +194,36 @@ def repeats_in(texts: list[bytes], length: int = LENGTH, starts: np.ndarray | No
     """
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes + 1) - 1
-    where = np.arange(int(ends[-1]) + 1)
-    if starts is not None:
-        where += np.repeat(starts - (ends - sizes), sizes + 1)
-    text = np.zeros(int(ends[-1]) + 1, np.int64)
+    text = np.zeros(int(ends[-1]) + 1, np.int32)
     held = np.ones(len(text), bool)
     held[ends] = False
-    text[held] = np.frombuffer(b"".join(texts), np.uint8) + np.int64(1)
+    text[held] = np.frombuffer(b"".join(texts), np.uint8) + np.int32(1)
     order = suffix_order(text, ends, int(sizes.max()) + 1)
     text[ends] = -np.arange(len(texts))  # no match runs over the end of a text
     letters = text[order - 1]
     heads = np.concatenate(([True], letters[1:] != letters[:-1]))
     heads[order == 0] = True
     heads[np.flatnonzero(order[:-1] == 0) + 1] = True
+    del letters
     # Matching statistics: sampled at the ends of runs, streamed through the text between them.
     sampled = np.flatnonzero(heads)
     one, other = order[sampled], order[np.maximum(sampled - 1, 0)]
-    match, going = np.zeros(len(sampled), np.int64), np.flatnonzero(sampled > 0)
-    while len(going):
-        step = np.arange(16)
-        a, b = one[going] + match[going], other[going] + match[going]
-        equal = text.take(a[:, None] + step, mode="clip") == text.take(b[:, None] + step, mode="clip")
-        run = np.where(equal.all(1), 16, equal.argmin(1))
-        match[going] += run
-        going = going[run == 16]
-    statistics = np.full(len(text), -1)
-    statistics[one] = match + one
-    last = np.zeros(len(text), np.int64)
-    last[one] = one
-    statistics = statistics[np.maximum.accumulate(last)] - np.arange(len(text))
-    same = statistics[order] >= length
+    match = np.zeros(len(sampled), np.int64)
+    match[1:] = _common_lengths(text, one[1:], other[1:])
+    # In text order, each run end holds until the next one.
+    placed = np.argsort(one)
+    reached, until = (match + one)[placed], np.diff(one[placed], append=len(text))
+    long = np.repeat(reached, until) - np.arange(len(text)) >= length
+    same = long[order]
     same[0] = False
     stretch = np.flatnonzero(~same)
-    earliest = np.minimum.reduceat(where[order], stretch)
+    where = np.arange(len(text))
+    if starts is not None:
+        where += np.repeat(starts - (ends - sizes), sizes + 1)
+    where = where[order]
+    earliest = np.minimum.reduceat(where, stretch)
     again = np.zeros(len(text), bool)
-    again[order] = where[order] != np.repeat(earliest, np.diff(np.append(stretch, len(order))))
+    again[order] = where != np.repeat(earliest, np.diff(np.append(stretch, len(order))))
     return [np.flatnonzero(again[end - size : end]) for end, size in zip(ends, sizes)]
 
 

@@ -191,6 +191,24 @@ def test_index_finds_every_repeat():
         assert [f.tolist() for f in repeated_passages.repeats_in(texts, 4)] == want
 
 
+def test_index_takes_little_memory():
+    random = np.random.default_rng(0)
+    texts = [bytes(random.integers(97, 123, 168).astype(np.uint8)) for _ in range(3_000)] * 2
+    tracemalloc.start()
+    found = repeated_passages.repeats_in(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(f) for f in found] == [0] * 3_000 + [69] * 3_000
+    assert peak < 100 * sum(map(len, texts))
+
+
+def test_places_are_sorted_alike_with_and_without_packing():
+    key = np.random.default_rng(0).integers(0, 50, 1_000).astype(np.uint64)
+    packed, wide = (repeated_passages._sorted_places(key.copy(), top) for top in (50, 1 << 63))
+    assert (packed[0] == np.argsort(key, kind="stable")).all() and (packed[0] == wide[0]).all()
+    assert (packed[1] == np.unique(key, return_inverse=True)[1]).all() and (packed[1] == wide[1]).all()
+
+
 def test_exact_copies(documents, empty):
     texts = texts_of(documents)
     for row in exact_copies.with_owner(documents).collect():
