@@ -163,6 +163,11 @@ def _likely_parts(percent: int):
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for _, components_, sizes, raw in _texts_by_list(batches, "counts"):
+            if len(sizes) == 2:
+                # Most lists hold two texts that met by chance; they need no tree.
+                if components_[0] != components_[1] and _enough(overlap_bound(*(np.frombuffer(c, "<u4") for c in raw)), sum(sizes), percent):
+                    found.append(components_)
+                continue
             parts, sizes = np.array(components_), np.array(sizes)
             fine = [np.frombuffer(c, "<u4") for c in raw]
             counts = np.stack([_folded(c, GROUPS) for c in fine]).astype(np.int32)
@@ -212,14 +217,20 @@ def _pair_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _lists(rows: DataFrame) -> DataFrame:
+def _lists(rows: DataFrame, percent: int) -> DataFrame:
     """Lists of texts that more than one component is in, with the numbers of blocks they are dealt into.
 
     ``rows`` are (list, id, component, size).  Lists of the same texts are named once.
+    Two texts alone in a list are left out where their sizes are too far apart to be similar.
     """
     share = F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("size") * 8 / BLOCK_BYTES)
     parts = rows.groupBy("list", "component").agg(
-        F.sum(share).alias("blocks"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("one"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("other")
+        F.sum(share).alias("blocks"),
+        F.count("*").alias("n"),
+        F.min("size").alias("least"),
+        F.max("size").alias("most"),
+        F.bit_xor(F.xxhash64("id")).alias("one"),
+        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("other"),
     )
     torn = parts.groupBy("list").agg(
         F.max_by("component", F.struct("blocks", "component")).alias("main"),
@@ -227,10 +238,13 @@ def _lists(rows: DataFrame) -> DataFrame:
         F.ceil(F.sum("blocks") - F.max("blocks")).cast("int").alias("rests"),
         F.count("*").alias("parts"),
         F.sum("n").alias("n"),
+        F.min("least").alias("least"),
+        F.max("most").alias("most"),
         F.bit_xor("one").alias("one"),
         F.bit_xor("other").alias("other"),
     )
-    return torn.where("parts > 1").dropDuplicates(["n", "one", "other"]).select("list", "main", "mains", "rests")
+    possible = (F.col("n") > 2) | (F.col("least") * 100 >= F.col("most") * percent)
+    return torn.where((F.col("parts") > 1) & possible).dropDuplicates(["n", "one", "other"]).select("list", "main", "mains", "rests")
 
 
 def _dealt(rows: DataFrame, lists: DataFrame) -> DataFrame:
@@ -331,11 +345,11 @@ def similar_groups(
         "first-components",
     )
     listed = meetings.select("id", F.col("shingle").alias("list")).join(placed, "id")
-    met = _dealt(listed, staged(_lists(listed), "torn-shingles")).join(points.select("id", "counts"), "id")
+    met = _dealt(listed, staged(_lists(listed, percent), "torn-shingles")).join(points.select("id", "counts"), "id")
     families = components(_compared(met, _likely_parts(percent)), "a", "b").select(F.col("member").alias("component"), F.col("component").alias("list"))
     related = staged(placed.join(families, "component").select("list", "id", "component", "size"), "text-families")
     sets = texts.join(broadcast_if_small(related.select("id").distinct()), "id", "left_semi").mapInArrow(_set_bytes(words), "id long, shingles binary")
-    apart = _dealt(related, _lists(related)).join(staged(sets, "family-sets").dropDuplicates(["id"]), "id")
+    apart = _dealt(related, _lists(related, percent)).join(staged(sets, "family-sets").dropDuplicates(["id"]), "id")
     later = _compared(apart, _similar_pairs(percent))
     whole = components(links.union(later).union(equal.select("id", "first")), "a", "b")
     return profiles.join(whole, profiles["id"] == whole["member"], "left").select(

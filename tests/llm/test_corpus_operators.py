@@ -209,6 +209,12 @@ def test_places_are_sorted_alike_with_and_without_packing():
     assert (packed[1] == np.unique(key, return_inverse=True)[1]).all() and (packed[1] == wide[1]).all()
 
 
+def test_two_texts_of_very_different_sizes_are_not_compared(spark):
+    rows = [(1, 10, 10, 100), (1, 11, 11, 79), (2, 10, 10, 100), (2, 12, 12, 80), (3, 10, 10, 100), (3, 11, 11, 79), (3, 12, 12, 80)]
+    listed = spark.createDataFrame(rows, "list long, id long, component long, size long")
+    assert sorted(r.list for r in similar_texts._lists(listed, 80).collect()) == [2, 3]
+
+
 def test_exact_copies(documents, empty):
     texts = texts_of(documents)
     for row in exact_copies.with_owner(documents).collect():
