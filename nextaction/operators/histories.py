account_history_features: shuffle small accounts once, and cut only large ones into time slices

Symptom: account_history_features wrote 391 MB and read 529 MB of shuffle data for 0.05 GB of messages.
Evidence: every account was cut into ten-minute slices, so there were 1.5 million slice totals for 0.87 million events; they were shuffled three times, and every event went through the window as three rows and was shuffled again for the join with the totals.
Fix: only accounts with a noticeable share of all rows (never more than 10,000) are sliced; totals of earlier slices are added as rows of the same window instead of being joined, and an event takes two rows, one of them without its id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 752 -> 464 s, shuffle 4.10 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 403 -> 269 MB; at 6 GB of input CPU 2889 -> 1681 s, shuffle 24.91 -> 10.53 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.18 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 619 -> 494 s, shuffle 4.10 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 403 -> 269 MB.

@@ -1,7 +1,7 @@
 """What happened on each account over time: repeated declines, and disputes until they close.
 
 Retries and replays of an event count once, by its earliest delivery.  One account is
-behind about a tenth of all events, so everything in order is computed in time slices
+behind about a tenth of all events, so large accounts are put in order in time slices
 (see :mod:`nextaction.operators.running`).
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextaction.functions.dates import seconds_between
@@ -88,8 +88,8 @@ def followed_disputes(parsed: DataFrame) -> DataFrame:
 def account_features(parsed: DataFrame) -> DataFrame:
     """For every event, what its account did before it, as input for a scoring model.
 
-    An event counts for later ones from a microsecond after its arrival, so events at one
-    instant don't count for each other, and later messages change no earlier row.
+    Events at one instant don't count for each other, and later messages change no earlier
+    row.  A second row takes each event out of the last day's number a day after it.
     Events without an account have no history.
     """
     kinds = {
@@ -99,26 +99,28 @@ def account_features(parsed: DataFrame) -> DataFrame:
     }
     firsts = first_deliveries(parsed, ["customerAccountNumber", "eventCategory", "eventValue"])
     is_kind = {name: F.coalesce((F.col("eventCategory") == c) & (F.col("eventValue") == v), F.lit(False)).cast("int") for name, (c, v) in kinds.items()}
-    arrived = F.col("timestamp")
-    nothing = {name: F.lit(0).alias(name) for name in ("earlier", "recent", *kinds)}
-    asks = F.struct(arrived.alias("at"), F.lit(True).alias("asks"), *nothing.values(), F.lit(None).cast("timestamp").alias("seen"))
-    counts = {**nothing, "earlier": F.lit(1).alias("earlier"), "recent": F.lit(1).alias("recent"), **{name: held.alias(name) for name, held in is_kind.items()}}
-    begins = F.struct((arrived + F.expr("INTERVAL 1 MICROSECOND")).alias("at"), F.lit(False).alias("asks"), *counts.values(), arrived.alias("seen"))
-    ages = {**nothing, "recent": F.lit(-1).alias("recent")}
-    ends = F.struct((arrived + F.expr("INTERVAL 24 HOURS")).alias("at"), F.lit(False).alias("asks"), *ages.values(), F.lit(None).cast("timestamp").alias("seen"))
-    changes = firsts.where(F.col("customerAccountNumber").isNotNull()).select("eventId", "customerAccountNumber", F.inline(F.array(asks, begins, ends)))
+    arrived, account = F.col("timestamp"), F.col("customerAccountNumber")
+    arrives = F.struct("eventId", arrived.alias("at"), F.lit(1).alias("earlier"), F.lit(1).alias("recent"), *[held.alias(name) for name, held in is_kind.items()], arrived.alias("seen"))
+    # Counted for events from this instant's next microsecond on, which are those a day or more later.
+    aged = arrived + F.expr("INTERVAL 24 HOURS") - F.expr("INTERVAL 1 MICROSECOND")
+    ages = F.struct(
+        F.lit(None).cast("string").alias("eventId"), aged.alias("at"), F.lit(0).alias("earlier"), F.lit(-1).alias("recent"), *[F.lit(0).alias(name) for name in kinds], F.lit(None).cast("timestamp").alias("seen")
+    )
+    changes = firsts.select("customerAccountNumber", F.inline(F.array(arrives, ages)))
     totals = {"earlier_events": "earlier", "last_day_events": "recent"} | {f"n_{name}": name for name in kinds}
-    running = with_running(changes, "customerAccountNumber", ["at"], last=(F.max, F.col("seen")), **{name: (F.sum, F.col(column)) for name, column in totals.items()})
-    found = running.where("asks").select(
+    running = with_running(
+        changes, "customerAccountNumber", ["at"], same_instant=False, last=(F.max, F.col("seen")), **{name: (F.sum, F.col(column)) for name, column in totals.items()}
+    )
+
+    def known(total: str) -> Column:
+        return F.coalesce(F.when(account.isNotNull(), F.col(total)), F.lit(0))
+
+    return running.where(F.col("eventId").isNotNull()).select(
         "eventId",
         "customerAccountNumber",
         F.col("at").alias("arrived_at"),
-        "earlier_events",
-        "last_day_events",
-        *[F.col(f"n_{name}").alias(name) for name in kinds],
-        seconds_between(F.col("last"), F.col("at")).alias("seconds_since_last"),
-    )
-    alone = firsts.where(F.col("customerAccountNumber").isNull()).select(
-        "eventId", "customerAccountNumber", "timestamp", *[F.lit(0).cast("long")] * (2 + len(kinds)), F.lit(None).cast("long")
+        known("earlier_events").alias("earlier_events"),
+        known("last_day_events").alias("last_day_events"),
+        *[known(f"n_{name}").alias(name) for name in kinds],
+        F.when(account.isNotNull(), seconds_between(F.col("last"), F.col("at"))).alias("seconds_since_last"),
     )
-    return found.union(alone)

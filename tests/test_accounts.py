@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextaction.functions.messages import EVENT_FIELDS, MESSAGE_SCHEMA
-from nextaction.operators import histories, upsert
+from nextaction.operators import histories, running, upsert
 from nextaction.operators.cards import SHIPPED_RULES
 from nextaction.operators.decide import decide_messages, parsed_messages
 from nextaction.operators.running import with_running
@@ -30,6 +30,12 @@ def message(n: int, seconds: float, key: bytes | None = None, raw: bytes | None
     return key, value, "t", n % 3, n, START + datetime.timedelta(seconds=seconds), 0
 
 
+@pytest.fixture(autouse=True)
+def small_accounts_are_cut(monkeypatch):
+    """Time slices are for accounts with many rows; here they are used for all."""
+    monkeypatch.setattr(running, "LARGE_ROWS", 1)
+
+
 @pytest.fixture(scope="module")
 def disputes(spark):
     """A hot account with hundreds of openings and closings, many at one instant, and retries of some."""
@@ -79,6 +85,52 @@ def test_running_totals_over_many_slices(spark):
         assert (r.total, r.lowest) == (sum(upto), min(upto))
 
 
+@pytest.mark.parametrize("least", [1, 300, 10_000])
+def test_running_totals_do_not_depend_on_slices(spark, monkeypatch, least):
+    """All accounts cut, only those with many rows (the null one and "a"), or none."""
+    monkeypatch.setattr(running, "LARGE_ROWS", least)
+    draw = random.Random(3)
+    rows = [(draw.choice(["a", "a", "a", None, None, None, "b"]), START + datetime.timedelta(seconds=draw.randrange(300) * 10), draw.choice([None, 1, 2])) for _ in range(900)]
+    df = spark.createDataFrame([*rows, ("a", None, 1)], "account string, at timestamp, step int")
+    plain = df.where("at is not null").collect()
+    for together in (True, False):
+        got = with_running(df, "account", ["at"], seconds=60, same_instant=together, total=(F.sum, F.coalesce("step", F.lit(0))), most=(F.max, F.col("step"))).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            upto = [x.step for x in plain if x.account == r.account and (x.at < r.at or together and x.at == r.at)]
+            assert r.total == (sum(s or 0 for s in upto) if upto else None)
+            assert r.most == max((s for s in upto if s), default=None)
+
+
+def test_small_accounts_are_shuffled_whole(spark, monkeypatch):
+    """The only joins are those that find the large accounts; totals of slices are not joined back to rows."""
+    monkeypatch.undo()
+    rows = [message(n, n * 5000, eventId=f"e{n}", customerAccountNumber=f"a{n % 40}", eventCategory="DISPUTES", eventValue="CASE_CREATED") for n in range(400)]
+    fields = ("eventId", "customerAccountNumber", "eventCategory", "eventValue")
+    found = histories.account_features(parsed_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA), histories.ARRIVAL, fields))
+    assert {r.eventId: (r.earlier_events, r.disputes) for r in found.collect()} == {f"e{n}": (n // 40, n // 40) for n in range(400)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("strategy=broadcast" in line for line in joins)
+
+
+def test_history_of_odd_events(spark):
+    """Events without an account, at one instant, exactly a day apart, and delivered again."""
+    day = 86_400
+    rows = [
+        message(0, 0, eventId="a0", customerAccountNumber="a"), message(1, 0, eventId="a1", customerAccountNumber="a"),
+        message(2, day - 0.000001, eventId="a2", customerAccountNumber="a"), message(3, day, eventId="a3", customerAccountNumber="a"),
+        message(4, 50, eventId="n0"), message(5, 60, eventId="n1"), message(6, 70, eventId="a0", customerAccountNumber="a"),
+        message(7, 70, customerAccountNumber="a"), message(8, 80, eventId="", customerAccountNumber=""), message(9, 90, raw=b""),
+    ]
+    fields = ("eventId", "customerAccountNumber", "eventCategory", "eventValue")
+    found = histories.account_features(parsed_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA), histories.ARRIVAL, fields)).collect()
+    assert {r.eventId: (r.earlier_events, r.last_day_events, r.seconds_since_last) for r in found} == {
+        "a0": (0, 0, None), "a1": (0, 0, None), "a2": (2, 2, day - 1), "a3": (3, 1, 0), "n0": (0, 0, None), "n1": (0, 0, None), "": (0, 0, None)
+    }
+    assert len(found) == 7
+
+
 def test_declines_a_day_apart_do_not_count_together(spark):
     # Event ids whose score is below 25, found by trying.
     ids = [r.id for r in spark.range(400).select(F.concat(F.lit("d"), F.col("id").cast("string")).alias("id")).collect()]
