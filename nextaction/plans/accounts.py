@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +41,23 @@ def unified_event_ledger(spark: SparkSession, folder: str, output: str | None =
     of events with several; and ``quarantine``, deliveries without an event id.
     """
     target = output or new_work_dir(spark, "event-ledger")
-    rows = ledger.arrivals(tables.messages(spark, folder), tables.card_events(spark, folder))
-    rows.where(F.col("eventId").isNull()).write.parquet(f"{target}/quarantine")
-    ledger.event_versions(rows).write.parquet(f"{target}/versions")
+    # Kept on disk, so that both tables are written from one reading and parsing of the input.
+    rows = ledger.arrivals(tables.messages(spark, folder), tables.card_events(spark, folder)).persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.where(F.col("eventId").isNull()).write.parquet(f"{target}/quarantine")
+        ledger.event_versions(rows).write.parquet(f"{target}/versions")
+    finally:
+        rows.unpersist()
     versions = spark.read.parquet(f"{target}/versions")
     ledger.event_ledger(versions, shipped_ruleset(spark, folder)).write.parquet(f"{target}/ledger")
     found = spark.read.parquet(f"{target}/ledger")
-    ledger.conflicting_versions(versions, found).write.parquet(f"{target}/conflicts")
+    # Counted first: with their number known, few events are sent to the versions instead of shuffling all versions.
+    several = found.where("versions > 1").select("eventId", "versions").persist(StorageLevel.DISK_ONLY)
+    try:
+        several.count()
+        ledger.conflicting_versions(versions, several).write.parquet(f"{target}/conflicts")
+    finally:
+        several.unpersist()
     return found
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextaction.functions.messages import EVENT_FIELDS, MESSAGE_SCHEMA
-from nextaction.operators import histories, running, upsert
+from nextaction.operators import histories, ledger, running, upsert
 from nextaction.operators.cards import SHIPPED_RULES
 from nextaction.operators.decide import decide_messages, parsed_messages
 from nextaction.operators.running import with_running
@@ -184,6 +184,24 @@ def test_ledger_side_tables(spark, odd, tmp_path):
     assert several and dict(collections.Counter(r.eventId for r in read("conflicts").collect())) == several
 
 
+def test_ledger_reads_its_input_once(spark, odd, tmp_path, monkeypatch):
+    plans, kept = {}, lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def planned(name: str, step):
+        def run(*given):
+            plans[name] = (found := step(*given))._jdf.queryExecution().executedPlan().toString()
+            return found
+
+        return run
+
+    for name in ("event_versions", "conflicting_versions"):
+        monkeypatch.setattr(ledger, name, planned(name, getattr(ledger, name)))
+    before = kept()
+    accounts.unified_event_ledger(spark, odd, str(tmp_path / "out"))
+    assert all("InMemoryTableScan" in plan for plan in plans.values()) and len(plans) == 2
+    assert kept() <= before
+
+
 def daily_table(spark, messages, path: str) -> None:
     decided = decide_messages(messages, SHIPPED_RULES, keep=histories.ARRIVAL)
     for day in range(4):
